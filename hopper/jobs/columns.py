@@ -66,3 +66,27 @@ def token_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encrypt_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rows with name and credit limit encrypted in place."""
     return P.encrypt_columns(table(spark, tables_dir, "cust_accounts"), CUSTOMER_ENCRYPTED, P.process_secrets())
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above whose result does not depend on a secret.
+
+NORMALIZE_STRINGS_SQL = "SELECT * FROM cust_accounts"
+
+ADD_LOAD_TIMESTAMP_SQL = """
+SELECT *, TIMESTAMP '2025-01-02 03:04:05' AS Delta_Insert_Timestamp FROM serials
+"""
+
+EMAIL_DOMAIN_SQL = """
+SELECT CUST_ID, CUST_HIER5_NAME, regexp_extract(CUST_HIER5_NAME, '[^@]*$') AS Domain
+FROM cust_accounts
+"""
+
+YEAR_MONTH_CODE_SQL = """
+SELECT SERIAL_NO, PRODUCT_NO, IA_INSERT_DT, strftime(IA_INSERT_DT, '%Y%m') AS year_month_code
+FROM serials
+"""
+
+APPLY_TRANSFORM_SQL = """
+SELECT *, regexp_extract(CUST_HIER5_NAME, '[^@]*$') AS Domain FROM cust_accounts
+"""

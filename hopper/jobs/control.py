@@ -106,3 +106,122 @@ def latest_load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.load_health_summary(table(spark, tables_dir, "load_log"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+DUE_RAW_FLOWS_SQL = """
+SELECT h.hour, f.dataGroupId, f.dataFlowGroup, f.dataFlowId, f.sourceFormat
+FROM flows f, (VALUES (1), (7)) AS h(hour)
+WHERE f.targetLayer = 'Raw'
+  AND TRY_CAST(trim(f.jobSchedule['Load_Start_Time']) AS INTEGER) = h.hour
+"""
+
+FLOWS_BY_KEY_SQL = """
+SELECT dataGroupId, dataFlowGroup, dataFlowId, targetLayer, sourceFormat, isActive
+FROM flows WHERE dataGroupId = 'SC' AND isActive = 'Y'
+"""
+
+READY_BRONZE_FLOWS_SQL = """
+SELECT dataGroupId, dataFlowGroup, dataFlowId, sourceFormat,
+       dataGroupId || '-' || dataFlowGroup || '-' || dataFlowId AS flow_key
+FROM flows WHERE targetLayer = 'Bronze' AND DataFlow_Status = 'Ready for DLT'
+"""
+
+LOAD_PLAN_SQL = """
+WITH f AS (
+  SELECT dataGroupId || '-' || dataFlowGroup || '-' || dataFlowId AS k, max(sourceFormat) AS sf
+  FROM flows WHERE targetLayer = 'Raw' GROUP BY 1
+)
+SELECT e.dataFlowFK, e.JobId, e.targetTablename,
+  CASE
+    WHEN f.sf = 'Files' THEN 'files'
+    WHEN NOT coalesce(e.tableProperties['tablesize'] IN ('small', 'huge'), false)
+      OR NOT coalesce(e.cdcLogic IN ('overwrite', 'append', 'merge'), false) THEN 'invalid'
+    WHEN e.tableProperties['tablesize'] = 'huge' AND e.splitLoad = 'Y' THEN 'backfill'
+    WHEN e.loadType = 'Full Refresh' THEN 'full'
+    ELSE 'incremental'
+  END AS strategy,
+  CAST(row_number() OVER (PARTITION BY e.dataFlowFK ORDER BY e.JobId, e.targetTablename) AS INTEGER) AS job_order
+FROM entities e JOIN f ON e.dataFlowFK = f.k
+WHERE e.isActive = 'Y'
+"""
+
+DEPENDENCY_READINESS_SQL = """
+WITH e AS (SELECT row_number() OVER () AS rid, * FROM entities),
+items AS (
+  SELECT rid, trim(x) AS item FROM e, unnest(string_split(loadDependency, ',')) AS t(x)
+),
+done AS (SELECT DISTINCT JobId FROM entities WHERE status = 'Completed'),
+flags AS (
+  SELECT rid, bool_and(d.JobId IS NOT NULL) AS a, bool_or(d.JobId IS NOT NULL) AS o
+  FROM items LEFT JOIN done d ON TRY_CAST(items.item AS BIGINT) = d.JobId
+  WHERE items.item <> ''
+  GROUP BY rid
+)
+SELECT JobId, targetTablename, loadDependency,
+       coalesce(a, true) AS ready_all, coalesce(o, true) AS ready_any
+FROM e LEFT JOIN flags USING (rid)
+"""
+
+FLOW_PROGRESS_SQL = """
+SELECT dataFlowFK, count(*) AS entities,
+  count(*) FILTER (WHERE status = 'Completed') AS completed,
+  count(*) FILTER (WHERE status = 'Running') AS running,
+  count(*) FILTER (WHERE status = 'Failed') AS failed,
+  count(*) FILTER (WHERE status IS NULL) AS no_status
+FROM entities GROUP BY dataFlowFK
+"""
+
+STALE_TARGETS_SQL = """
+WITH c AS (
+  SELECT DISTINCT targetTablename FROM entities
+  WHERE isActive = 'Y' AND starts_with(targetTablename, 'raw.')
+),
+l AS (
+  SELECT table_name, max(data_time) AS last_load FROM load_log
+  WHERE data_time <= TIMESTAMP '2024-12-31 00:00:00' GROUP BY table_name
+)
+SELECT c.targetTablename, l.last_load FROM c LEFT JOIN l ON c.targetTablename = l.table_name
+WHERE l.last_load IS NULL OR l.last_load < TIMESTAMP '2024-12-29 00:00:00'
+"""
+
+UPDATE_ENTITY_STATUS_SQL = """
+WITH e AS (SELECT dataFlowFK, JobId FROM entities WHERE targetTablename = 'raw.serials' ORDER BY JobId LIMIT 1)
+SELECT x.JobId, x.dataFlowFK, x.targetTablename,
+  CASE WHEN x.JobId = (SELECT JobId FROM e) THEN 'Completed'
+       WHEN x.dataFlowFK = (SELECT dataFlowFK FROM e) THEN 'Running'
+       ELSE x.status END AS status
+FROM entities x
+"""
+
+UPDATE_FLOW_STATUS_SQL = """
+SELECT dataGroupId, dataFlowGroup, dataFlowId, targetLayer,
+  CASE WHEN dataFlowGroup = 'SC01' AND targetLayer IN ('Bronze', 'Silver', 'Gold') THEN 'Ready for DLT'
+       ELSE DataFlow_Status END AS DataFlow_Status
+FROM flows
+"""
+
+UPDATE_BRONZE_FLOW_STATUS_SQL = """
+SELECT dataGroupId, dataFlowGroup, dataFlowId, targetLayer,
+  CASE WHEN dataFlowGroup = 'SC01' AND targetLayer = 'Bronze' THEN 'Completed'
+       ELSE DataFlow_Status END AS DataFlow_Status
+FROM flows
+"""
+
+LATEST_LOAD_METRICS_SQL = """
+SELECT table_name, action_type, data_time, source_records_count, insert_record_count FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY table_name, action_type
+    ORDER BY data_time DESC, source_records_count DESC, insert_record_count DESC, update_record_count DESC
+  ) AS rn FROM load_log
+) WHERE rn = 1
+"""
+
+LOAD_HEALTH_SUMMARY_SQL = """
+SELECT table_name, count(*) AS loads, sum(source_records_count) AS source_rows,
+  sum(insert_record_count) AS inserted, sum(update_record_count) AS updated,
+  count(*) FILTER (WHERE source_records_count = 0) AS empty_loads,
+  min(overall_health) AS min_health, avg(overall_health) AS avg_health, max(data_time) AS last_load
+FROM (SELECT DISTINCT * FROM load_log) GROUP BY table_name
+"""

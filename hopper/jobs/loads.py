@@ -99,7 +99,7 @@ def merge_by_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
         table(spark, tables_dir, "serials"), path, "raw.serials", SERIAL_KEYS, wh,
         order_by=SERIAL_ORDER, load_time=LOAD_TIME, log_path=wh.load_log,
     )
-    return spark.read.parquet(path).select(*table(spark, tables_dir, "raw_serials").columns)
+    return sinks.read_partitioned(spark, path, "year_month_code").select(*table(spark, tables_dir, "raw_serials").columns)
 
 
 def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,3 +244,141 @@ def raw_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.raw_hourly_run(
         spark, control, sources, wh, dt.datetime(2024, 3, 5, 3, 30, 0), 330, process_secrets(), LOAD_TIME
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above. T is LOAD_TIME.
+
+_T = "TIMESTAMP '2025-01-02 03:04:05'"
+_MARK = (
+    "(SELECT CAST(date_trunc('day', max(LAST_UPD_DT) - INTERVAL 7 DAY) AS TIMESTAMP) FROM raw_serials)"
+)
+_CHANGED = f"SELECT * FROM serials WHERE LAST_UPD_DT >= {_MARK} OR IA_INSERT_DT >= {_MARK}"
+_WINNER_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "LAST_UPD_DT", "QTY", "STATUS_CD", "CUST_ID", "SHIP_DT", "IA_INSERT_DT",
+        "UNIT_PRICE", "SHIP_TO_EMAIL", "SHIP_TO_PHONE", "REMARKS",
+    ]
+)
+_MERGE_INTO_RAW = """
+WITH src AS (
+  SELECT DISTINCT *, strftime(IA_INSERT_DT, '%Y%m') AS year_month_code, {t} AS Delta_Insert_Timestamp
+  FROM ({source})
+),
+w AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY SERIAL_NO, PRODUCT_NO ORDER BY {order}) AS rn
+    FROM src WHERE SERIAL_NO IS NOT NULL AND PRODUCT_NO IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT t.* FROM raw_serials t
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.SERIAL_NO = t.SERIAL_NO AND w.PRODUCT_NO = t.PRODUCT_NO)
+UNION ALL
+SELECT w.* FROM raw_serials t JOIN w ON w.SERIAL_NO = t.SERIAL_NO AND w.PRODUCT_NO = t.PRODUCT_NO
+UNION ALL
+SELECT w.* FROM w
+WHERE NOT EXISTS (SELECT 1 FROM raw_serials t WHERE t.SERIAL_NO = w.SERIAL_NO AND t.PRODUCT_NO = w.PRODUCT_NO)
+UNION ALL
+SELECT * FROM src WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL
+"""
+
+JDBC_SCAN_SQL = "SELECT * FROM serials"
+JDBC_PARTITIONED_SCAN_SQL = "SELECT * FROM serials"
+FULL_REFRESH_EXTRACT_SQL = "SELECT * FROM serials"
+INCREMENTAL_EXTRACT_SQL = _CHANGED
+
+TIME_SLICE_EXTRACT_SQL = """
+WITH b AS (SELECT min(SHIP_DT) AS lo, max(SHIP_DT) AS hi FROM serials),
+k AS (SELECT lo, greatest(1, (year(hi) - year(lo)) * 12 + month(hi) - month(lo)) AS k FROM b WHERE lo IS NOT NULL),
+s AS (SELECT lo, k, unnest(range(k)) AS i FROM k),
+sl AS (SELECT CAST(i AS INTEGER) AS slice_no, lo + to_months(CAST(i AS INTEGER)) AS lower_bound,
+              CASE WHEN i < k - 1 THEN lo + to_months(CAST(i + 1 AS INTEGER)) END AS upper_bound FROM s)
+SELECT x.*, coalesce(sl.slice_no, 0) AS slice_no FROM serials x
+LEFT JOIN sl ON x.SHIP_DT >= sl.lower_bound AND (sl.upper_bound IS NULL OR x.SHIP_DT < sl.upper_bound)
+"""
+
+WRITE_OVERWRITE_SQL = f"SELECT *, {_T} AS Delta_Insert_Timestamp FROM cust_accounts"
+
+WRITE_APPEND_SQL = f"""
+SELECT * FROM raw_serials
+UNION ALL
+SELECT *, strftime(IA_INSERT_DT, '%Y%m') AS year_month_code, {_T} AS Delta_Insert_Timestamp
+FROM serials WHERE LAST_UPD_DT > TIMESTAMP '2024-09-30 23:59:59'
+"""
+
+WRITE_MERGE_SQL = _MERGE_INTO_RAW.format(t=_T, source="SELECT * FROM serials", order=_WINNER_ORDER)
+MERGE_BY_MONTH_PARTITIONS_SQL = WRITE_MERGE_SQL
+INCREMENTAL_UPSERT_SQL = _MERGE_INTO_RAW.format(t=_T, source=_CHANGED, order=_WINNER_ORDER)
+
+TABLE_SNAPSHOT_SQL = "SELECT * FROM cust_accounts"
+TRUNCATE_TABLE_SQL = "SELECT * FROM raw_serials WHERE false"
+BRONZE_LOAD_SQL = "SELECT * FROM raw_serials"
+FULL_REFRESH_LOAD_SQL = f"SELECT *, {_T} AS Delta_Insert_Timestamp FROM serials"
+
+APPEND_LOAD_SQL = f"""
+SELECT * FROM raw_serials
+UNION ALL
+SELECT *, strftime(IA_INSERT_DT, '%Y%m') AS year_month_code, {_T} AS Delta_Insert_Timestamp
+FROM ({_CHANGED})
+"""
+
+_MERGE_STATS = """
+src AS (SELECT DISTINCT * FROM ({source})),
+w AS (SELECT DISTINCT SERIAL_NO, PRODUCT_NO FROM src WHERE SERIAL_NO IS NOT NULL AND PRODUCT_NO IS NOT NULL),
+upd AS (SELECT count(*) AS n FROM raw_serials t JOIN w USING (SERIAL_NO, PRODUCT_NO)),
+ins AS (
+  SELECT (SELECT count(*) FROM w WHERE NOT EXISTS (
+            SELECT 1 FROM raw_serials t WHERE t.SERIAL_NO = w.SERIAL_NO AND t.PRODUCT_NO = w.PRODUCT_NO))
+       + (SELECT count(*) FROM src WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL) AS n
+),
+mg AS (SELECT 'raw.serials' AS table_name, 'Merge' AS action_type, (SELECT count(*) FROM ({source})) AS s,
+              ins.n AS i, upd.n AS u FROM ins, upd)
+"""
+
+_HEALTH = "CASE WHEN s = 0 THEN 1.0 WHEN action_type = 'Merge' THEN (i + u) / s ELSE 0.0 END"
+
+LOAD_STATS_SQL = (
+    "WITH ov AS (SELECT 'raw.cust_accounts' AS table_name, 'Overwrite' AS action_type, count(*) AS s, "
+    "count(*) AS i, 0 AS u FROM cust_accounts),\n"
+    "ap AS (SELECT 'raw.serials_log' AS table_name, 'append' AS action_type, count(*) AS s, count(*) AS i, "
+    "0 AS u FROM serials WHERE LAST_UPD_DT > TIMESTAMP '2024-09-30 23:59:59'),\n"
+    + _MERGE_STATS.format(source="SELECT * FROM serials")
+    + f"SELECT table_name, action_type, s AS source_records_count, i AS insert_record_count, "
+    f"u AS update_record_count, {_HEALTH} AS overall_health "
+    "FROM (SELECT * FROM ov UNION ALL SELECT * FROM ap UNION ALL SELECT * FROM mg)"
+)
+
+LOAD_ENTITY_SQL = (
+    "WITH "
+    + _MERGE_STATS.format(source=_CHANGED)
+    + f"SELECT table_name, action_type, s AS source_records_count, i AS insert_record_count, "
+    f"u AS update_record_count, {_HEALTH} AS overall_health FROM mg"
+)
+
+BATCHED_LOAD_SQL = """
+WITH n AS (SELECT count(*) AS n FROM serials),
+b AS (
+  SELECT LAST_UPD_DT,
+    CASE WHEN (SELECT n FROM n) < 1000000 THEN 1
+         ELSE ntile(10) OVER (ORDER BY LAST_UPD_DT ASC NULLS FIRST, SERIAL_NO ASC NULLS FIRST,
+                                       PRODUCT_NO ASC NULLS FIRST) END AS batchno
+  FROM serials
+)
+SELECT CAST(batchno AS INTEGER) AS batchno, count(*) AS rows, min(LAST_UPD_DT) AS min_change,
+       max(LAST_UPD_DT) AS max_change
+FROM b GROUP BY batchno
+"""
+
+BACKFILL_SQL = """
+WITH b AS (SELECT min(SHIP_DT) AS lo, max(SHIP_DT) AS hi FROM serials),
+k AS (SELECT lo, greatest(1, ((year(hi) - year(lo)) * 12 + month(hi) - month(lo)) // 3) AS k FROM b WHERE lo IS NOT NULL),
+s AS (SELECT lo, k, unnest(range(k)) AS i FROM k),
+sl AS (SELECT CAST(i AS INTEGER) AS slice_no, lo + to_months(CAST(3 * i AS INTEGER)) AS lower_bound,
+              CASE WHEN i < k - 1 THEN lo + to_months(CAST(3 * (i + 1) AS INTEGER)) END AS upper_bound FROM s),
+r AS (
+  SELECT coalesce(sl.slice_no, 0) AS slice_no FROM serials x
+  LEFT JOIN sl ON x.SHIP_DT >= sl.lower_bound AND (sl.upper_bound IS NULL OR x.SHIP_DT < sl.upper_bound)
+)
+SELECT sl.slice_no, sl.lower_bound, sl.upper_bound, (SELECT count(*) FROM r WHERE r.slice_no = sl.slice_no) AS rows
+FROM sl
+"""

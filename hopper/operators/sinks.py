@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hopper.functions.columns import (
     LOAD_TIME_COLUMN,
@@ -96,12 +97,25 @@ def _align(df: DataFrame, like: DataFrame, strict: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def _last(df: DataFrame, names: list[str]) -> DataFrame:
+    tail = [n for n in names if n in df.columns]
+    return df.select(*[c for c in df.columns if c not in tail], *tail)
+
+
 def _stage_applied(
-    source: DataFrame, keys: list[str], order_by: list[str] | None, path: str
+    source: DataFrame, keys: list[str], order_by: list[str] | None, path: str, protect=None
 ) -> tuple[DataFrame, int]:
-    """Stage winners and NULL-key rows; returns them and the source row count."""
+    """Stage winners and NULL-key rows; returns them and the source row count.
+
+    ``protect`` (tokens, encryption) runs on the staged winners only, after
+    repeats are collapsed on plaintext: randomized ciphertext would make
+    exact repeats look different.
+    """
     spark = source.sparkSession
-    M.merge_source(source, keys, order_by).write.mode("overwrite").parquet(path)
+    applied = M.merge_source(source, keys, order_by)
+    if protect is not None:
+        applied = _last(protect(applied), [M.CONFLICT, M.ROWS, MONTH_CODE_COLUMN, LOAD_TIME_COLUMN])
+    applied.write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
     rows, conflicts = staged.agg(
         F.coalesce(F.sum(M.ROWS), F.lit(0)), F.count_if(F.col(M.CONFLICT))
@@ -123,6 +137,7 @@ def write_merge(
     month_column: str | None = "IA_INSERT_DT",
     current: DataFrame | None = None,
     strict: bool = False,
+    protect=None,
 ) -> LoadStats | None:
     """Upsert ``df`` into the target on ``keys``.
 
@@ -131,16 +146,18 @@ def write_merge(
     replaced. A merge that creates its target returns None and logs nothing.
     Duplicate source keys raise unless ``order_by`` picks the winner. Source
     columns the target lacks are ignored, or raise when ``strict``.
+    ``protect`` (DataFrame -> DataFrame) tokenizes or encrypts the rows that
+    will be written, after de-duplication.
     """
     spark = df.sparkSession
     source = prepare(df, load_time, month_column)
     if current is None and is_table(spark, path):
         current = spark.read.parquet(path)
     applied_path = warehouse.staging("merge-source")
-    applied, source_rows = _stage_applied(source, keys, order_by, applied_path)
+    applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
         if current is None:
-            applied.select(*source.columns).write.mode("overwrite").parquet(path)
+            applied.write.mode("overwrite").parquet(path)
             return None
         applied = _align(applied, current, strict)
         with_keys = applied.where(M.key_present(keys))
@@ -192,7 +209,7 @@ def write_merge_by_partition(
     """
     spark = df.sparkSession
     source = prepare(df, load_time, month_column)
-    target = spark.read.parquet(path)
+    target = read_partitioned(spark, path, partition_column, source.schema[partition_column].dataType.simpleString())
     applied_path = warehouse.staging("pmerge-source")
     applied, source_rows = _stage_applied(source, keys, order_by, applied_path)
     try:
@@ -223,7 +240,7 @@ def write_merge_by_partition(
             F.count_if(F.col(M.MATCHED)).alias("updated"),
             F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
         ).drop(M.MATCHED).write.mode("overwrite").partitionBy(partition_column).parquet(merged_path)
-        result = spark.read.parquet(merged_path).select(*target.columns)
+        result = read_partitioned(spark, merged_path, partition_column).select(*target.columns)
         filled = {r[0] for r in result.select(partition_column).distinct().collect()}
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             partition_column
@@ -247,6 +264,24 @@ def write_merge_by_partition(
         warehouse.drop_staging(applied_path)
 
 
+def read_partitioned(spark: SparkSession, path: str, partition_column: str, partition_type: str = "string") -> DataFrame:
+    """Read a partitioned table keeping its partition column's declared type.
+
+    Partition values live in folder names; without a schema Spark would
+    infer ``202403`` as an integer.
+    """
+    inferred = spark.read.parquet(path).schema
+    fields = [f for f in inferred.fields if f.name != partition_column]
+    schema = StructType(fields + [StructField(partition_column, _parse_type(partition_type), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
+def _parse_type(name: str):
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(name)
+
+
 def table_snapshot(source: DataFrame, path: str) -> int:
     """Replace the target with an exact copy of ``source``; returns rows written."""
     return _observed_write(source, path, "overwrite")

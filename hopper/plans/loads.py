@@ -8,6 +8,7 @@ the row count that decides batching, the staged merge inputs).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,8 +123,21 @@ def protect_and_write(
     batches. A missing listed column raises before anything is written.
     """
     spec.validate(df.columns)
-    out = protect(df, spec, secrets)
     name = spec.target_table
+    if spec.cdc_logic == "merge":
+        order = [spec.change_column] if spec.change_column else None
+        shaped = apply_transform(df, spec.transform)
+        columns_only = replace(spec, transform=None)
+
+        def guard(rows: DataFrame) -> DataFrame:
+            return protect(rows, columns_only, secrets)
+
+        result = sinks.write_merge(
+            shaped, path, name, list(spec.primary_key), warehouse, order, load_time, log_path,
+            current=current, protect=guard,
+        )
+        return [] if result is None else [result]
+    out = protect(df, spec, secrets)
     if spec.cdc_logic == "overwrite":
         if rows is None:
             rows = out.count()
@@ -134,13 +148,7 @@ def protect_and_write(
             )
             return stats
         return [sinks.write_overwrite(out, path, name, load_time, log_path)]
-    if spec.cdc_logic == "append":
-        return [sinks.write_append(out, path, name, load_time, log_path)]
-    order = [spec.change_column] if spec.change_column else None
-    result = sinks.write_merge(
-        out, path, name, list(spec.primary_key), warehouse, order, load_time, log_path, current=current
-    )
-    return [] if result is None else [result]
+    return [sinks.write_append(out, path, name, load_time, log_path)]
 
 
 def extract(spark: SparkSession, spec: EntitySpec, source, target: DataFrame | None):
