@@ -89,6 +89,18 @@ def assign_batches(
     return out, rows
 
 
+def partitions_for(offsets: list[int], rows: int, start: int, end: int) -> tuple[int, int]:
+    """First and last range partition holding ranks ``[start, end)``.
+
+    Each staged file comes from one partition, so a filter on the partition
+    id lets Parquet statistics skip the files of other batches.
+    """
+    bounds = [*offsets, rows]
+    first = max(i for i in range(len(offsets)) if bounds[i] <= start) if offsets else 0
+    last = max(i for i in range(len(offsets)) if bounds[i] < end) if offsets else 0
+    return first, last
+
+
 def batch_rank_bounds(rows: int, batches: int) -> list[tuple[int, int, int]]:
     """``(batchno, first_rank, end_rank)`` for every non-empty batch."""
     q, m = divmod(rows, batches)

@@ -24,7 +24,7 @@ from hopper.functions.columns import (
 )
 from hopper.operators import merge as M
 from hopper.operators.audit import APPEND, MERGE, OVERWRITE, LoadStats, append_log, write_time
-from hopper.session import is_table, remove_own_folder
+from hopper.session import is_table
 from hopper.warehouse import Warehouse
 
 
@@ -147,9 +147,16 @@ def write_merge(
     Duplicate source keys raise unless ``order_by`` picks the winner. Source
     columns the target lacks are ignored, or raise when ``strict``.
     ``protect`` (DataFrame -> DataFrame) tokenizes or encrypts the rows that
-    will be written, after de-duplication.
+    will be written, after de-duplication. A target stored in
+    ``year_month_code`` partitions is merged partition-wise
+    (:func:`write_merge_by_partition`).
     """
     spark = df.sparkSession
+    if current is None and month_column and is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN):
+        return write_merge_by_partition(
+            df, path, table_name, keys, warehouse, MONTH_CODE_COLUMN, order_by, load_time, log_path,
+            month_column, protect,
+        )
     source = prepare(df, load_time, month_column)
     if current is None and is_table(spark, path):
         current = spark.read.parquet(path)
@@ -196,43 +203,43 @@ def write_merge_by_partition(
     load_time: dt.datetime | None = None,
     log_path: str | None = None,
     month_column: str | None = "IA_INSERT_DT",
+    protect=None,
 ) -> LoadStats:
     """Merge into a target partitioned by ``partition_column``, rewriting only
     the partitions the merge touches.
 
     A partition is touched when a matched row leaves or changes in it or a
-    winner enters it. Only key and partition columns of the whole target are
-    scanned (to find matched rows); touched partitions are read in full by
-    partition pruning, merged, staged, and written back with dynamic
-    partition overwrite. A touched partition left with no rows is overwritten
-    with an empty file set. Untouched partitions keep their files.
+    winner enters it. Only the key and partition columns of the whole target
+    are scanned (a semi-join with the staged winners finds the matched rows);
+    touched partitions are then read in full by partition pruning, merged,
+    staged once, and written back with dynamic partition overwrite. A
+    touched partition left without rows is overwritten with an empty file
+    set. Untouched partitions keep their files.
     """
     spark = df.sparkSession
     source = prepare(df, load_time, month_column)
-    target = read_partitioned(spark, path, partition_column, source.schema[partition_column].dataType.simpleString())
+    part_type = source.schema[partition_column].dataType.simpleString()
+    target = read_partitioned(spark, path, partition_column, part_type)
     applied_path = warehouse.staging("pmerge-source")
-    applied, source_rows = _stage_applied(source, keys, order_by, applied_path)
+    applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
         applied = _align(applied, target)
         with_keys = applied.where(M.key_present(keys))
         no_keys = applied.where(~M.key_present(keys))
-        hit_parts = (
-            target.select(*keys, partition_column)
-            .join(with_keys.select(*keys), keys, "left_semi")
-            .select(partition_column)
+        hits_path = warehouse.staging("pmerge-hits")
+        target.select(*keys, partition_column).join(with_keys.select(*keys), keys, "left_semi").write.parquet(
+            hits_path
         )
-        touched_rows = hit_parts.unionByName(applied.select(partition_column)).distinct().collect()
-        touched = [r[0] for r in touched_rows]
+        hits = spark.read.parquet(hits_path)
+        touched_rows = hits.select(partition_column).unionByName(applied.select(partition_column)).distinct()
+        touched = [r[0] for r in touched_rows.collect()]
         in_touched = F.col(partition_column).isin([t for t in touched if t is not None])
         if None in touched:
             in_touched = in_touched | F.col(partition_column).isNull()
         current = target.where(in_touched)
-        joined_path = warehouse.staging("pmerge-target")
-        M.apply_to_target(current, with_keys, keys).write.mode("overwrite").parquet(joined_path)
-        joined = spark.read.parquet(joined_path)
-        hit_keys = joined.where(F.col(M.MATCHED)).select(*keys).distinct()
-        inserts = with_keys.join(hit_keys, keys, "left_anti").unionByName(no_keys)
-        merged = joined.unionByName(inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean")))
+        updated = M.apply_to_target(current, with_keys, keys)
+        inserts = with_keys.join(hits.select(*keys).distinct(), keys, "left_anti").unionByName(no_keys)
+        merged = updated.unionByName(inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean")))
         merged_path = warehouse.staging("pmerge-result")
         obs = Observation()
         merged.observe(
@@ -240,7 +247,7 @@ def write_merge_by_partition(
             F.count_if(F.col(M.MATCHED)).alias("updated"),
             F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
         ).drop(M.MATCHED).write.mode("overwrite").partitionBy(partition_column).parquet(merged_path)
-        result = read_partitioned(spark, merged_path, partition_column).select(*target.columns)
+        result = read_partitioned(spark, merged_path, partition_column, part_type).select(*target.columns)
         filled = {r[0] for r in result.select(partition_column).distinct().collect()}
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             partition_column
@@ -256,7 +263,7 @@ def write_merge_by_partition(
         stats = LoadStats(
             table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time()
         )
-        warehouse.drop_staging(joined_path)
+        warehouse.drop_staging(hits_path)
         warehouse.drop_staging(merged_path)
         append_log(spark, log_path, [stats])
         return stats
@@ -264,6 +271,13 @@ def write_merge_by_partition(
         warehouse.drop_staging(applied_path)
 
 
+def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """True when the table at ``path`` is stored in ``column=value`` folders."""
+    from hopper.session import list_files
+
+    return any(name.startswith(f"{column}=") for name in list_files(spark, path))
+
+
 def read_partitioned(spark: SparkSession, path: str, partition_column: str, partition_type: str = "string") -> DataFrame:
     """Read a partitioned table keeping its partition column's declared type.
 
@@ -328,5 +342,6 @@ __all__ = [
     "write_merge",
     "write_merge_by_partition",
     "write_overwrite",
-    "remove_own_folder",
+    "partitioned_by",
+    "read_partitioned",
 ]

@@ -85,7 +85,12 @@ def batched_overwrite(
     numbered = staged.withColumn(B.RANK, rank)
     out_stats = []
     for batchno, start, end in B.batch_rank_bounds(total, batches):
-        part = numbered.where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end)).drop(B.PID, B.POS, B.RANK)
+        first, last = B.partitions_for(offsets, total, start, end)
+        part = (
+            numbered.where(F.col(B.PID).between(first, last))
+            .where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end))
+            .drop(B.PID, B.POS, B.RANK)
+        )
         prepared = sinks.prepare(part, load_time, None)
         mode = "overwrite" if batchno == 1 else "append"
         written = sinks._observed_write(prepared, path, mode)
