@@ -38,10 +38,11 @@ def refuse_new_columns(source: DataFrame, target: DataFrame) -> None:
 def source_key_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys on two or more rows, with row count and count of distinct versions.
 
-    Versions are counted by first collapsing exact repeats (a partial
-    aggregate on all columns), then counting per key.
+    Versions are counted by first collapsing exact repeats, then counting
+    per key. Rows are hash-partitioned once on the key; both aggregations
+    reuse that layout.
     """
-    present = df.where(key_present(keys))
+    present = df.where(key_present(keys)).repartition(*keys)
     per_row = present.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_row.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")

@@ -96,6 +96,15 @@ class JdbcSource:
         row = self.reader(spark).option("dbtable", rel).load().first()
         return row[0], row[1]
 
+    def quantiles(self, spark: SparkSession, column: str, parts: int) -> list:
+        """``parts - 1`` cut points computed by the database (``NTILE``)."""
+        rel = (
+            f"(SELECT MIN({column}) AS CUT FROM (SELECT {column}, NTILE({int(parts)}) OVER (ORDER BY {column}) "
+            f"AS BUCKET FROM {self.relation()} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
+        )
+        cuts = sorted(r[0] for r in self.reader(spark).option("dbtable", rel).load().collect())
+        return cuts[1:]
+
     def column_is_numeric(self, spark: SparkSession, column: str) -> bool:
         schema = self.reader(spark).option("dbtable", self.relation()).load().schema
         return column in schema.names and isinstance(schema[column].dataType, NumericType)
@@ -144,6 +153,14 @@ class TableSource:
         row = self.read(spark).agg(F.min(column), F.max(column)).first()
         return row[0], row[1]
 
+    def quantiles(self, spark: SparkSession, column: str, parts: int) -> list:
+        """``parts - 1`` approximate cut points (rank error at most n/10000)."""
+        probs = [k / parts for k in range(1, parts)]
+        row = self.read(spark).where(F.col(column).isNotNull()).agg(
+            F.percentile_approx(column, probs, 10000).alias("cuts")
+        ).first()
+        return list(row[0] or [])
+
     def column_is_numeric(self, spark: SparkSession, column: str) -> bool:
         schema = self.read(spark).schema
         return column in schema.names and isinstance(schema[column].dataType, NumericType)
@@ -166,14 +183,22 @@ def partitioned_scan(spark: SparkSession, source, column: str, lower, upper, par
 
 
 def full_refresh_extract(
-    spark: SparkSession, source, split_column: str | None = None, parallelism: int = 3
+    spark: SparkSession,
+    source,
+    split_column: str | None = None,
+    parallelism: int = 3,
+    balanced: bool = False,
 ) -> tuple[DataFrame, int]:
     """Every source row once, read in ``parallelism`` ranges of a real column.
 
-    The row count is taken at the source. Without a usable numeric split
-    column the read uses one connection. No helper column is added.
+    The row count is taken at the source. Ranges are equal-width strides of
+    the column, or with ``balanced`` near-equal row counts from quantiles
+    computed at the source (for skewed columns). Without a usable numeric
+    split column the read uses one connection. No helper column is added.
     """
     rows = source.count(spark)
+    if split_column and parallelism > 1 and balanced:
+        return balanced_extract(spark, source, split_column, parallelism), rows
     if split_column and parallelism > 1 and source.column_is_numeric(spark, split_column):
         lo, hi = source.bounds(spark, split_column)
         if lo is not None and hi is not None and hi > lo:
@@ -181,6 +206,31 @@ def full_refresh_extract(
     return source.read(spark), rows
 
 
+def range_predicates(source, column: str, cuts: list) -> list[str]:
+    """Predicates for the ranges between sorted cut points, open at both ends;
+    the first range also takes NULLs. Together they hold every row once."""
+    cuts = sorted(set(c for c in cuts if c is not None))
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"({column} < {source.literal(cuts[0])} OR {column} IS NULL)"]
+    for lo, hi in zip(cuts, cuts[1:]):
+        preds.append(f"{column} >= {source.literal(lo)} AND {column} < {source.literal(hi)}")
+    preds.append(f"{column} >= {source.literal(cuts[-1])}")
+    return preds
+
+
+def balanced_extract(spark: SparkSession, source, column: str, parts: int = 10) -> DataFrame:
+    """Every row once, read in ``parts`` ranges of near-equal size.
+
+    Cut points are quantiles of ``column`` computed at the source, so a
+    skewed column (one hot value holding a large share of rows) still gives
+    ranges of similar size, unlike Spark's fixed-stride ``partitionColumn``
+    split. A value can't be split, so its rows stay in one range.
+    """
+    cuts = source.quantiles(spark, column, parts)
+    return source.read_predicates(spark, range_predicates(source, column, cuts))
+
+
 def fill_condition(template: str, source, mark) -> str:
     """Put the mark into every ``{}`` of a change-condition template."""
     return template.replace("{}", source.literal(mark))

@@ -122,3 +122,23 @@ def test_jdbc_relations_alias_subqueries():
     mark = dt.datetime(2024, 9, 23)
     cond = R.fill_condition("L >= {} OR I >= {}", R.JdbcSource("jdbc:x", "T"), mark)
     assert cond == "L >= TIMESTAMP '2024-09-23 00:00:00.000000' OR I >= TIMESTAMP '2024-09-23 00:00:00.000000'"
+
+
+def test_balanced_ranges_cover_every_row_once(spark):
+    source = R.TableSource(path=f"{data_dir('odd')}/serials.parquet")
+    view = source.read(spark)
+    view.createOrReplaceTempView("range_src")
+    for column in ("CUST_ID", "LAST_UPD_DT"):
+        cuts = source.quantiles(spark, column, 10)
+        preds = R.range_predicates(R.TableSource(path="unused"), column, cuts)
+        sizes = [spark.sql(f"SELECT count(*) FROM range_src WHERE {p}").first()[0] for p in preds]
+        assert sum(sizes) == view.count()
+    assert sorted(map(tuple, R.balanced_extract(spark, source, "CUST_ID").collect()), key=repr) == sorted(
+        map(tuple, view.collect()), key=repr
+    )
+
+
+def test_jdbc_quantile_query_text():
+    src = R.JdbcSource("jdbc:x", "SCOWN.SERIALS")
+    preds = R.range_predicates(src, "CUST_ID", [10, 20])
+    assert preds == ["(CUST_ID < 10 OR CUST_ID IS NULL)", "CUST_ID >= 10 AND CUST_ID < 20", "CUST_ID >= 20"]
