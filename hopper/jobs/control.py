@@ -225,3 +225,85 @@ SELECT table_name, count(*) AS loads, sum(source_records_count) AS source_rows,
   min(overall_health) AS min_health, avg(overall_health) AS avg_health, max(data_time) AS last_load
 FROM (SELECT DISTINCT * FROM load_log) GROUP BY table_name
 """
+
+_JOB_EDGES = """
+items AS (
+  SELECT e.JobId AS dst, TRY_CAST(trim(x) AS BIGINT) AS src
+  FROM entities e, unnest(string_split(e.loadDependency, ',')) AS t(x) WHERE trim(x) <> ''
+),
+edges AS (SELECT DISTINCT src, dst FROM items WHERE src IN (SELECT JobId FROM entities)),
+reach(a, b) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.a, e.dst FROM reach r JOIN edges e ON r.b = e.src
+),
+on_cycle AS (
+  SELECT r1.b AS JobId, min(r1.a) AS cycle_id
+  FROM reach r1 JOIN reach r2 ON r1.a = r2.b AND r1.b = r2.a
+  GROUP BY r1.b
+)
+"""
+
+DEPENDENCY_CYCLES_SQL = "WITH RECURSIVE " + _JOB_EDGES + "SELECT JobId, cycle_id FROM on_cycle"
+
+DEPENDENCY_LEVELS_SQL = """
+WITH RECURSIVE e AS (SELECT row_number() OVER () AS rid, JobId, targetTablename, loadDependency FROM entities),
+n AS (SELECT count(*) AS c FROM e),
+items AS (
+  SELECT e.rid, trim(x) AS item FROM e, unnest(string_split(e.loadDependency, ',')) AS t(x) WHERE trim(x) <> ''
+),
+walk(rid, item, depth) AS (
+  SELECT rid, item, 1 FROM items
+  UNION
+  SELECT w.rid, i.item, w.depth + 1
+  FROM walk w JOIN e ON e.JobId = TRY_CAST(w.item AS BIGINT) JOIN items i ON i.rid = e.rid
+  WHERE w.depth <= (SELECT c FROM n)
+),
+bad AS (
+  SELECT DISTINCT rid FROM walk
+  WHERE TRY_CAST(item AS BIGINT) IS NULL
+     OR TRY_CAST(item AS BIGINT) NOT IN (SELECT JobId FROM e)
+     OR depth > (SELECT c FROM n)
+)
+SELECT e.JobId, e.targetTablename,
+  CASE WHEN e.rid IN (SELECT rid FROM bad) THEN NULL
+       ELSE CAST(coalesce((SELECT max(depth) FROM walk w WHERE w.rid = e.rid), 0) AS INTEGER) END AS level
+FROM e
+"""
+
+CONTROL_TABLE_VALIDATION_SQL = "WITH RECURSIVE " + _JOB_EDGES + """,
+e AS (SELECT row_number() OVER () AS rid, * FROM entities),
+fk AS (
+  SELECT dataGroupId || '-' || dataFlowGroup || '-' || dataFlowId AS k, max(sourceFormat) AS sf, count(*) AS n
+  FROM flows GROUP BY 1
+),
+jc AS (SELECT JobId, count(*) AS n FROM entities GROUP BY 1),
+unk AS (
+  SELECT DISTINCT e.rid FROM e, unnest(string_split(e.loadDependency, ',')) AS t(x)
+  WHERE trim(x) <> '' AND (TRY_CAST(trim(x) AS BIGINT) IS NULL
+                           OR TRY_CAST(trim(x) AS BIGINT) NOT IN (SELECT JobId FROM entities))
+)
+SELECT e.JobId, e.targetTablename, 'duplicate_job_id' AS problem FROM e JOIN jc USING (JobId) WHERE jc.n > 1
+UNION ALL
+SELECT JobId, targetTablename, 'unknown_cdc_logic' FROM e
+WHERE NOT coalesce(cdcLogic IN ('overwrite', 'append', 'merge'), false)
+UNION ALL
+SELECT JobId, targetTablename, 'unknown_table_size' FROM e
+WHERE NOT coalesce(tableProperties['tablesize'] IN ('small', 'huge'), false)
+UNION ALL
+SELECT JobId, targetTablename, 'unknown_dependency' FROM e WHERE rid IN (SELECT rid FROM unk)
+UNION ALL
+SELECT JobId, targetTablename, 'dependency_cycle' FROM e WHERE JobId IN (SELECT JobId FROM on_cycle)
+UNION ALL
+SELECT JobId, targetTablename, 'bad_split_config' FROM e
+WHERE splitLoad = 'Y'
+  AND (NOT coalesce(splitLoadConfigurations['recurrence'] IN ('monthly', 'quarterly', 'yearly'), false)
+       OR coalesce(trim(splitLoadConfigurations['splitColumn']), '') = '')
+UNION ALL
+SELECT e.JobId, e.targetTablename, 'missing_change_column' FROM e JOIN fk ON e.dataFlowFK = fk.k
+WHERE e.loadType <> 'Full Refresh' AND fk.sf = 'Oracle DB' AND coalesce(trim(e.cdcConfiguration['ColumnName']), '') = ''
+UNION ALL
+SELECT JobId, targetTablename, 'orphan_entity' FROM e WHERE dataFlowFK NOT IN (SELECT k FROM fk)
+UNION ALL
+SELECT NULL, NULL, 'duplicate_flow' FROM fk WHERE n > 1
+"""
