@@ -382,3 +382,16 @@ r AS (
 SELECT sl.slice_no, sl.lower_bound, sl.upper_bound, (SELECT count(*) FROM r WHERE r.slice_no = sl.slice_no) AS rows
 FROM sl
 """
+
+
+def balanced_range_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every serials row once, read in ten ranges of near-equal size.
+
+    Split points are change-date quantiles computed at the source, so the
+    ranges stay balanced however the dates cluster (a third of them share
+    one nightly second).
+    """
+    return R.balanced_extract(spark, source(tables_dir, "serials"), "LAST_UPD_DT", 10)
+
+
+BALANCED_RANGE_EXTRACT_SQL = "SELECT * FROM serials"
