@@ -94,7 +94,7 @@ def write_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_by_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, "merge-by-month")
     path = wh.path("raw.serials")
-    table(spark, tables_dir, "raw_serials").write.partitionBy("year_month_code").parquet(path)
+    sinks.write_partitioned(table(spark, tables_dir, "raw_serials"), path, "year_month_code")
     sinks.write_merge_by_partition(
         table(spark, tables_dir, "serials"), path, "raw.serials", SERIAL_KEYS, wh,
         order_by=SERIAL_ORDER, load_time=LOAD_TIME, log_path=wh.load_log,

@@ -246,12 +246,14 @@ def write_merge_by_partition(
             obs,
             F.count_if(F.col(M.MATCHED)).alias("updated"),
             F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
-        ).drop(M.MATCHED).write.mode("overwrite").partitionBy(partition_column).parquet(merged_path)
+        ).drop(M.MATCHED).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(
+            partition_column
+        ).parquet(merged_path)
         result = read_partitioned(spark, merged_path, partition_column, part_type).select(*target.columns)
         filled = {r[0] for r in result.select(partition_column).distinct().collect()}
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_column
-        ).parquet(path)
+        result.hint("rebalance", partition_column).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(partition_column).parquet(path)
         empty_schema = target.drop(partition_column).schema
         for part in touched:
             if part in filled:
@@ -296,6 +298,16 @@ def _parse_type(name: str):
     return _parse_datatype_string(name)
 
 
+def write_partitioned(df: DataFrame, path: str, partition_column: str, mode: str = "overwrite") -> None:
+    """Write ``df`` in ``column=value`` folders.
+
+    The ``rebalance`` hint lets adaptive execution group each partition's
+    rows into few files and split a partition that is too large for one
+    task, so a hot month does not become one long task.
+    """
+    df.hint("rebalance", partition_column).write.mode(mode).partitionBy(partition_column).parquet(path)
+
+
 def table_snapshot(source: DataFrame, path: str) -> int:
     """Replace the target with an exact copy of ``source``; returns rows written."""
     return _observed_write(source, path, "overwrite")
@@ -343,5 +355,6 @@ __all__ = [
     "write_merge_by_partition",
     "write_overwrite",
     "partitioned_by",
+    "write_partitioned",
     "read_partitioned",
 ]
