@@ -77,7 +77,7 @@ def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.schema_check(spark, table(spark, tables_dir, "serials"), table(spark, tables_dir, "raw_serials"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Result SQL (DuckDB dialect) for the jobs above.
 
 HIGH_WATER_MARK_SQL = """
 WITH m AS (SELECT max(LAST_UPD_DT) AS top FROM raw_serials)

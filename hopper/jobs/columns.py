@@ -68,7 +68,7 @@ def encrypt_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.encrypt_columns(table(spark, tables_dir, "cust_accounts"), CUSTOMER_ENCRYPTED, P.process_secrets())
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Result SQL (DuckDB dialect, tables as views under their names) for the
 # jobs above whose result does not depend on a secret.
 
 NORMALIZE_STRINGS_SQL = "SELECT * FROM cust_accounts"

@@ -108,7 +108,7 @@ def load_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.load_health_summary(table(spark, tables_dir, "load_log"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Result SQL (DuckDB dialect) for the jobs above.
 
 DUE_RAW_FLOWS_SQL = """
 SELECT h.hour, f.dataGroupId, f.dataFlowGroup, f.dataFlowId, f.sourceFormat

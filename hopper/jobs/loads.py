@@ -246,7 +246,7 @@ def raw_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above. T is LOAD_TIME.
+# Result SQL (DuckDB dialect) for the jobs above. T is LOAD_TIME.
 
 _T = "TIMESTAMP '2025-01-02 03:04:05'"
 _MARK = (

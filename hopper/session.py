@@ -38,11 +38,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_table(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (a folder with data or _SUCCESS)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -31,9 +31,6 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def read_or_none(self, name: str) -> DataFrame | None:
-        return self.read(name) if self.exists(name) else None
-
     @property
     def load_log(self) -> str:
         return self.path("audit.load_log")

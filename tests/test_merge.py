@@ -92,3 +92,24 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
     assert sorted(os.listdir(f"{local}/year_month_code=202403")) == march_files
     assert out.where(F.col("year_month_code") == "202401").count() == 0
     assert (stats.update_record_count, stats.insert_record_count) == (1, 0)
+
+
+def test_schema_guards(spark, scratch):
+    from hopper.operators import compare
+
+    source = spark.createDataFrame([(1, "a", "x")], "k int, v string, extra string")
+    target = spark.createDataFrame([(1, "a")], "K int, v string")
+    with pytest.raises(ValueError):
+        compare.refuse_new_columns(source, target)
+    compare.refuse_new_columns(source.drop("extra"), target)
+    report = {r["column_name"]: r["status"] for r in compare.schema_check(spark, source, target).collect()}
+    assert report == {"k": "both", "v": "both", "extra": "only_source"}
+    wh = Warehouse(spark, scratch)
+    path = wh.path("raw.s")
+    sinks.prepare(spark.createDataFrame([(1, "a", None)], SCHEMA), None, "IA_INSERT_DT").write.parquet(path)
+    wider = spark.createDataFrame([(1, "b", None, "x")], SCHEMA + ", extra string")
+    with pytest.raises(ValueError):
+        sinks.write_merge(wider, path, "raw.s", ["k"], wh, strict=True)
+    sinks.write_merge(wider, path, "raw.s", ["k"], wh)
+    assert _rows(spark.read.parquet(path)) == [(1, "b")]
+    assert "extra" not in spark.read.parquet(path).columns
