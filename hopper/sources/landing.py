@@ -14,11 +14,10 @@ from __future__ import annotations
 import io
 import os
 import subprocess
+import sys
 import tempfile
 import zipfile
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -237,6 +236,47 @@ def archive_records(files: DataFrame, pattern: str = "SHIPFEED") -> tuple[DataFr
     return records, errors
 
 
+def feed_records(
+    files: DataFrame,
+    pattern: str,
+    is_encrypted,
+    is_zipped,
+    passphrase: str | bytes | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Records of the files a feed takes, for any encrypted / zipped flags.
+
+    Encrypted files are decrypted on the executors first (paths lose their
+    ``.gpg``); zipped files are unzipped; lines are split into the feed's
+    columns. Returns ``(records, unreadable)``: records carry ``archive``
+    and ``member`` (both the file's path and NULL member for plain files),
+    unreadable rows are ``(archive, error)`` for files that could not be
+    decrypted or opened. Works on batch and streaming inputs alike.
+    """
+    encrypted, zipped = flag(is_encrypted), flag(is_zipped)
+    taken = select_landing_files(files, pattern, encrypted, zipped).select("path", "content")
+    failed = None
+    if encrypted:
+        if passphrase is None:
+            raise ValueError("an encrypted feed needs its passphrase")
+        plain = decrypt_files(taken, passphrase)
+        failed = plain.where(F.col("error").isNotNull()).select(F.col("path").alias("archive"), "error")
+        taken = plain.where(F.col("error").isNull()).select("path", "content")
+    if zipped:
+        members = unzip_members(taken)
+        bad = members.where(F.col("error").isNotNull()).select("archive", "error")
+        failed = bad if failed is None else failed.unionByName(bad)
+        good = members.where(F.col("error").isNull()).select("archive", "member", "content")
+    else:
+        good = taken.select(F.col("path").alias("archive"), F.lit(None).cast("string").alias("member"), "content")
+    lines = split_lines(good, keep=["archive", "member"])
+    records = parse_delimited(lines, ["archive", "member"])
+    if failed is None:
+        failed = taken.where(F.lit(False)).select(
+            F.col("path").alias("archive"), F.lit(None).cast("string").alias("error")
+        )
+    return records, failed
+
+
 def unzip_lines(files: DataFrame, pattern: str = "SHIPFEED") -> DataFrame:
     """Lines of every member of each taken archive, with error rows for
     unreadable archives (member, line_no and line NULL)."""
