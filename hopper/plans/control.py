@@ -97,7 +97,8 @@ def load_plan(flows: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def with_row_id(entities: DataFrame, name: str = "_row") -> DataFrame:
-    return entities.withColumn(name, F.monotonically_increasing_id())
+    """Entities with a row id, written once so every later use sees the same ids."""
+    return graph._cut(entities.withColumn(name, F.monotonically_increasing_id()))
 
 
 def dependency_readiness(entities: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
@@ -128,7 +129,6 @@ def dependency_readiness(entities: DataFrame, statuses: DataFrame | None = None)
 def dependency_levels(entities: DataFrame) -> DataFrame:
     """Load wave of every entity row; NULL when it can never load."""
     rows = with_row_id(entities)
-    rows = graph._cut(rows)
     lv = graph.levels(rows)
     return rows.join(lv, "_row", "left").select("JobId", "targetTablename", "level")
 
@@ -140,7 +140,7 @@ def dependency_cycles(entities: DataFrame) -> DataFrame:
 
 def control_table_validation(flows: DataFrame, entities: DataFrame) -> DataFrame:
     """Every configuration problem, one row per entity row and problem."""
-    rows = graph._cut(with_row_id(entities))
+    rows = with_row_id(entities)
     ids = rows.select(F.col("JobId").alias("dep_id")).distinct().withColumn("known", F.lit(True))
     per_job = rows.groupBy("JobId").agg(F.count(F.lit(1)).alias("job_rows"))
     unknown = (
