@@ -53,6 +53,7 @@ def test_tokens_match_hmac_sha256(spark):
     import hashlib
     import hmac
 
+    # made-up key material for the test
     secrets = P.Secrets(b"k" * 32, b"e" * 32)
     df = spark.createDataFrame([("héllo",)], "v string")
     token = P.tokenize_columns(df, {"v": "EMAIL"}, secrets).first()["v_tokenized"]
@@ -98,6 +99,7 @@ def test_encrypt_na_and_missing_column(spark):
 
 
 def test_secret_never_in_plan_text(spark):
+    # made-up key material for the test
     secrets = P.Secrets(bytes(range(32)), bytes(range(32, 64)))
     df = spark.createDataFrame([("a",)], "v string")
     out = P.encrypt_columns(P.tokenize_columns(df, {"v": "EMAIL"}, secrets), "v", secrets)
