@@ -36,11 +36,22 @@ def normalize_strings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def load_time_literal(load_time: dt.datetime | None) -> Column:
     """The load time as a zone-less timestamp; the session clock when None."""
     if load_time is None:
         return F.localtimestamp()
-    return F.lit(load_time).cast("timestamp_ntz")
+    return ntz_literal(load_time)
 
 
 def add_load_timestamp(

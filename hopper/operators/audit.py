@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopper.functions.columns import ntz_literal
+
 LOAD_LOG_SCHEMA = (
     "table_name string, data_time timestamp_ntz, action_type string, "
     "source_records_count bigint, insert_record_count bigint, "
@@ -102,7 +104,7 @@ def stale_targets(
     entities: DataFrame, log: DataFrame, at: dt.datetime, hours: int = 48, prefix: str = "raw."
 ) -> DataFrame:
     """Active targets with no logged write in the ``hours`` before ``at``."""
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = ntz_literal(at)
     candidates = (
         entities.where((F.col("isActive") == "Y") & F.col("targetTablename").startswith(prefix))
         .select("targetTablename")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopper.functions.columns import ntz_literal
+
 from hopper.operators.merge import key_present
 
 
@@ -100,7 +102,7 @@ def missed_late_rows(
             unread = F.lit(False)
         else:
             mark = dt.datetime.combine((top - dt.timedelta(days=lookback)).date(), dt.time())
-            m = F.lit(mark).cast("timestamp_ntz")
+            m = ntz_literal(mark)
             read = F.coalesce(F.col(change_column) >= m, F.lit(False)) | F.coalesce(
                 F.col(insert_column) >= m, F.lit(False)
             )

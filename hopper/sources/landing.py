@@ -330,7 +330,7 @@ def typed_record(line: Column) -> list[Column]:
     for i, name in enumerate(FEED_COLUMNS):
         value = F.nullif(F.trim(F.get(fields, i)), F.lit(""))
         if name == "EVENT_TS":
-            value = F.try_to_timestamp(value, F.lit(EVENT_TS_FORMAT)).cast("timestamp_ntz")
+            value = F.to_timestamp_ntz(value, F.lit(EVENT_TS_FORMAT))
         elif name in TYPED_FEED:
             value = value.try_cast(TYPED_FEED[name])
         out.append(value.alias(name))

@@ -101,3 +101,19 @@ def test_balanced_split_error_bound(spark):
         below = sum(v < cut for v in values)
         at_most = sum(v <= cut for v in values)
         assert below <= k * n / 10 + n / 100 and at_most >= k * n / 10 - n / 100
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from hopper.jobs import analysis, control, loads
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    jobs = [analysis.high_water_mark, analysis.missed_late_rows, loads.incremental_extract,
+            analysis.time_slices, control.stale_targets, loads.time_slice_extract]
+    utc = [sorted(map(tuple, job(spark, tables).collect()), key=repr) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [sorted(map(tuple, job(spark, tables).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
