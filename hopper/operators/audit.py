@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,19 @@ def stats_frame(spark: SparkSession, stats: list[LoadStats]) -> DataFrame:
     return spark.createDataFrame([s.as_tuple() for s in stats], LOAD_LOG_SCHEMA)
 
 
+_LOG_LOCK = threading.Lock()
+
+
 def append_log(spark: SparkSession, log_path: str | None, stats: list[LoadStats]) -> None:
-    """Append statistics rows to the load log at ``log_path`` (if given)."""
+    """Append statistics rows to the load log at ``log_path`` (if given).
+
+    Appends from concurrent loads in one process are serialized: two
+    writers appending to one Parquet folder at once would share the
+    committer's temporary folder.
+    """
     if log_path and stats:
-        stats_frame(spark, stats).coalesce(1).write.mode("append").parquet(log_path)
+        with _LOG_LOCK:
+            stats_frame(spark, stats).coalesce(1).write.mode("append").parquet(log_path)
 
 
 def latest_load_metrics(log: DataFrame) -> DataFrame:

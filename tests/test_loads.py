@@ -142,3 +142,53 @@ def test_jdbc_quantile_query_text():
     src = R.JdbcSource("jdbc:x", "SCOWN.SERIALS")
     preds = R.range_predicates(src, "CUST_ID", [10, 20])
     assert preds == ["(CUST_ID < 10 OR CUST_ID IS NULL)", "CUST_ID >= 10 AND CUST_ID < 20", "CUST_ID >= 20"]
+
+
+def test_hourly_run_gates_in_job_order(spark, scratch):
+    import logging
+
+    from hopper.plans import runs
+
+    logging.getLogger("hopper.plans.runs").setLevel(logging.CRITICAL)
+    wh = Warehouse(spark, scratch)
+    src_path = wh.path("src.items")
+    spark.createDataFrame(
+        [(1, "a", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))],
+        "ID bigint, V string, IA_INSERT_DT timestamp_ntz, LAST_UPD_DT timestamp_ntz",
+    ).write.parquet(src_path)
+    flows = spark.createDataFrame(
+        [("G", "G1", "G1R1", "Raw", "Oracle DB", {"Load_Start_Time": "9"}, "Y", None),
+         ("G", "G1", "G1B1", "Bronze", "Delta Table", {"Load_Start_Time": "3"}, "Y", None)],
+        "dataGroupId string, dataFlowGroup string, dataFlowId string, targetLayer string, sourceFormat string, "
+        "jobSchedule map<string,string>, isActive string, DataFlow_Status string",
+    )
+    props = {"tablesize": "small"}
+    rows = [
+        (1, "raw.a", "SRC", None, "overwrite"), (2, "raw.b", "SRC", "1", "overwrite"),
+        (3, "raw.c", "SRC", "4", "overwrite"), (4, "raw.d", "SRC", None, "overwrite"),
+        (5, "raw.e", "SRC", None, "upsert"), (6, "raw.f", "SRC", "5", "overwrite"),
+        (7, "raw.g", "MISSING", None, "overwrite"), (8, "raw.h", "SRC", "7, 1", "append"),
+    ]
+    entities = spark.createDataFrame(
+        [(j, "G-G1-G1R1", s, t, d, "ID", "Full Refresh", c, None, props, "N", "Y", None) for j, t, s, d, c in rows],
+        "JobId bigint, dataFlowFK string, SourceTableName string, targetTablename string, loadDependency string, "
+        "primaryKey string, loadType string, cdcLogic string, cdcConfiguration map<string,string>, "
+        "tableProperties map<string,string>, splitLoad string, isActive string, status string",
+    )
+    control = runs.ControlTables(wh.path("control.flows"), wh.path("control.entities"))
+    flows.write.parquet(control.flows_path)
+    entities.write.parquet(control.entities_path)
+    out = runs.raw_hourly_run(
+        spark, control, {"SRC": R.TableSource(path=src_path)}, wh, dt.datetime(2024, 3, 5, 3, 30), 330
+    )
+    got = {r["JobId"]: (r["outcome"], r["status"]) for r in out.collect()}
+    assert got == {
+        1: ("loaded", "Completed"), 2: ("loaded", "Completed"), 3: ("blocked", "Running"),
+        4: ("loaded", "Completed"), 5: ("invalid", "Failed"), 6: ("blocked", "Running"),
+        7: ("failed", "Failed"), 8: ("blocked", "Running"),
+    }
+    stored = {r["JobId"]: r["status"] for r in spark.read.parquet(control.entities_path).collect()}
+    assert stored == {j: s for j, (_, s) in got.items()}
+    bronze = spark.read.parquet(control.flows_path).where("targetLayer = 'Bronze'").first()
+    assert bronze["DataFlow_Status"] == "Ready for DLT"
+    assert wh.exists("raw.a") and wh.exists("raw.b") and not wh.exists("raw.c")
