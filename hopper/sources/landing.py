@@ -221,6 +221,29 @@ def delimited_scan(files: DataFrame, pattern: str = "SHIPFEED") -> DataFrame:
     return parse_delimited(lines, ["file"])
 
 
+def text_records(spark: SparkSession, directory: str, pattern: str = "SHIPFEED", stream: bool = False) -> DataFrame:
+    """Records of plain ``.dat`` files read with Spark's text source.
+
+    Unlike :func:`delimited_scan` over ``binaryFile`` rows, a large file is
+    split into line ranges read by many tasks, with no 2 GB limit per file.
+    Lines end at LF; a trailing CR and a byte-order mark at the start of a
+    line are removed (only a file's first line carries one in practice).
+    Batch or streaming (``stream=True``).
+    """
+    glob = landing_glob(pattern, ".dat")
+    if stream:
+        reader = spark.readStream.format("text").option("maxFileAge", "36500d")
+    else:
+        reader = spark.read.format("text")
+    lines = reader.option("lineSep", "\n").option("pathGlobFilter", glob).load(directory)
+    file = F.col("_metadata.file_path")
+    clean = F.regexp_replace(F.regexp_replace(F.col("value"), "^" + BOM, ""), "\r$", "")
+    picked = lines.select(file.alias("file"), clean.alias("line")).where(
+        base_name(F.col("file")).contains(pattern) & base_name(F.col("file")).endswith(".dat")
+    )
+    return parse_delimited(picked, ["file"])
+
+
 def archive_records(files: DataFrame, pattern: str = "SHIPFEED") -> tuple[DataFrame, DataFrame]:
     """Records of readable ``.zip`` archives and the list of unreadable ones.
 
