@@ -195,6 +195,24 @@ def control_table_validation(flows: DataFrame, entities: DataFrame) -> DataFrame
     return per_entity.unionByName(dup_flows)
 
 
+class ControlTableError(ValueError):
+    pass
+
+
+def stop_on_problems(problems: DataFrame, selected: DataFrame) -> None:
+    """Raise when any selected entity (``JobId, targetTablename``) has a
+    configuration problem other than ``duplicate_flow``."""
+    found = (
+        problems.where(F.col("problem") != "duplicate_flow")
+        .join(selected.select("JobId", "targetTablename").distinct(), ["JobId", "targetTablename"])
+        .limit(20)
+        .collect()
+    )
+    if found:
+        listed = ", ".join(f"{r['JobId']}/{r['targetTablename']}: {r['problem']}" for r in found)
+        raise ControlTableError(f"control tables have problems for entities to load: {listed}")
+
+
 def flow_progress(entities: DataFrame) -> DataFrame:
     """Per flow key: entity rows and how many are completed, running, failed, unset."""
     return entities.groupBy("dataFlowFK").agg(

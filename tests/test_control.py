@@ -127,3 +127,31 @@ def test_status_updates_keep_other_rows(spark):
     out = J.update_flow_status(spark, data_dir("sf0.001"))
     flows = J.table(spark, data_dir("sf0.001"), "flows")
     assert out.count() == flows.count()
+
+
+def test_strict_run_stops_on_problems(spark, scratch):
+    import pytest
+
+    from hopper.jobs.common import seeded
+    from hopper.plans import runs
+    from hopper.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    tables = data_dir("sf0.01")
+    control = runs.ControlTables(
+        seeded(spark, wh, "control.flows", tables, "flows"), seeded(spark, wh, "control.entities", tables, "entities")
+    )
+    before = sorted(map(tuple, spark.read.parquet(control.entities_path).select("JobId", "status").collect()), key=repr)
+    problems = C.control_table_validation(J.table(spark, tables, "flows"), J.table(spark, tables, "entities"))
+    bad = problems.where("problem <> 'duplicate_flow'").first()
+    flows = J.table(spark, tables, "flows")
+    entity = J.table(spark, tables, "entities").where(f"JobId = {bad['JobId']}").first()
+    flow = [r for r in flows.collect() if f"{r['dataGroupId']}-{r['dataFlowGroup']}-{r['dataFlowId']}" == entity["dataFlowFK"]]
+    hour = (flow[0]["jobSchedule"] or {}).get("Load_Start_Time") if flow else None
+    if entity["isActive"] != "Y" or not flow or flow[0]["targetLayer"] != "Raw" or not (hour or "").strip().isdigit():
+        pytest.skip("the first problem entity is not due in any hour")
+    run_time = dt.datetime(2024, 3, 5, 0, 0) + dt.timedelta(hours=int(hour)) - dt.timedelta(minutes=330)
+    with pytest.raises(C.ControlTableError):
+        runs.raw_hourly_run(spark, control, {}, wh, run_time, 330, validate=True)
+    after = sorted(map(tuple, spark.read.parquet(control.entities_path).select("JobId", "status").collect()), key=repr)
+    assert after == before
