@@ -192,3 +192,13 @@ def test_hourly_run_gates_in_job_order(spark, scratch):
     bronze = spark.read.parquet(control.flows_path).where("targetLayer = 'Bronze'").first()
     assert bronze["DataFlow_Status"] == "Ready for DLT"
     assert wh.exists("raw.a") and wh.exists("raw.b") and not wh.exists("raw.c")
+
+
+def test_encrypted_key_or_change_column_is_refused():
+    spec = _spec(cdc_logic="merge", primary_key=("ID",), change_column="LAST_UPD_DT", encrypt=True,
+                 encrypt_columns="NAME, ID")
+    with pytest.raises(ValueError):
+        spec.validate()
+    with pytest.raises(ValueError):
+        _spec(encrypt=True, encrypt_columns="LAST_UPD_DT", change_column="LAST_UPD_DT").validate()
+    _spec(encrypt=True, encrypt_columns="NAME", change_column="LAST_UPD_DT").validate()
