@@ -4,13 +4,11 @@ duplicates, reconciliation and schema checks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopper.operators import batches as B
 from hopper.operators import compare, marks
 from hopper.operators import merge as M
-from hopper.functions.columns import add_load_timestamp, year_month_code
-from hopper.jobs.common import LOAD_TIME, SERIAL_COLUMNS, SERIAL_KEYS, SERIAL_ORDER, table, warehouse
+from hopper.jobs.common import SERIAL_COLUMNS, SERIAL_KEYS, SERIAL_ORDER, table, warehouse
 
 LOOKBACKS = [7, 0, 2]
 MISSED_LOOKBACKS = [0, 2, 7, 30]
