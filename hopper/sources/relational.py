@@ -96,11 +96,12 @@ class JdbcSource:
         row = self.reader(spark).option("dbtable", rel).load().first()
         return row[0], row[1]
 
-    def quantiles(self, spark: SparkSession, column: str, parts: int) -> list:
-        """``parts - 1`` cut points computed by the database (``NTILE``)."""
+    def quantiles(self, spark: SparkSession, column: str, parts: int, where: str | None = None) -> list:
+        """``parts - 1`` cut points computed by the database (``NTILE``),
+        over the rows meeting ``where`` when given."""
         rel = (
             f"(SELECT MIN({column}) AS CUT FROM (SELECT {column}, NTILE({int(parts)}) OVER (ORDER BY {column}) "
-            f"AS BUCKET FROM {self.relation()} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
+            f"AS BUCKET FROM {self.relation(where)} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
         )
         cuts = sorted(r[0] for r in self.reader(spark).option("dbtable", rel).load().collect())
         return cuts[1:]
@@ -121,9 +122,9 @@ class JdbcSource:
             .load()
         )
 
-    def read_predicates(self, spark: SparkSession, predicates: list[str]) -> DataFrame:
-        """One partition (and one connection) per predicate."""
-        return spark.read.jdbc(self.url, self.relation(), predicates=predicates, properties=self._props())
+    def read_predicates(self, spark: SparkSession, predicates: list[str], where: str | None = None) -> DataFrame:
+        """One partition (and one connection) per predicate, within ``where``."""
+        return spark.read.jdbc(self.url, self.relation(where), predicates=predicates, properties=self._props())
 
 
 @dataclass(frozen=True)
@@ -153,10 +154,10 @@ class TableSource:
         row = self.read(spark).agg(F.min(column), F.max(column)).first()
         return row[0], row[1]
 
-    def quantiles(self, spark: SparkSession, column: str, parts: int) -> list:
+    def quantiles(self, spark: SparkSession, column: str, parts: int, where: str | None = None) -> list:
         """``parts - 1`` approximate cut points (rank error at most n/10000)."""
         probs = [k / parts for k in range(1, parts)]
-        row = self.read(spark).where(F.col(column).isNotNull()).agg(
+        row = self.read(spark, where).where(F.col(column).isNotNull()).agg(
             F.percentile_approx(column, probs, 10000).alias("cuts")
         ).first()
         return list(row[0] or [])
@@ -168,8 +169,8 @@ class TableSource:
     def read_ranges(self, spark, column, lower, upper, partitions) -> DataFrame:
         return self.read(spark)
 
-    def read_predicates(self, spark: SparkSession, predicates: list[str]) -> DataFrame:
-        return self.read(spark)
+    def read_predicates(self, spark: SparkSession, predicates: list[str], where: str | None = None) -> DataFrame:
+        return self.read(spark, where)
 
 
 def jdbc_scan(spark: SparkSession, source) -> DataFrame:
@@ -236,20 +237,34 @@ def fill_condition(template: str, source, mark) -> str:
     return template.replace("{}", source.literal(mark))
 
 
-def incremental_extract(spark: SparkSession, source, template: str | None, mark, column: str | None = None) -> DataFrame:
+def incremental_extract(
+    spark: SparkSession,
+    source,
+    template: str | None,
+    mark,
+    column: str | None = None,
+    split_column: str | None = None,
+    parts: int = 1,
+) -> DataFrame:
     """Rows meeting the change condition at ``mark``; all rows when mark is None.
 
     The template (``COL >= {}``; default on ``column``) is evaluated by the
     source: inside the remote query for JDBC, pushed into the scan for
-    Parquet.
+    Parquet. With ``split_column`` and ``parts > 1`` a large increment is
+    read in ranges of near-equal size, cut at quantiles of the changed rows.
     """
     if mark is None:
-        return source.read(spark)
-    if not template:
-        if not column:
-            raise ValueError("an incremental extract needs a condition template or a change column")
-        template = f"{column} >= {{}}"
-    return source.read(spark, where=fill_condition(template, source, mark))
+        where = None
+    else:
+        if not template:
+            if not column:
+                raise ValueError("an incremental extract needs a condition template or a change column")
+            template = f"{column} >= {{}}"
+        where = fill_condition(template, source, mark)
+    if split_column and parts > 1:
+        cuts = source.quantiles(spark, split_column, parts, where)
+        return source.read_predicates(spark, range_predicates(source, split_column, cuts), where)
+    return source.read(spark, where=where)
 
 
 def slice_predicates(source, column: str, slices: list[tuple[int, object, object]]) -> list[str]:

@@ -202,3 +202,14 @@ def test_encrypted_key_or_change_column_is_refused():
     with pytest.raises(ValueError):
         _spec(encrypt=True, encrypt_columns="LAST_UPD_DT", change_column="LAST_UPD_DT").validate()
     _spec(encrypt=True, encrypt_columns="NAME", change_column="LAST_UPD_DT").validate()
+
+
+def test_parallel_incremental_extract_equals_single_read(spark):
+    source = R.TableSource(path=f"{data_dir('odd')}/serials.parquet")
+    mark = dt.datetime(2024, 6, 1)
+    cond = "LAST_UPD_DT >= {} OR IA_INSERT_DT >= {}"
+    single = R.incremental_extract(spark, source, cond, mark)
+    split = R.incremental_extract(spark, source, cond, mark, split_column="CUST_ID", parts=4)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
+    jdbc = R.JdbcSource("jdbc:x", "SCOWN.SERIALS")
+    assert "WHERE LAST_UPD_DT >= TIMESTAMP" in jdbc.relation(R.fill_condition(cond, jdbc, mark))
