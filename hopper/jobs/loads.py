@@ -236,13 +236,13 @@ def raw_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         seeded(spark, wh, "control.flows", tables_dir, "flows"),
         seeded(spark, wh, "control.entities", tables_dir, "entities"),
     )
-    seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     sources = {
         "SCOWN.SERIALS": source(tables_dir, "serials"),
         "SCOWN.CUST_ACCOUNTS": source(tables_dir, "cust_accounts"),
     }
     return runs.raw_hourly_run(
-        spark, control, sources, wh, dt.datetime(2024, 3, 5, 3, 30, 0), 330, process_secrets(), LOAD_TIME
+        spark, control, sources, wh, dt.datetime(2024, 3, 5, 3, 30, 0), 330, process_secrets(), LOAD_TIME,
+        targets={"raw.serials": table(spark, tables_dir, "raw_serials")},
     )
 
 
