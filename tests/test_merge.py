@@ -113,3 +113,35 @@ def test_schema_guards(spark, scratch):
     sinks.write_merge(wider, path, "raw.s", ["k"], wh)
     assert _rows(spark.read.parquet(path)) == [(1, "b")]
     assert "extra" not in spark.read.parquet(path).columns
+
+
+def test_write_merge_uses_partitions_of_a_partitioned_target(spark, scratch):
+    import datetime as dt
+    import os
+
+    wh = Warehouse(spark, scratch)
+    path = wh.path("raw.p")
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    target = spark.createDataFrame([(1, "a", jan), (2, "b", feb)], SCHEMA)
+    sinks.write_partitioned(sinks.prepare(target, None, "IA_INSERT_DT"), path, "year_month_code")
+    local = path.replace("file:", "")
+    january = sorted(os.listdir(f"{local}/year_month_code=202401"))
+    stats = sinks.write_merge(spark.createDataFrame([(2, "B", feb)], SCHEMA), path, "raw.p", ["k"], wh)
+    assert sorted(os.listdir(f"{local}/year_month_code=202401")) == january
+    out = sinks.read_partitioned(spark, path, "year_month_code")
+    assert _rows(out) == [(1, "a"), (2, "B")] and stats.update_record_count == 1
+
+
+def test_small_winners_are_broadcast(spark, scratch):
+    from tests.conftest import data_dir
+
+    serials = spark.read.parquet(f"{data_dir('sf0.001')}/serials.parquet").limit(50)
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_serials.parquet")
+    keys = ["SERIAL_NO", "PRODUCT_NO"]
+    staged = f"{scratch}/w"
+    M.merge_source(sinks.prepare(serials, None, "IA_INSERT_DT"), keys, ["LAST_UPD_DT"]).drop(
+        M.CONFLICT, M.ROWS
+    ).write.parquet(staged)
+    winners = spark.read.parquet(staged).where(M.key_present(keys))
+    plan = M.apply_to_target(raw, winners, keys)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
