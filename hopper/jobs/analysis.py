@@ -15,6 +15,7 @@ MISSED_LOOKBACKS = [0, 2, 7, 30]
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw serials' change-date mark for lookbacks of 7, 0 and 2 days, in its three forms."""
     raw = table(spark, tables_dir, "raw_serials")
     parts = [marks.high_water_mark(raw, "LAST_UPD_DT", L) for L in LOOKBACKS]
     out = parts[0]
@@ -24,6 +25,7 @@ def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly, quarterly and yearly backfill slices of the serials' ship date."""
     serials = table(spark, tables_dir, "serials")
     bounds = marks.column_bounds(serials, "SHIP_DT").cache()
     parts = [marks.slice_plan(bounds, r) for r in ("monthly", "quarterly", "yearly")]
@@ -31,10 +33,12 @@ def time_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_split_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine change-date cut points splitting serials into ten ranges of near-equal size."""
     return marks.balanced_split_bounds(table(spark, tables_dir, "serials"), "LAST_UPD_DT", 10)
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten ordered batches of serials by change date and key, as a batched overwrite numbers them."""
     wh = warehouse(spark, "assign-batches")
     serials = table(spark, tables_dir, "serials")
     out, _ = B.assign_batches(
@@ -44,6 +48,7 @@ def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row a serials merge would apply, with how many Raw rows it updates, or insert."""
     source = table(spark, tables_dir, "serials")
     target = table(spark, tables_dir, "raw_serials")
     out = M.merge_changes(source, target, SERIAL_KEYS, SERIAL_ORDER)
@@ -51,16 +56,19 @@ def merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serial business keys on more than one source row, with their row and version counts."""
     return compare.source_key_duplicates(table(spark, tables_dir, "serials"), SERIAL_KEYS)
 
 
 def reconcile_source_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serial keys only in the source, only in the Raw copy, equal in both, or different."""
     return compare.reconcile(
         table(spark, tables_dir, "serials"), table(spark, tables_dir, "raw_serials"), SERIAL_KEYS, SERIAL_COLUMNS
     )
 
 
 def missed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows an incremental extract would miss, for lookbacks of 0, 2, 7 and 30 days."""
     return compare.missed_late_rows(
         table(spark, tables_dir, "serials"),
         table(spark, tables_dir, "raw_serials"),
@@ -72,6 +80,7 @@ def missed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column comparison of the serials extract with its Raw target before a write."""
     return compare.schema_check(spark, table(spark, tables_dir, "serials"), table(spark, tables_dir, "raw_serials"))
 
 

@@ -24,18 +24,22 @@ INCREMENTAL_CONDITION = "LAST_UPD_DT >= {} OR IA_INSERT_DT >= {}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the input table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the input table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def source(tables_dir: str, name: str) -> TableSource:
+    """The input table ``name`` as a relational source."""
     return TableSource(path=table_path(tables_dir, name))
 
 
 def warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A fresh warehouse below the session's checkpoint folder for one run."""
     return Warehouse(spark, new_workspace(spark, label))
 
 

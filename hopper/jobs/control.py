@@ -19,6 +19,7 @@ FLOW_COLUMNS = ["dataGroupId", "dataFlowGroup", "dataFlowId", "targetLayer", "Da
 
 
 def due_raw_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flows due at 20:00 and at 02:00 (plus the 330-minute offset)."""
     flows = table(spark, tables_dir, "flows")
     parts = [C.due_raw_flows(flows, r, 330) for r in DUE_RUN_TIMES]
     out = parts[0]
@@ -28,39 +29,48 @@ def due_raw_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flows_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active flows of data group SC."""
     flows = C.flows_by_key(table(spark, tables_dir, "flows"), dataGroupId="SC", active_only=True)
     return flows.select("dataGroupId", "dataFlowGroup", "dataFlowId", "targetLayer", "sourceFormat", "isActive")
 
 
 def ready_bronze_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze flows handed over by their Raw side, with their flow keys."""
     return C.ready_bronze_flows(table(spark, tables_dir, "flows"))
 
 
 def load_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active entities of every Raw flow in job order, with their load strategy."""
     return C.load_plan(table(spark, tables_dir, "flows"), table(spark, tables_dir, "entities"))
 
 
 def dependency_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether all and any of each entity's listed jobs are Completed."""
     return C.dependency_readiness(table(spark, tables_dir, "entities"))
 
 
 def dependency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load wave of every entity; NULL when it can never load."""
     return C.dependency_levels(table(spark, tables_dir, "entities"))
 
 
 def dependency_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs whose dependencies loop back to them, with their cycle's id."""
     return C.dependency_cycles(table(spark, tables_dir, "entities"))
 
 
 def control_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configuration problem in the control tables, one row per entity and problem."""
     return C.control_table_validation(table(spark, tables_dir, "flows"), table(spark, tables_dir, "entities"))
 
 
 def flow_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow key, how many entities are completed, running, failed or without status."""
     return C.flow_progress(table(spark, tables_dir, "entities"))
 
 
 def stale_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active Raw targets with no logged write in the 48 hours before 2024-12-31."""
     return audit.stale_targets(table(spark, tables_dir, "entities"), table(spark, tables_dir, "load_log"), STALE_AT, 48)
 
 
@@ -101,10 +111,12 @@ def update_bronze_flow_status(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def latest_load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the newest logged write of each kind per table."""
     return audit.latest_load_metrics(table(spark, tables_dir, "load_log"))
 
 
 def load_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes, rows, empty loads, health and last load per table from the load log."""
     return audit.load_health_summary(table(spark, tables_dir, "load_log"))
 
 

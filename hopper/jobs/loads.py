@@ -42,24 +42,29 @@ def _entity(spark: SparkSession, tables_dir: str, target: str) -> EntitySpec:
 # -- extracts -------------------------------------------------------------------
 
 def jdbc_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials rows on one connection."""
     return R.jdbc_scan(spark, source(tables_dir, "serials"))
 
 
 def jdbc_partitioned_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials rows, split into 16 customer-id ranges that never filter."""
     return R.partitioned_scan(spark, source(tables_dir, "serials"), "CUST_ID", 10_000, 20_000, 16)
 
 
 def full_refresh_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials rows, counted at the source and read in three ranges."""
     df, _ = R.full_refresh_extract(spark, source(tables_dir, "serials"), "CUST_ID", parallelism=3)
     return df
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serials changed since the Raw copy's mark less seven days."""
     mark = marks.mark_value(table(spark, tables_dir, "raw_serials"), "LAST_UPD_DT", LOOKBACK_DAYS)
     return R.incremental_extract(spark, source(tables_dir, "serials"), INCREMENTAL_CONDITION, mark)
 
 
 def time_slice_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials rows with their monthly ship-date slice."""
     df, _ = R.time_slice_extract(spark, source(tables_dir, "serials"), "SHIP_DT", "monthly")
     return df
 
@@ -67,6 +72,7 @@ def time_slice_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- sinks ------------------------------------------------------------------------
 
 def write_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer accounts overwritten into raw.cust_accounts with the load time."""
     wh = warehouse(spark, "write-overwrite")
     path = wh.path("raw.cust_accounts")
     sinks.write_overwrite(table(spark, tables_dir, "cust_accounts"), path, "raw.cust_accounts", LOAD_TIME, wh.load_log)
@@ -74,6 +80,7 @@ def write_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serials changed after 2024-09-30 appended to the Raw copy."""
     wh = warehouse(spark, "write-append")
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     late = table(spark, tables_dir, "serials").where(F.col("LAST_UPD_DT") > F.lit("2024-09-30 23:59:59").cast("timestamp_ntz"))
@@ -82,6 +89,7 @@ def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials merged into the Raw copy on the business key, latest change winning."""
     wh = warehouse(spark, "write-merge")
     path = wh.path("raw.serials")
     sinks.write_merge(
@@ -92,6 +100,7 @@ def write_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_by_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serials merge into a month-partitioned Raw copy, rewriting touched months only."""
     wh = warehouse(spark, "merge-by-month")
     path = wh.path("raw.serials")
     sinks.write_partitioned(table(spark, tables_dir, "raw_serials"), path, "year_month_code")
@@ -103,6 +112,7 @@ def merge_by_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer accounts copied to bronze.cust_accounts."""
     wh = warehouse(spark, "snapshot")
     path = wh.path("bronze.cust_accounts")
     sinks.table_snapshot(table(spark, tables_dir, "cust_accounts"), path)
@@ -110,6 +120,7 @@ def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truncate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Raw serials copy emptied with its schema kept (and a missing table left alone)."""
     wh = warehouse(spark, "truncate")
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     sinks.truncate_table(spark, path)
@@ -142,6 +153,7 @@ def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- composite loads --------------------------------------------------------------
 
 def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials loaded into raw.serials, replacing its rows."""
     wh = warehouse(spark, "full-refresh")
     path = wh.path("raw.serials")
     df, rows = R.full_refresh_extract(spark, source(tables_dir, "serials"), "CUST_ID", parallelism=3)
@@ -150,6 +162,7 @@ def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed serials appended to the Raw copy in append mode."""
     wh = warehouse(spark, "append-load")
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     mark = marks.mark_value(spark.read.parquet(path), "LAST_UPD_DT", LOOKBACK_DAYS)
@@ -170,6 +183,7 @@ def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batched_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-refresh overwrite of serials, in ten ordered batches from a million rows."""
     wh = warehouse(spark, "batched-load")
     serials = table(spark, tables_dir, "serials")
     _, summary = PL.batched_overwrite(
@@ -180,6 +194,7 @@ def batched_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly backfill of serials by ship date into a history table."""
     wh = warehouse(spark, "backfill")
     spec = EntitySpec(
         job_id=0, data_flow_fk="", source_table="serials", target_table="raw.serials_history",
@@ -199,6 +214,7 @@ def customer_domain_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def protect_and_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serials with e-mail tokens and encrypted phone written by overwrite."""
     wh = warehouse(spark, "protect-write")
     spec = EntitySpec(
         job_id=0, data_flow_fk="", source_table="serials", target_table="raw.serials", cdc_logic="overwrite",
