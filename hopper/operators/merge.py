@@ -10,7 +10,7 @@ aggregate (``max`` over a struct ordered by the tie-break columns); the
 target is left-joined to the staged winners, which Catalyst broadcasts when
 the staged files are below the broadcast threshold, so a large target is
 streamed without a shuffle; inserts are winners anti-joined with the keys
-that matched.
+that matched (found from a key-only scan of the target).
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ from hopper.functions.columns import (
 )
 from hopper.operators import merge as M
 from hopper.operators.audit import APPEND, MERGE, OVERWRITE, LoadStats, append_log, write_time
-from hopper.session import is_table
+from hopper.session import is_table, reads_path
 from hopper.warehouse import Warehouse
 
 
@@ -142,8 +142,10 @@ def write_merge(
     """Upsert ``df`` into the target on ``keys``.
 
     ``current`` is the target's present contents (read from ``path`` when
-    None). The merged result is staged completely before the target is
-    replaced. A merge that creates its target returns None and logs nothing.
+    None). When ``current`` reads the target's own files, the merged result
+    is staged completely before the target is replaced; when it comes from
+    elsewhere (a new version written to a new place), the result is written
+    to ``path`` directly, one full write instead of two. A merge that creates its target returns None and logs nothing.
     Duplicate source keys raise unless ``order_by`` picks the winner. Source
     columns the target lacks are ignored, or raise when ``strict``.
     ``protect`` (DataFrame -> DataFrame) tokenizes or encrypts the rows that
@@ -169,23 +171,27 @@ def write_merge(
         applied = _align(applied, current, strict)
         with_keys = applied.where(M.key_present(keys))
         no_keys = applied.where(~M.key_present(keys))
-        joined_path = warehouse.staging("merge-target")
-        M.apply_to_target(current, with_keys, keys).write.mode("overwrite").parquet(joined_path)
-        joined = spark.read.parquet(joined_path)
-        hit_keys = joined.where(F.col(M.MATCHED)).select(*keys).distinct()
+        hit_keys = current.select(*keys).join(with_keys.select(*keys), keys, "left_semi").distinct()
         inserts = with_keys.join(hit_keys, keys, "left_anti").unionByName(no_keys)
-        final = joined.unionByName(inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean")))
+        final = M.apply_to_target(current, with_keys, keys).unionByName(
+            inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean"))
+        )
         obs = Observation()
         final = final.observe(
             obs,
             F.count_if(F.col(M.MATCHED)).alias("updated"),
             F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
         ).drop(M.MATCHED)
-        final.write.mode("overwrite").parquet(path)
+        if reads_path(current, path):
+            staged_path = warehouse.staging("merge-result")
+            final.write.mode("overwrite").parquet(staged_path)
+            spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
+            warehouse.drop_staging(staged_path)
+        else:
+            final.write.mode("overwrite").parquet(path)
         stats = LoadStats(
             table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time()
         )
-        warehouse.drop_staging(joined_path)
         append_log(spark, log_path, [stats])
         return stats
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,33 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI (``file:/...``, ``hdfs://...``)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
+def _location(uri: str) -> tuple[str, str, str]:
+    parts = urlsplit(uri)
+    scheme = (parts.scheme or "file").lower()
+    host = "" if scheme == "file" else parts.netloc.lower()
+    return scheme, host, parts.path.rstrip("/") or "/"
+
+
+def reads_path(df, path: str) -> bool:
+    """True when ``df`` reads any file below ``path`` (True when unsure)."""
+    try:
+        files = df.inputFiles()
+        root = _location(qualified(df.sparkSession, path))
+    except Exception:
+        return True
+    for f in files:
+        scheme, host, file_path = _location(f)
+        if (scheme, host) == root[:2] and (file_path == root[2] or file_path.startswith(root[2] + "/")):
+            return True
+    return False
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (a folder with data or _SUCCESS)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -145,3 +145,13 @@ def test_small_winners_are_broadcast(spark, scratch):
     winners = spark.read.parquet(staged).where(M.key_present(keys))
     plan = M.apply_to_target(raw, winners, keys)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reads_path_sees_its_own_target(spark, scratch):
+    from hopper.session import reads_path
+
+    path = f"{scratch}/t"
+    spark.range(3).write.parquet(path)
+    df = spark.read.parquet(path)
+    assert reads_path(df, path) and reads_path(df, "file:" + path) and reads_path(df, "file://" + path)
+    assert not reads_path(df, f"{scratch}/other") and not reads_path(df, path + "x")
