@@ -85,24 +85,32 @@ class JdbcSource:
             return "'" + value.replace("'", "''") + "'"
         return str(value)
 
+    def count_query(self) -> str:
+        """Remote row count, as an aliased subquery."""
+        return f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation()} cnt_q) cnt_rel"
+
+    def bounds_query(self, column: str) -> str:
+        """Remote minimum and maximum of ``column``, as an aliased subquery."""
+        return f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {self.relation()} b_q) b_rel"
+
+    def quantile_query(self, column: str, parts: int, where: str | None = None) -> str:
+        """Remote ``NTILE`` buckets of ``column``; each bucket's minimum is a cut."""
+        return (
+            f"(SELECT MIN({column}) AS CUT FROM (SELECT {column}, NTILE({int(parts)}) OVER (ORDER BY {column}) "
+            f"AS BUCKET FROM {self.relation(where)} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
+        )
+
     def count(self, spark: SparkSession) -> int:
-        rel = f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation()} cnt_q) cnt_rel"
-        return int(self.reader(spark).option("dbtable", rel).load().first()[0])
+        return int(self.reader(spark).option("dbtable", self.count_query()).load().first()[0])
 
     def bounds(self, spark: SparkSession, column: str):
-        rel = (
-            f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {self.relation()} b_q) b_rel"
-        )
-        row = self.reader(spark).option("dbtable", rel).load().first()
+        row = self.reader(spark).option("dbtable", self.bounds_query(column)).load().first()
         return row[0], row[1]
 
     def quantiles(self, spark: SparkSession, column: str, parts: int, where: str | None = None) -> list:
         """``parts - 1`` cut points computed by the database (``NTILE``),
         over the rows meeting ``where`` when given."""
-        rel = (
-            f"(SELECT MIN({column}) AS CUT FROM (SELECT {column}, NTILE({int(parts)}) OVER (ORDER BY {column}) "
-            f"AS BUCKET FROM {self.relation(where)} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
-        )
+        rel = self.quantile_query(column, parts, where)
         cuts = sorted(r[0] for r in self.reader(spark).option("dbtable", rel).load().collect())
         return cuts[1:]
 

@@ -213,3 +213,15 @@ def test_parallel_incremental_extract_equals_single_read(spark):
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, single.collect()), key=repr)
     jdbc = R.JdbcSource("jdbc:x", "SCOWN.SERIALS")
     assert "WHERE LAST_UPD_DT >= TIMESTAMP" in jdbc.relation(R.fill_condition(cond, jdbc, mark))
+
+
+def test_jdbc_remote_queries_are_aliased_aggregates():
+    src = R.JdbcSource("jdbc:x", "SCOWN.SERIALS", fetchsize=10000)
+    assert src.count_query() == "(SELECT COUNT(*) AS ROW_COUNT FROM SCOWN.SERIALS cnt_q) cnt_rel"
+    assert src.bounds_query("CUST_ID") == "(SELECT MIN(CUST_ID) AS LO, MAX(CUST_ID) AS HI FROM SCOWN.SERIALS b_q) b_rel"
+    q = src.quantile_query("LAST_UPD_DT", 10, "LAST_UPD_DT >= TIMESTAMP '2024-09-23 00:00:00.000000'")
+    assert "NTILE(10) OVER (ORDER BY LAST_UPD_DT)" in q and q.endswith("q_rel")
+    assert "WHERE LAST_UPD_DT >= TIMESTAMP '2024-09-23 00:00:00.000000'" in q
+    assert src._props()["fetchsize"] == "10000"
+    sub = R.JdbcSource("jdbc:x", "(SELECT A, B FROM T WHERE C = 1)")
+    assert sub.relation() == "(SELECT A, B FROM T WHERE C = 1) src_rel"
