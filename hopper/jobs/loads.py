@@ -2,8 +2,10 @@
 
 Relational sources are read through :class:`~hopper.sources.relational.TableSource`
 over the input folder; a deployment passes a ``JdbcSource`` instead, and the
-extract logic is the same. Writes go to a fresh warehouse per run; the
-current Raw copy is first snapshotted there, so inputs are never modified.
+extract logic is the same. Writes go to a fresh warehouse per run, so inputs
+are never modified: merges read the current Raw copy from the input folder
+and write the merged table to the warehouse (a new version in a new place);
+appends and truncation start from a snapshot of it there.
 """
 
 from __future__ import annotations
