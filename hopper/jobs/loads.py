@@ -232,8 +232,10 @@ def load_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw.serials entity from its control row; returns its log rows."""
     wh = warehouse(spark, "load-entity")
     spec = _entity(spark, tables_dir, "raw.serials")
-    path = seeded(spark, wh, spec.target_table, tables_dir, "raw_serials")
-    return PL.load_entity(spark, spec, source(tables_dir, "serials"), wh, process_secrets(), LOAD_TIME, wh.load_log, path)
+    return PL.load_entity(
+        spark, spec, source(tables_dir, "serials"), wh, process_secrets(), LOAD_TIME, wh.load_log,
+        wh.path(spec.target_table), current=table(spark, tables_dir, "raw_serials"),
+    )
 
 
 def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
