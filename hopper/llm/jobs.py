@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopper.llm import source_mix, token_counts, topk, warc
+from hopper.llm import license_scan, line_cleaning, quality_model, source_mix, token_counts, topk, warc
 from hopper.llm.sentencepiece_codec import encode_and_decode
 from hopper.session import new_workspace
 
 #: Sources take these weights in turn; the mix has one and a half times all words.
 MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
+#: Labelled documents that the quality model is fitted to at most.
+FIT_ROWS = 50_000
 
 
 def piece_model() -> str:
@@ -70,3 +72,42 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors of greatest inner product for every twentieth vector."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", topk.whole_steps("embedding").alias("vector"))
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def line_cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and the verdict of line-first cleaning for each document."""
+    judged = line_cleaning.clean_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", F.round("lost", 6).alias("lost")
+    )
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and labels found in each document."""
+    scanned = license_scan.scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def held_out() -> Column:
+    """The third of documents whose labels the quality model never sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def scored_documents(documents: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    """Quality scores from a model fitted to the labels outside the held-out third.
+
+    Features are worked out once for all documents and kept as a table, from
+    which both the fit and the scoring read.
+    """
+    spark = documents.sparkSession
+    folder = f"{new_workspace(spark, 'quality')}/features"
+    quality_model.with_features(documents.select(*keep, "text")).drop("text").write.parquet(folder)
+    features = spark.read.parquet(folder)
+    x, y = quality_model.training_rows(features, labels.where(~held_out()), "quality", FIT_ROWS)
+    return quality_model.score(features, quality_model.fit(x, y))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score and class."""
+    scored = scored_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), ["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
