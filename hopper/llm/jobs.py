@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopper.llm import license_scan, line_cleaning, quality_model, source_mix, token_counts, topk, warc
+from hopper.llm import bag_minhash, license_scan, line_cleaning, quality_model, repeated_passages, source_mix, token_counts, topk, warc
 from hopper.llm.sentencepiece_codec import encode_and_decode
 from hopper.session import new_workspace
 
@@ -93,21 +93,31 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def scored_documents(documents: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """Quality scores from a model fitted to the labels outside the held-out third.
-
-    Features are worked out once for all documents and kept as a table, from
-    which both the fit and the scoring read.
-    """
-    spark = documents.sparkSession
-    folder = f"{new_workspace(spark, 'quality')}/features"
+def quality_features(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """The quality model's features of all documents, worked out once and kept as a table."""
+    folder = f"{new_workspace(documents.sparkSession, 'quality')}/features"
     quality_model.with_features(documents.select(*keep, "text")).drop("text").write.parquet(folder)
-    features = spark.read.parquet(folder)
-    x, y = quality_model.training_rows(features, labels.where(~held_out()), "quality", FIT_ROWS)
-    return quality_model.score(features, quality_model.fit(x, y))
+    return documents.sparkSession.read.parquet(folder)
+
+
+def fitted_model(features: DataFrame, labels: DataFrame) -> quality_model.AdditiveModel:
+    """A model fitted to the quality labels outside the held-out third."""
+    return quality_model.fit(*quality_model.training_rows(features, labels.where(~held_out()), "quality", FIT_ROWS))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality score and class."""
-    scored = scored_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), ["doc_id"])
+    features = quality_features(_table(spark, tables_dir, "documents"), ["doc_id"])
+    scored = quality_model.score(features, fitted_model(features, _table(spark, tables_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return bag_minhash.near_duplicates(_table(spark, tables_dir, "documents")).select("doc_id", "class_id")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents have."""
+    left = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
