@@ -298,14 +298,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     bytes_ = F.octet_length(whole(text)).cast("long")
     # A later copy of a whole text has nothing of its own.
     copy = place > F.col("_first")
-    out = documents.drop("n_bytes", "n_removed", "n_spans").withColumn("_digest", digest)
+    # Only texts too short for a passage travel to the join; the others come back from their blocks.
+    added = {"_digest": digest, "_size": bytes_, "_short": F.when(bytes_ < PASSAGE, whole(text).cast("binary"))}
+    out = documents.drop("n_bytes", "n_removed", "n_spans").withColumns(added).drop(text)
     cleaned = cleaned.select(F.col("digest").alias("_known"), F.col("first").alias("_first"), F.col("kept").alias("_kept"), F.col("removed").alias("_removed"), F.col("spans").alias("_spans"))
     out = out.join(cleaned, F.col("_digest") == F.col("_known"), "left").withColumns(
         {
-            "n_bytes": bytes_,
-            "n_removed": F.when(copy, bytes_).otherwise(F.coalesce("_removed", F.lit(0))),
+            text: F.when(copy, F.lit(b"")).otherwise(F.coalesce("_kept", "_short")),
+            "n_bytes": F.col("_size"),
+            "n_removed": F.when(copy, F.col("_size")).otherwise(F.coalesce("_removed", F.lit(0))),
             "n_spans": F.when(copy, 1).otherwise(F.coalesce("_spans", F.lit(0))),
-            text: F.when(copy, F.lit(b"")).otherwise(F.coalesce("_kept", whole(text).cast("binary"))),
         }
     )
-    return out.drop("_digest", "_known", "_first", "_kept", "_removed", "_spans")
+    kept = [c for c in documents.columns if c.lower() not in ("n_bytes", "n_removed", "n_spans")]
+    return out.select(*kept, "n_bytes", "n_removed", "n_spans")
