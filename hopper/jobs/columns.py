@@ -9,6 +9,7 @@ from hopper.functions import columns as C
 from hopper.functions import protect as P
 from hopper.functions import transforms as T
 from hopper.jobs.common import LOAD_TIME, table
+from hopper.session import new_workspace
 
 CUSTOMER_CLASSES = {"CUST_HIER5_NAME": "EMAIL", "PHONE_NO": "PHONE"}
 CUSTOMER_ENCRYPTED = "CUST_NAME, CREDIT_LIMIT"
@@ -58,7 +59,10 @@ def token_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serials with e-mail tokens attached from the token map."""
     serials = table(spark, tables_dir, "serials")
-    mapping = P.token_map(serials, "SHIP_TO_EMAIL", "EMAIL", P.process_secrets())
+    # Kept as a table first: then a value that many rows have is split in the join.
+    folder = new_workspace(spark, "token-map")
+    P.token_map(serials, "SHIP_TO_EMAIL", "EMAIL", P.process_secrets()).write.parquet(folder)
+    mapping = spark.read.parquet(folder)
     rows = serials.select("SERIAL_NO", "PRODUCT_NO", "SHIP_TO_EMAIL")
     return P.token_lookup(rows, "SHIP_TO_EMAIL", mapping)
 

@@ -10,6 +10,8 @@ appends and truncation start from a snapshot of it there.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from hopper.plans.entity import EntitySpec
 from hopper.sources import relational as R
 
 LOOKBACK_DAYS = 7
+#: What decides between changes of one serial at the same time.
+SERIAL_TIES = ("QTY", "STATUS_CD")
 
 
 def _entity(spark: SparkSession, tables_dir: str, target: str) -> EntitySpec:
@@ -231,7 +235,7 @@ def protect_and_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw.serials entity from its control row; returns its log rows."""
     wh = warehouse(spark, "load-entity")
-    spec = _entity(spark, tables_dir, "raw.serials")
+    spec = replace(_entity(spark, tables_dir, "raw.serials"), tie_break=SERIAL_TIES)
     return PL.load_entity(
         spark, spec, source(tables_dir, "serials"), wh, process_secrets(), LOAD_TIME, wh.load_log,
         wh.path(spec.target_table), current=table(spark, tables_dir, "raw_serials"),
@@ -263,6 +267,7 @@ def raw_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.raw_hourly_run(
         spark, control, sources, wh, dt.datetime(2024, 3, 5, 3, 30, 0), 330, process_secrets(), LOAD_TIME,
         targets={"raw.serials": table(spark, tables_dir, "raw_serials")},
+        tie_breaks={"raw.serials": SERIAL_TIES},
     )
 
 

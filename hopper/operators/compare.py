@@ -108,10 +108,16 @@ def missed_late_rows(
             )
             unread = ~read
         stats.append(
-            F.struct(
-                F.lit(int(lookback)).alias("lookback_days"),
-                F.count_if(unread).cast("bigint").alias("missed_rows"),
-                F.count_distinct(F.when(unread, F.struct(*keys))).cast("bigint").alias("missed_keys"),
-            )
+            F.count_if(unread).alias(f"unread{len(stats)}")
+        )
+    # Counting per key first keeps one row per key, where distinct counts would repeat each row.
+    per_key = absent.groupBy(*keys).agg(*stats)
+    totals = [
+        F.struct(
+            F.lit(int(lookback)).alias("lookback_days"),
+            F.coalesce(F.sum(f"unread{i}"), F.lit(0)).cast("bigint").alias("missed_rows"),
+            F.count_if(F.col(f"unread{i}") > 0).cast("bigint").alias("missed_keys"),
         )
-    return absent.agg(F.array(*stats).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+        for i, lookback in enumerate(lookbacks)
+    ]
+    return per_key.agg(F.array(*totals).alias("r")).select(F.explode("r").alias("r")).select("r.*")

@@ -10,6 +10,7 @@ cannot be overwritten while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,13 @@ from hopper.functions.columns import (
     normalize_strings,
 )
 from hopper.operators import merge as M
+from hopper.operators.compare import refuse_new_columns
 from hopper.operators.audit import APPEND, MERGE, OVERWRITE, LoadStats, append_log, write_time
 from hopper.session import is_table, reads_path
 from hopper.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def prepare(
     df: DataFrame, load_time: dt.datetime | None, month_column: str | None
@@ -49,6 +53,37 @@ def _observed_write(df: DataFrame, path: str, mode: str, partition_by=None, **op
     return int(obs.get["rows"])
 
 
+def read_target(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, its month code as text also where it names folders."""
+    if partitioned_by(spark, path, MONTH_CODE_COLUMN):
+        return read_partitioned(spark, path, MONTH_CODE_COLUMN)
+    return spark.read.parquet(path)
+
+
+def store(df: DataFrame, path: str, mode: str) -> int:
+    """Write ``df`` in the layout that the target has already; returns the rows written.
+
+    Targets in month folders stay so, also when nothing is left in them.
+    """
+    spark = df.sparkSession
+    if not (is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN)):
+        return _observed_write(df, path, mode)
+    if MONTH_CODE_COLUMN not in df.columns:
+        raise ValueError(f"{path} is stored by month; the rows have no {MONTH_CODE_COLUMN}")
+    months = df.withColumn(MONTH_CODE_COLUMN, F.col(MONTH_CODE_COLUMN).cast("string")).hint("rebalance", MONTH_CODE_COLUMN)
+    rows = _observed_write(months, path, mode, [MONTH_CODE_COLUMN], partitionOverwriteMode="static")
+    if mode == "overwrite" and not rows:
+        empty = spark.createDataFrame([], df.drop(MONTH_CODE_COLUMN).schema)
+        empty.write.mode("overwrite").parquet(f"{path}/{MONTH_CODE_COLUMN}=__HIVE_DEFAULT_PARTITION__")
+    return rows
+
+
+def spelled(names: list[str] | None, columns: list[str]) -> list[str]:
+    """The names as ``columns`` spell them; names are compared without case."""
+    known = {c.lower(): c for c in columns}
+    return [known.get(n.lower(), n) for n in names or []]
+
+
 def write_overwrite(
     df: DataFrame,
     path: str,
@@ -58,7 +93,12 @@ def write_overwrite(
     month_column: str | None = None,
 ) -> LoadStats:
     """Replace the target's rows with ``df`` stamped with the load time."""
-    rows = _observed_write(prepare(df, load_time, month_column), path, "overwrite")
+    spark = df.sparkSession
+    if month_column is None and "IA_INSERT_DT" in df.columns and MONTH_CODE_COLUMN not in df.columns:
+        # A target in month folders needs the code even if the caller asks for none.
+        by_month = is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN)
+        month_column = "IA_INSERT_DT" if by_month else None
+    rows = store(prepare(df, load_time, month_column), path, "overwrite")
     stats = LoadStats(table_name, OVERWRITE, rows, rows, 0, write_time())
     append_log(df.sparkSession, log_path, [stats])
     return stats
@@ -71,26 +111,37 @@ def write_append(
     load_time: dt.datetime | None = None,
     log_path: str | None = None,
     month_column: str | None = "IA_INSERT_DT",
+    own_columns: list[str] | None = None,
 ) -> LoadStats:
-    """Append ``df`` with month code and load time; existing rows stay."""
-    rows = _observed_write(prepare(df, load_time, month_column), path, "append")
+    """Append ``df`` with month code and load time; existing rows stay.
+
+    Columns that an existing target lacks are refused, except ``own_columns``,
+    which the load added itself; those are left out and logged.
+    """
+    rows = prepare(df, load_time, month_column)
+    if is_table(df.sparkSession, path):
+        target = read_target(df.sparkSession, path)
+        refuse_new_columns(df.drop(*(own_columns or [])), target)
+        rows = _align(rows, target)
+    rows = store(rows, path, "append")
     stats = LoadStats(table_name, APPEND, rows, rows, 0, write_time())
     append_log(df.sparkSession, log_path, [stats])
     return stats
 
 
-def _align(df: DataFrame, like: DataFrame, strict: bool = False) -> DataFrame:
-    """``df`` in the target's column order and types.
+def _align(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` in the target's column names, order and types; names match without case.
 
-    Targets never evolve: source columns the target lacks are ignored, as
-    ``UPDATE SET *`` / ``INSERT *`` do, or raise when ``strict``.
+    Columns the target lacks are left out and logged; callers have refused
+    those that come from the source.
     """
-    extra = [c for c in df.columns if c not in like.columns]
-    if extra and strict:
-        raise ValueError(f"source has columns the target lacks: {extra}")
+    have = {c.lower() for c in df.columns}
+    extra = sorted(have - {c.lower() for c in like.columns})
+    if extra:
+        _log.warning("columns that the target lacks are not written: %s", extra)
     cols = []
     for field in like.schema.fields:
-        if field.name in df.columns:
+        if field.name.lower() in have:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
@@ -136,8 +187,8 @@ def write_merge(
     log_path: str | None = None,
     month_column: str | None = "IA_INSERT_DT",
     current: DataFrame | None = None,
-    strict: bool = False,
     protect=None,
+    own_columns: list[str] | None = None,
 ) -> LoadStats | None:
     """Upsert ``df`` into the target on ``keys``.
 
@@ -147,7 +198,8 @@ def write_merge(
     elsewhere (a new version written to a new place), the result is written
     to ``path`` directly, one full write instead of two. A merge that creates its target returns None and logs nothing.
     Duplicate source keys raise unless ``order_by`` picks the winner. Source
-    columns the target lacks are ignored, or raise when ``strict``.
+    columns the target lacks raise, except ``own_columns``, which the load
+    added itself: an older target may lack them, so they are left out and logged.
     ``protect`` (DataFrame -> DataFrame) tokenizes or encrypts the rows that
     will be written, after de-duplication. A target stored in
     ``year_month_code`` partitions is merged partition-wise
@@ -157,18 +209,21 @@ def write_merge(
     if current is None and month_column and is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN):
         return write_merge_by_partition(
             df, path, table_name, keys, warehouse, MONTH_CODE_COLUMN, order_by, load_time, log_path,
-            month_column, protect,
+            month_column, protect, own_columns,
         )
-    source = prepare(df, load_time, month_column)
     if current is None and is_table(spark, path):
-        current = spark.read.parquet(path)
+        current = read_target(spark, path)
+    if current is not None:
+        refuse_new_columns(df.drop(*(own_columns or [])), current)
+    source = prepare(df, load_time, month_column)
+    keys, order_by = spelled(keys, source.columns), spelled(order_by, source.columns)
     applied_path = warehouse.staging("merge-source")
     applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
         if current is None:
             applied.write.mode("overwrite").parquet(path)
             return None
-        applied = _align(applied, current, strict)
+        applied, keys = _align(applied, current), spelled(keys, current.columns)
         with_keys = applied.where(M.key_present(keys))
         no_keys = applied.where(~M.key_present(keys))
         hit_keys = current.select(*keys).join(with_keys.select(*keys), keys, "left_semi").distinct()
@@ -185,10 +240,10 @@ def write_merge(
         if reads_path(current, path):
             staged_path = warehouse.staging("merge-result")
             final.write.mode("overwrite").parquet(staged_path)
-            spark.read.parquet(staged_path).write.mode("overwrite").parquet(path)
+            store(spark.read.parquet(staged_path), path, "overwrite")
             warehouse.drop_staging(staged_path)
         else:
-            final.write.mode("overwrite").parquet(path)
+            store(final, path, "overwrite")
         stats = LoadStats(
             table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time()
         )
@@ -210,6 +265,7 @@ def write_merge_by_partition(
     log_path: str | None = None,
     month_column: str | None = "IA_INSERT_DT",
     protect=None,
+    own_columns: list[str] | None = None,
 ) -> LoadStats:
     """Merge into a target partitioned by ``partition_column``, rewriting only
     the partitions the merge touches.
@@ -226,10 +282,12 @@ def write_merge_by_partition(
     source = prepare(df, load_time, month_column)
     part_type = source.schema[partition_column].dataType.simpleString()
     target = read_partitioned(spark, path, partition_column, part_type)
+    refuse_new_columns(df.drop(*(own_columns or [])), target)
+    keys, order_by = spelled(keys, source.columns), spelled(order_by, source.columns)
     applied_path = warehouse.staging("pmerge-source")
     applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
-        applied = _align(applied, target)
+        applied, keys = _align(applied, target), spelled(keys, target.columns)
         with_keys = applied.where(M.key_present(keys))
         no_keys = applied.where(~M.key_present(keys))
         hits_path = warehouse.staging("pmerge-hits")
@@ -323,8 +381,8 @@ def truncate_table(spark: SparkSession, path: str) -> bool:
     """Empty the table at ``path`` keeping its schema; no-op when absent."""
     if not is_table(spark, path):
         return False
-    schema = spark.read.parquet(path).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    schema = read_target(spark, path).schema
+    store(spark.createDataFrame([], schema), path, "overwrite")
     return True
 
 
@@ -352,7 +410,9 @@ def rewrite_table(
 
 __all__ = [
     "prepare",
+    "read_target",
     "rewrite_table",
+    "store",
     "table_snapshot",
     "truncate_table",
     "update_where",

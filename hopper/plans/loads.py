@@ -27,6 +27,8 @@ from hopper.warehouse import Warehouse
 
 BATCH_THRESHOLD = 1_000_000
 BATCHES = 10
+#: Rows in a sorted range of a batched load, at most about.
+RANGE_ROWS = 2_000_000
 
 
 def protect(df: DataFrame, spec: EntitySpec, secrets: Secrets | None) -> DataFrame:
@@ -79,10 +81,13 @@ def batched_overwrite(
         return [stats], summary
     stage = warehouse.staging("batches")
     order = B.order_columns(order_column, keys)
-    staged = B.stage_ranked(df, order, stage, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // RANGE_ROWS))
+    staged = B.stage_ranked(df, order, stage, ranges)
     offsets, total = B.partition_offsets(staged)
     rank = B.global_rank(offsets)
     numbered = staged.withColumn(B.RANK, rank)
+    by_month = is_table(spark, path) and sinks.partitioned_by(spark, path, sinks.MONTH_CODE_COLUMN)
+    month = "IA_INSERT_DT" if by_month and "IA_INSERT_DT" in df.columns else None
     out_stats = []
     for batchno, start, end in B.batch_rank_bounds(total, batches):
         first, last = B.partitions_for(offsets, total, start, end)
@@ -91,9 +96,8 @@ def batched_overwrite(
             .where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end))
             .drop(B.PID, B.POS, B.RANK)
         )
-        prepared = sinks.prepare(part, load_time, None)
         mode = "overwrite" if batchno == 1 else "append"
-        written = sinks._observed_write(prepared, path, mode)
+        written = sinks.store(sinks.prepare(part, load_time, month), path, mode)
         out_stats.append(
             LoadStats(table_name, OVERWRITE if batchno == 1 else APPEND, written, written, 0, write_time())
         )
@@ -130,7 +134,7 @@ def protect_and_write(
     spec.validate(df.columns)
     name = spec.target_table
     if spec.cdc_logic == "merge":
-        order = [spec.change_column] if spec.change_column else None
+        order = [c for c in (spec.change_column, *spec.tie_break) if c] or None
         shaped = apply_transform(df, spec.transform)
         columns_only = replace(spec, transform=None)
 
@@ -139,30 +143,39 @@ def protect_and_write(
 
         result = sinks.write_merge(
             shaped, path, name, list(spec.primary_key), warehouse, order, load_time, log_path,
-            current=current, protect=guard,
+            spec.month_of(shaped.columns), current, guard, _added(shaped, df),
         )
         return [] if result is None else [result]
     out = protect(df, spec, secrets)
     if spec.cdc_logic == "overwrite":
         if rows is None:
             rows = out.count()
-        if rows >= threshold and spec.change_column:
+        order_column = spec.change_column or next(iter(spec.primary_key), None)
+        if rows >= threshold and order_column:
             stats, _ = batched_overwrite(
-                out, path, name, spec.change_column, list(spec.primary_key), warehouse,
+                out, path, name, order_column, list(spec.primary_key), warehouse,
                 rows, load_time, log_path, threshold, batches,
             )
             return stats
         return [sinks.write_overwrite(out, path, name, load_time, log_path)]
-    return [sinks.write_append(out, path, name, load_time, log_path)]
+    month = spec.month_of(out.columns)
+    return [sinks.write_append(out, path, name, load_time, log_path, month, _added(out, df))]
+
+
+def _added(shaped: DataFrame, read: DataFrame) -> list[str]:
+    """Columns that the load put beside those it read."""
+    known = {c.lower() for c in read.columns}
+    return [c for c in shaped.columns if c.lower() not in known]
 
 
 def extract(spark: SparkSession, spec: EntitySpec, source, target: DataFrame | None):
     """Read an entity's rows by load type; returns ``(rows, source count or None)``."""
+    given = next(iter(spec.partition_columns), None)
     if spec.full_refresh:
-        split = spec.primary_key[0] if spec.primary_key else None
-        return R.full_refresh_extract(spark, source, split, parallelism=3)
+        split = given or next(iter(spec.primary_key), None)
+        return R.full_refresh_extract(spark, source, split, parallelism=3, balanced=given is not None)
     mark = mark_value(target, spec.change_column, spec.lookback_days) if target is not None else None
-    return R.incremental_extract(spark, source, spec.cdc_condition, mark, spec.change_column), None
+    return R.incremental_extract(spark, source, spec.cdc_condition, mark, spec.change_column, given, 3 if given else 1), None
 
 
 def load_entity(
@@ -186,14 +199,14 @@ def load_entity(
     spec.validate()
     spec.validate(source.read(spark).columns)
     path = target_path or warehouse.path(spec.target_table)
-    if current is None and is_table(spark, path):
-        current = spark.read.parquet(path)
+    # Only the mark needs the target's rows here; the write finds the target and its layout by itself.
+    present = sinks.read_target(spark, path) if current is None and is_table(spark, path) else current
     if spec.backfill:
         stats, _ = backfill(
             spark, spec, source, path, warehouse, secrets, load_time, log_path
         )
     else:
-        rows, count = extract(spark, spec, source, current)
+        rows, count = extract(spark, spec, source, present)
         stats = protect_and_write(
             rows, spec, path, warehouse, secrets, load_time, log_path, current, count, threshold
         )
@@ -222,7 +235,10 @@ def backfill(
     protect(rows, spec, secrets).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     counts = dict(staged.groupBy("slice_no").count().collect())
-    written = sinks._observed_write(sinks.prepare(staged.drop("slice_no"), load_time, None), path, "overwrite")
+    # Appends and merges to come need the month code that they write themselves.
+    month = None if spec.cdc_logic == "overwrite" else spec.month_of(staged.columns)
+    rebuilt = sinks.write_overwrite(staged.drop("slice_no"), path, spec.target_table, load_time, None, month)
+    written = rebuilt.insert_record_count
     now = write_time()
     stats = [
         LoadStats(spec.target_table, OVERWRITE if i == 0 else APPEND, counts.get(i, 0), counts.get(i, 0), 0, now)

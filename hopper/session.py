@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from urllib.parse import urlsplit
@@ -13,14 +14,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Staging tables, checkpoints and run folders live below it, so every
-    executor can reach them. When the session names no folder (local tests),
-    a fresh temporary one is set.
+    executor can reach them. A local session that names no folder gets a fresh
+    temporary one; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="hopper-ckpt-")
     sc.setCheckpointDir(configured)

@@ -21,17 +21,31 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DatetimeType, NumericType
 
 from hopper.operators.marks import RECURRENCE_MONTHS, slice_number
 
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*$")
 
 
+_ALIAS = re.compile(r"\s*((AS\s+)?[A-Za-z_][\w$#]*)?\s*", re.I)
+
+
 def _ts_text(value: dt.datetime) -> str:
     return value.strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+def _inner_query(text: str) -> str:
+    """The SELECT inside ``(SELECT ...)`` or ``(SELECT ...) alias``; other queries as they are."""
+    depth, quoted = 0, False
+    for at, char in enumerate(text if text.startswith("(") else ""):
+        quoted ^= char == "'"
+        depth += 0 if quoted else (char == "(") - (char == ")")
+        if depth == 0:
+            return text[1:at] if _ALIAS.fullmatch(text[at + 1 :]) else text
+    return text
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A remote relation: a table name or a ``SELECT`` (aliased automatically)."""
@@ -44,19 +58,19 @@ class JdbcSource:
     fetchsize: int | None = None
     options: dict = field(default_factory=dict)
 
-    def relation(self, where: str | None = None) -> str:
+    def relation(self, where: str | None = None, alias: str = "src_rel") -> str:
+        """What follows FROM: the table's name, or a subquery under one alias."""
         base = self.table.strip()
-        if where is None and _SIMPLE_NAME.match(base):
-            return base
-        inner = base if not _SIMPLE_NAME.match(base) else f"SELECT * FROM {base}"
-        if inner.startswith("(") and inner.endswith(")"):
-            inner = inner[1:-1]
+        if _SIMPLE_NAME.match(base):
+            return base if where is None else f"(SELECT * FROM {base} WHERE {where}) {alias}"
+        inner = _inner_query(base)
         if where is not None:
             inner = f"SELECT * FROM ({inner}) src_q WHERE {where}"
-        return f"({inner}) src_rel"
+        return f"({inner}) {alias}"
 
     def _props(self) -> dict:
-        props = dict(self.options)
+        # Database timestamps have no zone; without this Spark would shift them by the session's.
+        props = {"preferTimestampNTZ": "true", **self.options}
         if self.user is not None:
             props["user"] = self.user
         if self.password is not None:
@@ -87,17 +101,17 @@ class JdbcSource:
 
     def count_query(self) -> str:
         """Remote row count, as an aliased subquery."""
-        return f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation()} cnt_q) cnt_rel"
+        return f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation(alias='cnt_q')}) cnt_rel"
 
     def bounds_query(self, column: str) -> str:
         """Remote minimum and maximum of ``column``, as an aliased subquery."""
-        return f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {self.relation()} b_q) b_rel"
+        return f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {self.relation(alias='b_q')}) b_rel"
 
     def quantile_query(self, column: str, parts: int, where: str | None = None) -> str:
         """Remote ``NTILE`` buckets of ``column``; each bucket's minimum is a cut."""
         return (
             f"(SELECT MIN({column}) AS CUT FROM (SELECT {column}, NTILE({int(parts)}) OVER (ORDER BY {column}) "
-            f"AS BUCKET FROM {self.relation(where)} q_src WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
+            f"AS BUCKET FROM {self.relation(where, 'q_src')} WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
         )
 
     def count(self, spark: SparkSession) -> int:
@@ -164,6 +178,8 @@ class TableSource:
 
     def quantiles(self, spark: SparkSession, column: str, parts: int, where: str | None = None) -> list:
         """``parts - 1`` approximate cut points (rank error at most n/10000)."""
+        if not isinstance(self.read(spark).schema[column].dataType, (NumericType, DatetimeType)):
+            return []  # Parquet is read by file splits; text needs no cuts
         probs = [k / parts for k in range(1, parts)]
         row = self.read(spark, where).where(F.col(column).isNotNull()).agg(
             F.percentile_approx(column, probs, 10000).alias("cuts")

@@ -118,7 +118,7 @@ def test_jdbc_relations_alias_subqueries():
     assert src.relation() == "(SELECT * FROM SCOWN.SERIALS) src_rel"
     assert R.JdbcSource("jdbc:x", "SCOWN.SERIALS").relation() == "SCOWN.SERIALS"
     where = R.JdbcSource("jdbc:x", "SCOWN.SERIALS").relation("A >= 1")
-    assert where == "(SELECT * FROM (SELECT * FROM SCOWN.SERIALS) src_q WHERE A >= 1) src_rel"
+    assert where == "(SELECT * FROM SCOWN.SERIALS WHERE A >= 1) src_rel"
     mark = dt.datetime(2024, 9, 23)
     cond = R.fill_condition("L >= {} OR I >= {}", R.JdbcSource("jdbc:x", "T"), mark)
     assert cond == "L >= TIMESTAMP '2024-09-23 00:00:00.000000' OR I >= TIMESTAMP '2024-09-23 00:00:00.000000'"
@@ -217,8 +217,8 @@ def test_parallel_incremental_extract_equals_single_read(spark):
 
 def test_jdbc_remote_queries_are_aliased_aggregates():
     src = R.JdbcSource("jdbc:x", "SCOWN.SERIALS", fetchsize=10000)
-    assert src.count_query() == "(SELECT COUNT(*) AS ROW_COUNT FROM SCOWN.SERIALS cnt_q) cnt_rel"
-    assert src.bounds_query("CUST_ID") == "(SELECT MIN(CUST_ID) AS LO, MAX(CUST_ID) AS HI FROM SCOWN.SERIALS b_q) b_rel"
+    assert src.count_query() == "(SELECT COUNT(*) AS ROW_COUNT FROM SCOWN.SERIALS) cnt_rel"
+    assert src.bounds_query("CUST_ID") == "(SELECT MIN(CUST_ID) AS LO, MAX(CUST_ID) AS HI FROM SCOWN.SERIALS) b_rel"
     q = src.quantile_query("LAST_UPD_DT", 10, "LAST_UPD_DT >= TIMESTAMP '2024-09-23 00:00:00.000000'")
     assert "NTILE(10) OVER (ORDER BY LAST_UPD_DT)" in q and q.endswith("q_rel")
     assert "WHERE LAST_UPD_DT >= TIMESTAMP '2024-09-23 00:00:00.000000'" in q

@@ -109,8 +109,10 @@ def test_schema_guards(spark, scratch):
     sinks.prepare(spark.createDataFrame([(1, "a", None)], SCHEMA), None, "IA_INSERT_DT").write.parquet(path)
     wider = spark.createDataFrame([(1, "b", None, "x")], SCHEMA + ", extra string")
     with pytest.raises(ValueError):
-        sinks.write_merge(wider, path, "raw.s", ["k"], wh, strict=True)
-    sinks.write_merge(wider, path, "raw.s", ["k"], wh)
+        sinks.write_merge(wider, path, "raw.s", ["k"], wh)
+    with pytest.raises(ValueError):
+        sinks.write_append(wider, path, "raw.s")
+    sinks.write_merge(wider, path, "raw.s", ["k"], wh, own_columns=["extra"])
     assert _rows(spark.read.parquet(path)) == [(1, "b")]
     assert "extra" not in spark.read.parquet(path).columns
 
