@@ -38,9 +38,8 @@ HEADERS = {
 }
 
 
-def payload_digest(payload: Column) -> Column:
-    """Upper-case base32 of the SHA-1 digest, as archives label payloads."""
-    digits = F.sha1(payload.cast("binary"))
+def base32(digits: Column) -> Column:
+    """Upper-case base32 of a SHA-1 digest's hexadecimal digits, as archives label payloads."""
     # 20 bits, five hexadecimal digits, make four digits of base 32.
     parts = [F.lpad(F.upper(F.conv(F.substring(digits, i, 5), 16, 32)), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
@@ -64,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", url:
     breaks in a URL are percent-encoded. Other columns are not stored.
     """
     rows = pages.select(
-        F.col(record_id).alias("id"), F.col(url).alias("url"), whole(html).alias("body"), payload_digest(whole(html)).alias("digest")
+        F.col(record_id).alias("id"), F.col(url).alias("url"), whole(html).alias("body"), F.sha1(whole(html).cast("binary")).alias("digest")
     )
     # The winner per digest is a partial aggregate, so many copies of one page don't meet in one task.
     first = rows.groupBy("digest").agg(F.max("id").alias("kept")).withColumnRenamed("digest", "_d")
@@ -82,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, record_id: str = "page_id", url:
         _header("WARC-Record-ID", record_urn(F.col("id"))),
         _header("WARC-Target-URI", uri),
         F.lit("WARC-Date: 2024-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:"),
-        F.col("digest"),
+        base32(F.col("digest")),
         F.lit("\r\n"),
         F.when(
             revisit,
