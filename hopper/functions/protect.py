@@ -169,6 +169,20 @@ def encrypt_columns(df: DataFrame, columns: str | list[str] | None, secrets: Sec
     return df.select(*cols)
 
 
+def reencrypt_columns(df: DataFrame, columns: str | list[str], old: Secrets, new: Secrets) -> DataFrame:
+    """Listed columns under the key of ``new`` in place of that of ``old``.
+
+    NULL stays NULL. A value that the old key does not decrypt fails the job.
+    """
+    names = parse_list(columns) if isinstance(columns, str) else list(columns)
+    _check_columns(df, names)
+    for name in names:
+        # Text that is no ciphertext at all would otherwise turn into NULL.
+        not_hex = F.col(name).isNotNull() & F.unhex(F.col(name)).isNull()
+        df = df.withColumn(name, F.when(not_hex, F.raise_error(F.lit(f"{name} holds a value that is not encrypted"))).otherwise(F.col(name)))
+    return encrypt_columns(decrypt_columns(df, names, old), names, new)
+
+
 def decrypt_columns(df: DataFrame, columns: str | list[str], secrets: Secrets) -> DataFrame:
     """Inverse of :func:`encrypt_columns`: listed columns back to plain text."""
     names = parse_list(columns) if isinstance(columns, str) else list(columns)

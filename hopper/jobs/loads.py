@@ -57,6 +57,21 @@ def jdbc_partitioned_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.partitioned_scan(spark, source(tables_dir, "serials"), "CUST_ID", 10_000, 20_000, 16)
 
 
+#: The hot customer apart from the others, both split by ship date, and what has NULLs.
+SERIAL_PARTS = [
+    "CUST_ID = 10000 AND SHIP_DT < '2022-01-01'",
+    "CUST_ID = 10000 AND SHIP_DT >= '2022-01-01'",
+    "CUST_ID <> 10000 AND SHIP_DT < '2022-01-01'",
+    "CUST_ID <> 10000 AND SHIP_DT >= '2022-01-01'",
+    "CUST_ID IS NULL OR SHIP_DT IS NULL",
+]
+
+
+def jdbc_predicate_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials rows, one parallel read for each of five conditions checked for gaps and overlaps."""
+    return R.predicate_scan(spark, source(tables_dir, "serials"), SERIAL_PARTS)
+
+
 def full_refresh_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All serials rows, counted at the source and read in three ranges."""
     df, _ = R.full_refresh_extract(spark, source(tables_dir, "serials"), "CUST_ID", parallelism=3)
@@ -309,6 +324,11 @@ SELECT * FROM src WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL
 
 JDBC_SCAN_SQL = "SELECT * FROM serials"
 JDBC_PARTITIONED_SCAN_SQL = "SELECT * FROM serials"
+JDBC_PREDICATE_SCAN_SQL = """
+SELECT *, CASE WHEN CUST_ID IS NULL OR SHIP_DT IS NULL THEN 4
+               ELSE (CUST_ID <> 10000)::INT * 2 + (SHIP_DT >= TIMESTAMP '2022-01-01')::INT END AS predicate_no
+FROM serials
+"""
 FULL_REFRESH_EXTRACT_SQL = "SELECT * FROM serials"
 INCREMENTAL_EXTRACT_SQL = _CHANGED
 

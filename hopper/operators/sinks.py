@@ -400,17 +400,49 @@ def rewrite_table(
     The new contents are staged first, since a Parquet folder cannot be
     overwritten while it is read.
     """
-    base = current if current is not None else spark.read.parquet(path)
+    base = current if current is not None else read_target(spark, path)
     staged = warehouse.staging("rewrite")
     change(base).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    store(spark.read.parquet(staged), path, "overwrite")
     warehouse.drop_staging(staged)
-    return spark.read.parquet(path)
+    return read_target(spark, path)
+
+
+def remove_deleted(
+    source: DataFrame,
+    path: str,
+    keys: list[str],
+    warehouse: Warehouse,
+    removed_path: str,
+    current: DataFrame | None = None,
+) -> int:
+    """Take out target rows whose key ``source`` no longer has; returns how many.
+
+    ``source`` must hold the whole source table. Keys are compared exactly;
+    rows with a NULL key column can't be matched and stay. Removed rows are
+    appended to ``removed_path`` before the target is replaced. ``current`` is
+    the target's present contents where they are stored elsewhere.
+    """
+    spark = source.sparkSession
+    target = current if current is not None else read_target(spark, path)
+    known = source.where(M.key_present(keys)).select(*keys).distinct().withColumn("__gone", F.lit(False))
+    # Rows without a key would all meet in one task of the join.
+    keyed = target.where(M.key_present(keys)).join(known, keys, "left").withColumn("__gone", F.col("__gone").isNull())
+    unkeyed = target.where(~M.key_present(keys)).withColumn("__gone", F.lit(False))
+    staged_path = warehouse.staging("deletions")
+    keyed.select(*target.columns, "__gone").unionByName(unkeyed).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    removed = _observed_write(staged.where("__gone").drop("__gone"), removed_path, "append")
+    if removed or current is not None:
+        store(staged.where("NOT __gone").drop("__gone"), path, "overwrite")
+    warehouse.drop_staging(staged_path)
+    return removed
 
 
 __all__ = [
     "prepare",
     "read_target",
+    "remove_deleted",
     "rewrite_table",
     "store",
     "table_snapshot",

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,15 @@ class JdbcSource:
     def count(self, spark: SparkSession) -> int:
         return int(self.reader(spark).option("dbtable", self.count_query()).load().first()[0])
 
+    def tally_query(self, conditions: list[str]) -> str:
+        """Remote counts of the rows that meet each condition, as an aliased subquery."""
+        sums = ", ".join(f"SUM(CASE WHEN {c} THEN 1 ELSE 0 END) AS N{i}" for i, c in enumerate(conditions))
+        return f"(SELECT {sums} FROM {self.relation(alias='t_q')}) t_rel"
+
+    def tally(self, spark: SparkSession, conditions: list[str]) -> list[int]:
+        row = self.reader(spark).option("dbtable", self.tally_query(conditions)).load().first()
+        return [int(n or 0) for n in row]
+
     def bounds(self, spark: SparkSession, column: str):
         row = self.reader(spark).option("dbtable", self.bounds_query(column)).load().first()
         return row[0], row[1]
@@ -172,6 +182,10 @@ class TableSource:
     def count(self, spark: SparkSession) -> int:
         return self.read(spark).count()
 
+    def tally(self, spark: SparkSession, conditions: list[str]) -> list[int]:
+        """How many rows meet each condition, from one pass."""
+        return list(self.read(spark).agg(*[F.count_if(F.expr(c)) for c in conditions]).first())
+
     def bounds(self, spark: SparkSession, column: str):
         row = self.read(spark).agg(F.min(column), F.max(column)).first()
         return row[0], row[1]
@@ -207,6 +221,23 @@ def partitioned_scan(spark: SparkSession, source, column: str, lower, upper, par
     return source.read_ranges(spark, column, lower, upper, partitions)
 
 
+def predicate_scan(spark: SparkSession, source, conditions: list[str]) -> DataFrame:
+    """Every row once with ``predicate_no``, one parallel read per caller-given condition.
+
+    The source first counts the rows that meet no condition or several of
+    them (a comparison with NULL is not met); any such row raises, since the
+    reads would lose or repeat it.
+    """
+    if not conditions:
+        raise ValueError("no conditions given")
+    met = " + ".join(f"CASE WHEN {c} THEN 1 ELSE 0 END" for c in conditions)
+    lost, repeated = source.tally(spark, [f"{met} = 0", f"{met} > 1"])
+    if lost or repeated:
+        raise ValueError(f"{lost} rows meet no condition and {repeated} rows meet more than one")
+    parts = [source.read(spark, c).withColumn("predicate_no", F.lit(i)) for i, c in enumerate(conditions)]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def full_refresh_extract(
     spark: SparkSession,
     source,
