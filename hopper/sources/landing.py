@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import subprocess
 import sys
 import tempfile
@@ -107,7 +108,6 @@ def _gpg_decrypt(data: bytes, passphrase: bytes, home: str) -> tuple[bytes | Non
             input=data,
             capture_output=True,
             pass_fds=(read_fd,),
-            timeout=600,
         )
     finally:
         os.close(read_fd)
@@ -199,17 +199,19 @@ def split_lines(df: DataFrame, content: str = "content", keep: list[str] | None
     )
 
 
-def split_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SEP, -1)
+def split_fields(line: Column, delimiter: str = FIELD_SEP) -> Column:
+    return F.split(line, re.escape(delimiter), -1)
 
 
-def parse_delimited(lines: DataFrame, keep: list[str], columns: list[str] = FEED_COLUMNS) -> DataFrame:
+def parse_delimited(
+    lines: DataFrame, keep: list[str], columns: list[str] = FEED_COLUMNS, delimiter: str = FIELD_SEP
+) -> DataFrame:
     """Fields of each non-empty line into ``columns`` as strings.
 
     Empty and missing fields are NULL; extra fields are dropped; blanks and
     case are kept.
     """
-    fields = split_fields(F.col("line"))
+    fields = split_fields(F.col("line"), delimiter)
     cols = [F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(name) for i, name in enumerate(columns)]
     return lines.where(F.col("line") != "").select(*keep, fields.alias("_f")).select(*keep, *cols)
 
@@ -265,12 +267,14 @@ def feed_records(
     is_encrypted,
     is_zipped,
     passphrase: str | bytes | None = None,
+    columns: list[str] = FEED_COLUMNS,
+    delimiter: str = FIELD_SEP,
 ) -> tuple[DataFrame, DataFrame]:
     """Records of the files a feed takes, for any encrypted / zipped flags.
 
     Encrypted files are decrypted on the executors first (paths lose their
-    ``.gpg``); zipped files are unzipped; lines are split into the feed's
-    columns. Returns ``(records, unreadable)``: records carry ``archive``
+    ``.gpg``); zipped files are unzipped; lines are split into ``columns``
+    at ``delimiter``. Returns ``(records, unreadable)``: records carry ``archive``
     and ``member`` (both the file's path and NULL member for plain files),
     unreadable rows are ``(archive, error)`` for files that could not be
     decrypted or opened. Works on batch and streaming inputs alike.
@@ -292,7 +296,7 @@ def feed_records(
     else:
         good = taken.select(F.col("path").alias("archive"), F.lit(None).cast("string").alias("member"), "content")
     lines = split_lines(good, keep=["archive", "member"])
-    records = parse_delimited(lines, ["archive", "member"])
+    records = parse_delimited(lines, ["archive", "member"], columns, delimiter)
     if failed is None:
         failed = taken.where(F.lit(False)).select(
             F.col("path").alias("archive"), F.lit(None).cast("string").alias("error")
