@@ -180,22 +180,25 @@ def unzip_members(files: DataFrame) -> DataFrame:
 
 # -- lines and fields ---------------------------------------------------------
 
-def split_lines(df: DataFrame, content: str = "content", keep: list[str] | None = None) -> DataFrame:
+def split_lines(
+    df: DataFrame, content: str = "content", keep: list[str] | None = None, outer: bool = False
+) -> DataFrame:
     """One row per line of ``content`` with ``line_no`` (from 1) and ``line``.
 
     UTF-8 text, split at LF; one trailing CR per line and a byte-order mark
     at the start are removed; the empty piece after a final LF is not a
-    line; empty lines inside are kept. NULL content gives no lines.
+    line; empty lines inside are kept. NULL content gives no lines, or with
+    ``outer`` one row with NULL number and line.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != content]
     text = F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), "^" + BOM, "")
     pieces = F.split(text, "\n", -1)
-    exploded = df.select(*keep, F.size(pieces).alias("_n"), F.posexplode(pieces).alias("_pos", "_raw"))
+    exploded = df.select(*keep, F.size(pieces).alias("_n"), (F.posexplode_outer if outer else F.posexplode)(pieces).alias("_pos", "_raw"))
     last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("_raw") == "")
-    return exploded.where(~last_empty).select(
+    return exploded.where(~F.coalesce(last_empty, F.lit(False))).select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("_raw"), "\r\\z", "").alias("line"),
     )
 
 
@@ -308,19 +311,8 @@ def unzip_lines(files: DataFrame, pattern: str = "SHIPFEED") -> DataFrame:
     """Lines of every member of each taken archive, with error rows for
     unreadable archives (member, line_no and line NULL)."""
     taken = select_landing_files(files, pattern, False, True)
-    members = unzip_members(taken)
-    good = split_lines(
-        members.where(F.col("error").isNull()).select("archive", "member", "content", "error"),
-        keep=["archive", "member", "error"],
-    )
-    bad = members.where(F.col("error").isNotNull()).select(
-        "archive",
-        "member",
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-        "error",
-    )
-    return good.select("archive", "member", "line_no", "line", "error").unionByName(bad)
+    lines = split_lines(unzip_members(taken), keep=["archive", "member", "error"], outer=True)
+    return lines.select("archive", "member", "line_no", "line", "error")
 
 
 # -- validation -----------------------------------------------------------------
@@ -364,6 +356,15 @@ def typed_record(line: Column) -> list[Column]:
     return out
 
 
+def landing_texts(files: DataFrame, pattern: str) -> DataFrame:
+    """``(path, member, content, error)`` of taken ``.dat`` files and ``.zip`` members."""
+    plain = select_landing_files(files, pattern, False, False).select(
+        "path", F.lit(None).cast("string").alias("member"), "content", F.lit(None).cast("string").alias("error")
+    )
+    zipped = unzip_members(select_landing_files(files, pattern, False, True))
+    return plain.unionByName(zipped.withColumnRenamed("archive", "path"))
+
+
 def landing_lines(files: DataFrame, pattern: str = "SHIPFEED") -> tuple[DataFrame, DataFrame]:
     """All lines of taken ``.dat`` files and readable ``.zip`` members.
 
@@ -371,13 +372,7 @@ def landing_lines(files: DataFrame, pattern: str = "SHIPFEED") -> tuple[DataFram
     for plain files), ``source`` (path, or ``path!member``), ``line_no`` and
     ``line``; ``unreadable`` lists archives that could not be opened.
     """
-    plain = select_landing_files(files, pattern, False, False).select(
-        "path", F.lit(None).cast("string").alias("member"), "content", F.lit(None).cast("string").alias("error")
-    )
-    zipped = unzip_members(select_landing_files(files, pattern, False, True)).select(
-        F.col("archive").alias("path"), "member", "content", "error"
-    )
-    both = plain.unionByName(zipped)
+    both = landing_texts(files, pattern)
     unreadable = both.where(F.col("error").isNotNull()).select("path", "error")
     lines = split_lines(both.where(F.col("error").isNull()).select("path", "member", "content"), keep=["path", "member"])
     source = F.when(F.col("member").isNull(), F.col("path")).otherwise(
@@ -401,18 +396,15 @@ def quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def landing_file_stats(files: DataFrame, pattern: str = "SHIPFEED") -> DataFrame:
     """Per taken ``.dat`` / ``.zip`` file: readable, records and bad records."""
     taken = files.where(takes(pattern, ".dat") | takes(pattern, ".zip")).select("path")
-    lines, unreadable = landing_lines(files, pattern)
-    per_file = (
-        lines.where(F.col("line") != "")
-        .groupBy("path")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(rejection_reason(F.col("line")).isNotNull()).alias("bad_records"),
-        )
+    lines = split_lines(landing_texts(files, pattern), keep=["path", "error"], outer=True)
+    record = F.col("line") != ""
+    per_file = lines.groupBy("path").agg(
+        F.count_if(record).alias("records"),
+        F.count_if(record & rejection_reason(F.col("line")).isNotNull()).alias("bad_records"),
+        F.max("error").alias("error"),
     )
-    bad = unreadable.select("path").distinct().withColumn("unreadable", F.lit(True))
-    out = taken.join(per_file, "path", "left").join(bad, "path", "left")
-    readable = F.col("unreadable").isNull()
+    out = taken.join(per_file, "path", "left")
+    readable = F.col("error").isNull()
     return out.select(
         "path",
         readable.alias("readable"),
