@@ -351,7 +351,9 @@ SELECT *, strftime(IA_INSERT_DT, '%Y%m') AS year_month_code, {_T} AS Delta_Inser
 FROM serials WHERE LAST_UPD_DT > TIMESTAMP '2024-09-30 23:59:59'
 """
 
-WRITE_MERGE_SQL = _MERGE_INTO_RAW.format(t=_T, source="SELECT * FROM serials", order=_WINNER_ORDER)
+#: The merge of all serials, for any load time ``t``.
+MERGE_SERIALS_SQL = _MERGE_INTO_RAW.format(t="{t}", source="SELECT * FROM serials", order=_WINNER_ORDER)
+WRITE_MERGE_SQL = MERGE_SERIALS_SQL.format(t=_T)
 MERGE_BY_MONTH_PARTITIONS_SQL = WRITE_MERGE_SQL
 INCREMENTAL_UPSERT_SQL = _MERGE_INTO_RAW.format(t=_T, source=_CHANGED, order=_WINNER_ORDER)
 

@@ -1,17 +1,24 @@
-"""Jobs that work on Raw tables after their loads: source deletions and shipment figures."""
+"""Upkeep and use of Raw tables: source deletions, bucketed merges, shipment figures."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopper.functions.columns import month_code_of
-from hopper.jobs.common import SERIAL_KEYS, table, warehouse
+from hopper.jobs.common import SERIAL_KEYS, SERIAL_ORDER, table, warehouse
+from hopper.jobs.loads import MERGE_SERIALS_SQL
 from hopper.operators import merge, sinks
 
 #: What makes one Raw row of a device newer than another, first to last.
 VERSION_ORDER = ["LAST_UPD_DT", "Delta_Insert_Timestamp", "QTY", "UNIT_PRICE", "SHIP_DT", "CUST_ID"]
 
+#: Buckets of the example's Raw table; at scale, as many as give files of some hundred MB.
+BUCKETS = 16
+
 
 def source_delete_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Raw serials without those deleted at the source, which are kept in a table of their own."""
@@ -24,6 +31,18 @@ def source_delete_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def merge_into_bucketed_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All serials merged into a bucketed Raw table, which is read in place and never shuffled."""
+    wh = warehouse(spark, "bucketed-merge")
+    name = f"raw_serials_{uuid.uuid4().hex}"
+    rows = table(spark, tables_dir, "raw_serials").repartition(BUCKETS, *SERIAL_KEYS)
+    rows.write.bucketBy(BUCKETS, *SERIAL_KEYS).option("path", wh.path("raw.serials")).saveAsTable(name)
+    sinks.write_merge_bucketed(
+        table(spark, tables_dir, "serials"), name, SERIAL_KEYS, wh, SERIAL_ORDER, dt.datetime(2025, 1, 1), wh.load_log, log_name="raw.serials"
+    )
+    return spark.table(name)
+
+
 def current_versions(rows: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """The newest row of each key; rows with a NULL key column all stay."""
     newest = merge.winners(rows, keys, order_by).select(*rows.columns)
@@ -63,6 +82,8 @@ WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL
    OR EXISTS (SELECT 1 FROM serials s WHERE s.SERIAL_NO = t.SERIAL_NO AND s.PRODUCT_NO = t.PRODUCT_NO)
 """
 
+MERGE_INTO_BUCKETED_TARGET_SQL = MERGE_SERIALS_SQL.format(t="TIMESTAMP '2025-01-01 00:00:00'")
+
 MONTHLY_SHIPMENT_REPORT_SQL = """
 WITH silver AS (
   SELECT * FROM raw_serials

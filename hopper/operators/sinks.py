@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -337,6 +338,51 @@ def write_merge_by_partition(
         warehouse.drop_staging(applied_path)
 
 
+def write_merge_bucketed(
+    df: DataFrame,
+    table_name: str,
+    keys: list[str],
+    warehouse: Warehouse,
+    order_by: list[str] | None = None,
+    load_time: dt.datetime | None = None,
+    log_path: str | None = None,
+    month_column: str | None = "IA_INSERT_DT",
+    log_name: str | None = None,
+) -> LoadStats:
+    """Upsert ``df`` into a catalog table bucketed by ``keys``; its buckets stay.
+
+    The target is read bucket by bucket and only the source's winners are
+    shuffled, to the buckets they belong to; one full join gives updates,
+    inserts and untouched rows. The result is complete in a bucketed table of
+    its own before the target is overwritten.
+    """
+    spark = df.sparkSession
+    target = spark.table(table_name)
+    refuse_new_columns(df, target)
+    applied_path, result_path = warehouse.staging("bucket-source"), warehouse.staging("bucket-result")
+    applied, source_rows = _stage_applied(prepare(df, load_time, month_column), keys, order_by, applied_path)
+    applied = _align(applied, target)
+    new = applied.select(*[F.col(c).alias(M.WIN_PREFIX + c) for c in target.columns], F.lit(True).alias("__new"))
+    same_key = [F.col(k) == F.col(M.WIN_PREFIX + k) for k in keys]
+    joined = target.withColumn("__old", F.lit(True)).join(new, same_key, "full_outer")
+    obs = Observation()
+    joined = joined.observe(
+        obs, F.count_if(F.col("__old") & F.col("__new")).alias("updated"), F.count_if(F.col("__old").isNull()).alias("inserted")
+    )
+    result = joined.select(*[F.when(F.col("__new"), F.col(M.WIN_PREFIX + c)).otherwise(F.col(c)).alias(c) for c in target.columns])
+    buckets = int(spark.sql(f"DESCRIBE EXTENDED {table_name}").where("col_name = 'Num Buckets'").first()["data_type"])
+    result_name = f"merge_result_{uuid.uuid4().hex}"
+    result.write.bucketBy(buckets, *keys).option("path", result_path).saveAsTable(result_name)
+    spark.table(result_name).write.mode("overwrite").insertInto(table_name)
+    # The table is external, so its files are the staging folder's to remove.
+    spark.sql(f"DROP TABLE {result_name}")
+    warehouse.drop_staging(result_path)
+    warehouse.drop_staging(applied_path)
+    stats = LoadStats(log_name or table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time())
+    append_log(spark, log_path, [stats])
+    return stats
+
+
 def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     """True when the table at ``path`` is stored in ``column=value`` folders."""
     from hopper.session import list_files
@@ -450,6 +496,7 @@ __all__ = [
     "update_where",
     "write_append",
     "write_merge",
+    "write_merge_bucketed",
     "write_merge_by_partition",
     "write_overwrite",
     "partitioned_by",

@@ -57,3 +57,18 @@ def test_conditions_with_gaps_or_overlaps_are_refused(spark, scratch, conditions
 def test_remote_tally_parses(spark):
     query = JdbcSource("jdbc:none", "SELECT * FROM t").tally_query(["v < 2", "v IS NULL"])
     spark._jsparkSession.sessionState().sqlParser().parsePlan(f"SELECT * FROM {query}")
+
+
+def test_bucketed_merge_keeps_buckets_and_logs(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = "a string, b string, v int, Delta_Insert_Timestamp timestamp_ntz"
+    rows = [("x", "1", 1, None), ("x", "1", 1, None), ("y", None, 2, None), ("z", "1", 3, None)]
+    spark.createDataFrame(rows, schema).write.bucketBy(3, "a", "b").option("path", wh.path("raw.t")).saveAsTable("bucketed_t")
+    source = spark.createDataFrame([("x", "1", 8), ("x", "1", 9), ("y", None, 5), ("y", None, 5), ("n", "1", 6)], "a string, b string, v int")
+    stats = sinks.write_merge_bucketed(source, "bucketed_t", ["a", "b"], wh, ["v"], log_path=wh.load_log, month_column=None)
+    assert (stats.source_records_count, stats.insert_record_count, stats.update_record_count) == (5, 2, 2)
+    got = sorted((tuple(r) for r in spark.table("bucketed_t").select("a", "b", "v").collect()), key=repr)
+    assert got == sorted([("x", "1", 9), ("x", "1", 9), ("y", None, 2), ("y", None, 5), ("z", "1", 3), ("n", "1", 6)], key=repr)
+    described = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED bucketed_t").collect()}
+    assert described["Num Buckets"] == "3" and described["Bucket Columns"] == "[`a`, `b`]"
+    assert spark.read.parquet(wh.load_log).count() == 1
