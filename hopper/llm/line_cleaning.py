@@ -17,6 +17,8 @@ SYMBOLS = "[#*$%&|<>]"
 SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(\s|$)"
 #: Marks that divide the entries of a navigation bar.
 DIVIDERS = r"(^|\s)[|>»›•·/]+(?=\s|$)"
+#: Any character of a divider or symbol.
+MARKS = "[|>»›•·/#*$%&<]"
 #: Stock phrases of web pages, in lower case.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)"
@@ -30,18 +32,27 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """True for lines to remove. Empty lines and lines of white space stay."""
-    n = _matches(line, WORD)
-    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
-    capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
-    return (n > 0) & (
-        ~line.rlike(SENTENCE_END)
-        | (_matches(line, DIVIDERS) * 4 >= F.greatest(n, F.lit(8)))
-        | (_matches(line, SYMBOLS + "{2,}") * 5 > n)
-        | (_matches(line, r"!!+") * 4 > n)
-        | ((letters > 20) & (capitals * 10 > letters * 7))
-        | (line.rlike(BOILERPLATE) & (n <= 20))
-    )
+    """True for lines to remove. Empty lines and lines of white space stay.
+
+    Cheap conditions come first, so that most lines are spared the costly searches.
+    """
+
+    def shouts(capitals: Column) -> Column:
+        letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+        # Seven tenths of over 20 letters are over 14.
+        return (capitals > 14) & (letters > 20) & (capitals * 10 > letters * 7)
+
+    def judge(n: Column) -> Column:
+        marks = (_matches(line, DIVIDERS) * 4 >= F.greatest(n, F.lit(8))) | (_matches(line, SYMBOLS + "{2,}") * 5 > n)
+        return (n > 0) & (
+            ~line.rlike(SENTENCE_END)
+            | (line.rlike(MARKS) & marks)
+            | (F.contains(line, F.lit("!!")) & (_matches(line, r"!!+") * 4 > n))
+            | let(F.length(F.regexp_replace(line, r"\P{Lu}+", "")), shouts)
+            | ((n <= 20) & line.rlike(BOILERPLATE))
+        )
+
+    return let(_matches(line, WORD), judge)
 
 
 def repeated_window_words(found: Column, width: int = 5) -> Column:
@@ -97,10 +108,11 @@ def clean_documents(documents: DataFrame, text: str = "text", most_lost: float =
     rows = documents.drop(*({a for a in added} - {text})).withColumns(
         {
             "_stats": text_statistics(text),
-            "clean_text": F.array_join(F.filter(F.split(whole(text), "\n"), lambda line: ~line_fails(line)), "\n"),
+            "_lines": F.transform(F.split(whole(text), "\n"), lambda line: F.struct(line.alias("line"), line_fails(line).alias("fails"))),
         }
     )
-    solid = F.length(F.regexp_replace("clean_text", r"[\x20\x09-\x0D]+", ""))
+    joined = lambda fails: F.array_join(F.transform(F.filter("_lines", lambda x: x["fails"] == fails), lambda x: x["line"]), "\n")
+    removed = F.length(F.regexp_replace(joined(True), r"[\x20\x09-\x0D]+", ""))
     rows = rows.withColumns(
         {
             "n_words": F.col("_stats.w.n_words"),
@@ -108,8 +120,10 @@ def clean_documents(documents: DataFrame, text: str = "text", most_lost: float =
             "n_symbols": F.col("_stats.n_symbols"),
             "n_dup_lines": F.col("_stats.n_dup_lines"),
             "n_repeat_words": F.col("_stats.w.n_repeat_words"),
+            "clean_text": joined(False),
+            "_removed": removed,
         }
-    ).drop("_stats")
-    rows = rows.withColumn("lost", F.when(F.col("word_chars") > 0, 1 - solid / F.col("word_chars")).otherwise(0.0))
+    ).drop("_stats", "_lines")
+    rows = rows.withColumn("lost", F.when(F.col("word_chars") > 0, F.col("_removed") / F.col("word_chars")).otherwise(0.0)).drop("_removed")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("lost") <= most_lost))
