@@ -10,6 +10,7 @@ ones, the first signature's.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,6 @@ from hopper.llm.text import let, whole
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Texts without a match of this hold no license phrase.
-GATE = rf"(?i)licen[cs]|spdx|copyleft|public{SEPARATORS}domain|cc{SEPARATORS}(by|0)|creative{SEPARATORS}commons"
 
 #: Phrases that are always reported, with their labels.
 PHRASES = {
@@ -83,21 +82,41 @@ LICENSES = [
     ("zlib", "zlib", "zlib(?: libpng)?"),
 ]
 
-#: Phrases around a license name ({}), first the surest, with the confidence of a match.
+#: Words that a match must contain, a phrase around a license name ({}), first the surest, and the confidence of a match.
 GRANTS = [
-    ("spdx license identifier {}(?: only| or later)?", 1.0),
-    ("(?:licen[cs]ed|released|distributed|published|available) under (?:the |an |a )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95),
-    ("subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
-    ("(?:permitted|governed|covered|granted) (?:by|under) (?:the )?{}(?: licen[cs]e)?", 0.9),
-    ("under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.85),
-    ("dedicated to (?:the )?{}", 0.8),
-    ("{} licen[cs]e", 0.75),
+    (" spdx ", "spdx license identifier {}(?: only| or later)?", 1.0),
+    (" under ", "(?:licen[cs]ed|released|distributed|published|available) under (?:the |an |a )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95),
+    (" subject to ", "subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
+    (" by ", "(?:permitted|governed|covered|granted) by (?:the )?{}(?: licen[cs]e)?", 0.9),
+    (" under ", "(?:permitted|governed|covered|granted) under (?:the )?{}(?: licen[cs]e)?", 0.9),
+    (" under ", "under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.85),
+    (" dedicated to ", "dedicated to (?:the )?{}", 0.8),
+    (" licen", "{} licen[cs]e", 0.75),
 ]
 
 
-def signatures() -> list[tuple[str, str, str, float]]:
-    """All rules in order of priority: keyword, pattern, label, confidence."""
-    return [(f" {word}", " " + grant.format(name), label, sure) for grant, sure in GRANTS for label, word, name in LICENSES]
+def signatures() -> list[tuple[str, str, str, str, float]]:
+    """All rules in order of priority: keywords of name and phrase, pattern, label, confidence."""
+    return [(f" {word}", near, " " + grant.format(name), label, sure) for near, grant, sure in GRANTS for label, word, name in LICENSES]
+
+
+def gate(keywords: list[str]) -> str:
+    """A pattern that finds every text whose joined words contain one of ``keywords``.
+
+    Each keyword starts with a blank, and may end with one.
+    """
+    rests: dict[str, list[str]] = {}
+    for k in sorted(set(keywords)):
+        end = f"(?:{SEPARATORS}|$)" if k.endswith(" ") else ""
+        rests.setdefault(k[1], []).append(k[2:].rstrip().replace(" ", SEPARATORS) + end)
+    # Grouped by first letter, so that most words are passed over after a few comparisons.
+    return f"(?i)(?:^|{SEPARATORS})(?:" + "|".join(f"{c}(?:{'|'.join(r)})" for c, r in rests.items()) + ")"
+
+
+def may_match(text: Column) -> Column:
+    """False only for texts that neither a signature nor a fixed phrase matches."""
+    phrases = [f" {p} " for p in PHRASES]
+    return text.rlike(gate([s[0] for s in signatures()] + phrases)) & text.rlike(gate([s[1] for s in signatures()] + phrases))
 
 
 def joined_words(text: Column) -> Column:
@@ -134,18 +153,18 @@ def _places(words: Column, pattern: Column) -> Column:
     return let(F.regexp_extract_all(words, F.concat(pattern, F.lit("(?= )")), F.lit(0)), spans)
 
 
+RULES = "array<struct<word:string,rules:array<struct<near:string,pattern:string,rule:int,label:string,sure:double>>>>"
 DETECTION = "struct<start:int,back:int,rule:int,label:string,sure:double>"
 
 
 def detections(words: Column) -> Column:
     """Detections left after suppression: start and end word, label, confidence."""
-    rules = F.array(
-        *(
-            F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(la).alias("label"), F.lit(s).alias("sure"), F.lit(i).alias("rule"))
-            for i, (k, p, la, s) in enumerate(signatures())
-        )
-    )
-    tried = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
+    groups: dict[str, list[dict]] = {}
+    for i, (word, near, pattern, label, sure) in enumerate(signatures()):
+        groups.setdefault(word, []).append({"near": near, "pattern": pattern, "rule": i, "label": label, "sure": sure})
+    rules = F.from_json(F.lit(json.dumps([{"word": w, "rules": r} for w, r in groups.items()])), RULES)
+    named = F.flatten(F.transform(F.filter(rules, lambda g: F.contains(words, g["word"])), lambda g: g["rules"]))
+    tried = F.filter(named, lambda r: F.contains(words, r["near"]))
     # Sorted by start, then the longest first, then priority.
     each = lambda r: F.transform(
         _places(words, r["pattern"]),
@@ -202,7 +221,7 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     scan = let(joined_words(body), lambda w: F.struct(_phrase_places(w).alias("base"), detections(w).alias("found")))
     rows = documents.drop(*(set(added) - {text})).withColumns(
-        {"n_words": F.regexp_count(body, F.lit(WORD)).cast("long"), "_scan": F.when(body.rlike(GATE), scan).otherwise(empty)}
+        {"n_words": F.regexp_count(body, F.lit(WORD)).cast("long"), "_scan": F.when(may_match(body), scan).otherwise(empty)}
     )
     base = F.filter("_scan.base", lambda b: b["n"] > 0)
     label = lambda a: F.transform(a, lambda x: x["label"])

@@ -45,6 +45,9 @@ def test_signatures(spark):
         "This work is dedicated to the public domain.": "public-domain",
         "A driver's licence is needed to drive.": "",
         "Mozilla Public License 2.0 license": "mpl-2",
+        "Released under CC0 1.0.": "cc0-1",
+        "Distributed under the BSD 3-Clause.": "bsd-3-clause",
+        "Available under Apache 2.0.": "apache-2",
     }
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r.text: r.labels for r in scan_licenses(df).collect()}
