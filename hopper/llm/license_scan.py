@@ -11,6 +11,7 @@ ones, the first signature's.
 from __future__ import annotations
 
 import json
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,58 +29,77 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword that a match must contain, and the name as a pattern over words.
+#: Label and name as a pattern over words. A name starts with words that every match contains.
 LICENSES = [
-    ("0bsd", "bsd", "(?:0bsd|bsd zero clause|zero clause bsd)"),
-    ("afl-3", "academic", "academic free licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
-    ("apache-1.1", "apache", "apache(?: software)? licen[cs]e(?: version| v)? ?1 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?"),
-    ("artistic-2", "artistic", "artistic licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("artistic", "artistic", "artistic licen[cs]e"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
-    ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("bsl-1", "boost", "boost software licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("busl-1.1", "business", "business source licen[cs]e(?: version| v)?(?: ?1 1)?"),
-    ("cc-by", "by", "(?:cc|creative commons) (?:by|attribution)(?: [1-4] [05])?"),
-    ("cc-by-nc", "by", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "by", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "by", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nd", "by", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    ("cc-by-sa", "by", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
-    ("cc0-1", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1", "distribution", "common development and distribution licen[cs]e(?: version| v)?(?: ?1 [01])?"),
-    ("cecill-2", "cecill", "cecill(?: version| v)?(?: ?2(?: [01])?)?"),
-    ("cpl-1", "common public", "common public licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("ecl-2", "educational", "educational community licen[cs]e(?: version| v)?(?: ?2(?: 0)?)?"),
-    ("epl-1", "eclipse", "eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("eupl-1.2", "european", "european union public licen[cs]e(?: version| v)?(?: ?1 2)?"),
-    ("gfdl-1.3", "documentation", "(?:gnu )?free documentation licen[cs]e(?: version| v)?(?: ?1 [123])?"),
-    ("gpl-1", "general public", "(?:gnu )?general public licen[cs]e(?: version| v)? ?1(?: 0)?"),
-    ("gpl-2", "general public", "(?:gnu )?general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "general public", "(?:gnu )?general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("gpl", "general public", "(?:gnu )?general public licen[cs]e"),
-    ("isc", "isc", "isc"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?2 1"),
-    ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public licen[cs]e"),
-    ("mit", "mit", "(?:mit|expat)"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e(?: version| v)? ?1 1"),
-    ("mpl-2", "mozilla", "mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("ms-pl", "microsoft", "microsoft public licen[cs]e"),
-    ("odbl-1", "database", "open database licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("ofl-1.1", "font", "(?:sil )?open font licen[cs]e(?: version| v)?(?: ?1 1)?"),
-    ("osl-3", "open software", "open software licen[cs]e(?: version| v)?(?: ?3(?: 0)?)?"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("psf-2", "python", "python software foundation licen[cs]e(?: version| v)?(?: ?2)?"),
-    ("public-domain", "domain", "public domain"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("upl-1", "universal", "universal permissive licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("wtfpl", "what the", "do what the fuck you want to public licen[cs]e"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
+    ("0bsd", "0bsd"),
+    ("0bsd", "bsd zero clause"),
+    ("0bsd", "zero clause bsd"),
+    ("afl-3", "academic free licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3", "affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("agpl", "affero general public licen[cs]e"),
+    ("apache-1.1", "apache(?: software)? licen[cs]e(?: version| v)? ?1 1"),
+    ("apache-2", "apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?"),
+    ("artistic-2", "artistic licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    ("artistic", "artistic licen[cs]e"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-2-clause", "2 clause bsd"),
+    ("bsd-2-clause", "simplified bsd"),
+    ("bsd-2-clause", "freebsd"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-3-clause", "3 clause bsd"),
+    ("bsd-3-clause", "new bsd"),
+    ("bsd-3-clause", "modified bsd"),
+    ("bsd-3-clause", "revised bsd"),
+    ("bsd-4-clause", "bsd 4 clause"),
+    ("bsd-4-clause", "4 clause bsd"),
+    ("bsd-4-clause", "original bsd"),
+    ("bsl-1", "boost software licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
+    ("busl-1.1", "business source licen[cs]e(?: version| v)?(?: ?1 1)?"),
+    ("cc-by", "cc (?:by|attribution)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by", "creative commons (?:by|attribution)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc", "cc (?:by nc|attribution non ?commercial)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc", "creative commons (?:by nc|attribution non ?commercial)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc-nd", "cc (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc-nd", "creative commons (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc-sa", "cc (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nc-sa", "creative commons (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nd", "cc (?:by nd|attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-nd", "creative commons (?:by nd|attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-sa", "cc (?:by sa|attribution share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc-by-sa", "creative commons (?:by sa|attribution share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
+    ("cc0-1", "cc0(?: 1 0)?(?: universal)?"),
+    ("cddl-1", "common development and distribution licen[cs]e(?: version| v)?(?: ?1 [01])?"),
+    ("cecill-2", "cecill(?: version| v)?(?: ?2(?: [01])?)?"),
+    ("cpl-1", "common public licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
+    ("ecl-2", "educational community licen[cs]e(?: version| v)?(?: ?2(?: 0)?)?"),
+    ("epl-1", "eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", "eclipse public licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    ("eupl-1.2", "european union public licen[cs]e(?: version| v)?(?: ?1 2)?"),
+    ("gfdl-1.3", "free documentation licen[cs]e(?: version| v)?(?: ?1 [123])?"),
+    ("gpl-1", "general public licen[cs]e(?: version| v)? ?1(?: 0)?"),
+    ("gpl-2", "general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3", "general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("gpl", "general public licen[cs]e"),
+    ("isc", "isc"),
+    ("lgpl-2.1", "lesser general public licen[cs]e(?: version| v)? ?2 1"),
+    ("lgpl-3", "lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("lgpl", "lesser general public licen[cs]e"),
+    ("mit", "mit"),
+    ("mit", "expat"),
+    ("mpl-1.1", "mozilla public licen[cs]e(?: version| v)? ?1 1"),
+    ("mpl-2", "mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    ("ms-pl", "microsoft public licen[cs]e"),
+    ("odbl-1", "open database licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
+    ("ofl-1.1", "open font licen[cs]e(?: version| v)?(?: ?1 1)?"),
+    ("osl-3", "open software licen[cs]e(?: version| v)?(?: ?3(?: 0)?)?"),
+    ("postgresql", "postgresql"),
+    ("psf-2", "python software foundation licen[cs]e(?: version| v)?(?: ?2)?"),
+    ("public-domain", "public domain"),
+    ("unlicense", "unlicense"),
+    ("unlicense", "the unlicense"),
+    ("upl-1", "universal permissive licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
+    ("wtfpl", "do what the fuck you want to public licen[cs]e"),
+    ("zlib", "zlib(?: libpng)?"),
 ]
 
 #: Words that a match must contain, a phrase around a license name ({}), first the surest, and the confidence of a match.
@@ -95,9 +115,19 @@ GRANTS = [
 ]
 
 
+def keyword(name: str) -> str:
+    """The words that a name's pattern starts with, after a blank; a last word that can't go on has one behind it too."""
+    start = re.match(r"[a-z0-9 ]+(?!\?)", name)[0]
+    return f" {start} " if start == name else f" {start}"
+
+
 def signatures() -> list[tuple[str, str, str, str, float]]:
     """All rules in order of priority: keywords of name and phrase, pattern, label, confidence."""
-    return [(f" {word}", near, " " + grant.format(name), label, sure) for near, grant, sure in GRANTS for label, word, name in LICENSES]
+    return [
+        (keyword(name), near, " " + grant.format(f"(?:gnu |sil )?{name}"), label, sure)
+        for near, grant, sure in GRANTS
+        for label, name in LICENSES
+    ]
 
 
 def gate(keywords: list[str]) -> str:

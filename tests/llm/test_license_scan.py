@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hopper.llm.license_scan import PHRASES, scan_licenses, signatures
+from hopper.llm.license_scan import GRANTS, LICENSES, PHRASES, scan_licenses, signatures
 from tests.conftest import data_dir
 
 
@@ -48,12 +48,63 @@ def test_signatures(spark):
         "Released under CC0 1.0.": "cc0-1",
         "Distributed under the BSD 3-Clause.": "bsd-3-clause",
         "Available under Apache 2.0.": "apache-2",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Expat license": "mit",
+        "Released under 0BSD": "0bsd",
+        "FreeBSD license": "bsd-2-clause",
     }
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r.text: r.labels for r in scan_licenses(df).collect()}
     assert got == texts
 
 
+def spellings(pattern):
+    """All texts that a pattern of letters, (?:a|b), [ab] and ? matches."""
+
+    def choice(at):
+        out = []
+        while True:
+            found, at = sequence(at)
+            out += found
+            if pattern[at : at + 1] != "|":
+                return out, at
+            at += 1
+
+    def sequence(at):
+        out = [""]
+        while at < len(pattern) and pattern[at] not in "|)":
+            if pattern.startswith("(?:", at):
+                part, at = choice(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                inside = pattern[at + 1 : end]
+                part, at = list("1234" if inside == "1-4" else inside), end + 1
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern[at : at + 1] == "?":
+                part, at = ["", *part], at + 1
+            out = [a + b for a in out for b in part]
+        return out, at
+
+    return choice(0)[0]
+
+
+def test_each_signature_alone(spark):
+    """Every name in all its spellings, and every phrase in all its forms, is found without other text."""
+    names = [(name, n) for _, name in LICENSES for n in spellings(name)]
+    texts = {}
+    for _, grant, sure in GRANTS:
+        forms = spellings(grant.replace("{}", "@"))
+        for k, (_, name) in enumerate(names):
+            texts[forms[k % len(forms)].replace("@", name)] = sure
+        for form in forms:
+            texts[form.replace("@", "zlib")] = sure
+    df = spark.createDataFrame(list(texts.items()), "text string, sure double").repartition(16)
+    missed = scan_licenses(df).where("labels = '' or score < sure").select("text").limit(20).collect()
+    assert not missed
+
+
 def test_odd_rows(spark):
     many = "under the MIT license under the mit-license, " * 3_000
     rows = [(None, None, 1), (1, "", 1), (2, many, 1), (3, "under the MİT license; cc\nby\tnc", 1), (3, "CC--BY, nc cc by ncx", 1), (3, "under the mit licenseé", 1)]
