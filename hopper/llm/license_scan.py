@@ -29,18 +29,16 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: What may stand between a short name and its version.
+V = "(?: version| v|v)? ?"
+FSF = "as published by the free software foundation(?: either)? version"
+
 #: Label and name as a pattern over words. A name starts with words that every match contains.
 LICENSES = [
     ("0bsd", "0bsd"),
     ("0bsd", "bsd zero clause"),
     ("0bsd", "zero clause bsd"),
-    ("afl-3", "academic free licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3", "affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("agpl", "affero general public licen[cs]e"),
-    ("apache-1.1", "apache(?: software)? licen[cs]e(?: version| v)? ?1 1"),
     ("apache-2", "apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?"),
-    ("artistic-2", "artistic licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("artistic", "artistic licen[cs]e"),
     ("bsd-2-clause", "bsd 2 clause"),
     ("bsd-2-clause", "2 clause bsd"),
     ("bsd-2-clause", "simplified bsd"),
@@ -53,8 +51,6 @@ LICENSES = [
     ("bsd-4-clause", "bsd 4 clause"),
     ("bsd-4-clause", "4 clause bsd"),
     ("bsd-4-clause", "original bsd"),
-    ("bsl-1", "boost software licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
-    ("busl-1.1", "business source licen[cs]e(?: version| v)?(?: ?1 1)?"),
     ("cc-by", "cc (?:by|attribution)(?: [1-4] [05])?(?: international| unported)?"),
     ("cc-by", "creative commons (?:by|attribution)(?: [1-4] [05])?(?: international| unported)?"),
     ("cc-by-nc", "cc (?:by nc|attribution non ?commercial)(?: [1-4] [05])?(?: international| unported)?"),
@@ -68,8 +64,49 @@ LICENSES = [
     ("cc-by-sa", "cc (?:by sa|attribution share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
     ("cc-by-sa", "creative commons (?:by sa|attribution share ?alike)(?: [1-4] [05])?(?: international| unported)?"),
     ("cc0-1", "cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1", "common development and distribution licen[cs]e(?: version| v)?(?: ?1 [01])?"),
     ("cecill-2", "cecill(?: version| v)?(?: ?2(?: [01])?)?"),
+    ("isc", "isc"),
+    ("mit", "mit"),
+    ("mit", "expat"),
+    ("postgresql", "postgresql"),
+    ("public-domain", "public domain"),
+    ("unlicense", "unlicense"),
+    ("unlicense", "the unlicense"),
+    ("zlib", "zlib(?: libpng)?"),
+    # SPDX identifiers and short names that mean a license only next to one of the phrases below.
+    ("afl-3", f"afl{V}3(?: 0)?"),
+    ("apache-1.1", f"apache{V}1 1"),
+    ("apache-2", f"apache{V}2(?: 0)?"),
+    ("apache-2", f"asl{V}2(?: 0)?"),
+    ("artistic", "artistic 1 0"),
+    ("artistic-2", "artistic 2 0"),
+    ("bsl-1", f"bsl{V}1 0"),
+    ("cc0-1", "cc zero(?: 1 0)?"),
+    ("cc0-1", "creative commons zero(?: v?1 0)?(?: universal)?"),
+    ("cpl-1", f"cpl{V}1(?: 0)?"),
+    ("ecl-2", f"ecl{V}2(?: 0)?"),
+    ("epl-1", f"epl{V}1"),
+    ("epl-2", f"epl{V}2"),
+    ("mpl-2", f"mpl{V}2"),
+    ("ms-pl", "ms pl"),
+    ("ofl-1.1", f"ofl(?:{V}1 1)?"),
+    ("osl-3", f"osl{V}3(?: 0)?"),
+    ("psf-2", f"psf{V}2(?: 0)?"),
+    ("psf-2", "python 2 0"),
+    ("upl-1", f"upl{V}1(?: 0)?"),
+]
+
+#: Names that mean a license wherever they stand.
+IDENTIFIERS = [
+    ("afl-3", "academic free licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3", "affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
+    ("agpl", "affero general public licen[cs]e"),
+    ("apache-1.1", "apache(?: software)? licen[cs]e(?: version| v)? ?1 1"),
+    ("artistic-2", "artistic licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    ("artistic", "artistic licen[cs]e"),
+    ("bsl-1", "boost software licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
+    ("busl-1.1", "business source licen[cs]e(?: version| v)?(?: ?1 1)?"),
+    ("cddl-1", "common development and distribution licen[cs]e(?: version| v)?(?: ?1 [01])?"),
     ("cpl-1", "common public licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
     ("ecl-2", "educational community licen[cs]e(?: version| v)?(?: ?2(?: 0)?)?"),
     ("epl-1", "eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?"),
@@ -80,31 +117,68 @@ LICENSES = [
     ("gpl-2", "general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
     ("gpl-3", "general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
     ("gpl", "general public licen[cs]e"),
-    ("isc", "isc"),
     ("lgpl-2.1", "lesser general public licen[cs]e(?: version| v)? ?2 1"),
     ("lgpl-3", "lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
     ("lgpl", "lesser general public licen[cs]e"),
-    ("mit", "mit"),
-    ("mit", "expat"),
     ("mpl-1.1", "mozilla public licen[cs]e(?: version| v)? ?1 1"),
     ("mpl-2", "mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?"),
     ("ms-pl", "microsoft public licen[cs]e"),
     ("odbl-1", "open database licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
     ("ofl-1.1", "open font licen[cs]e(?: version| v)?(?: ?1 1)?"),
     ("osl-3", "open software licen[cs]e(?: version| v)?(?: ?3(?: 0)?)?"),
-    ("postgresql", "postgresql"),
     ("psf-2", "python software foundation licen[cs]e(?: version| v)?(?: ?2)?"),
-    ("public-domain", "public domain"),
-    ("unlicense", "unlicense"),
-    ("unlicense", "the unlicense"),
     ("upl-1", "universal permissive licen[cs]e(?: version| v)?(?: ?1(?: 0)?)?"),
     ("wtfpl", "do what the fuck you want to public licen[cs]e"),
-    ("zlib", "zlib(?: libpng)?"),
+    ("lgpl-2", "library general public licen[cs]e(?: version| v)?(?: ?2(?: 0)?)?"),
+    ("apache-2", "apache(?: software)? licen[cs]e(?: version| v)? ?2(?: 0)?"),
+    # Versions named apart from the license, as in the notices that the GNU licenses suggest.
+    ("agpl-3", f"affero general public licen[cs]e {FSF} 3"),
+    ("gpl-2", f"general public licen[cs]e {FSF} 2"),
+    ("gpl-2", "version 2 of the (?:gnu )?(?:general public licen[cs]e|gpl)"),
+    ("gpl-3", f"general public licen[cs]e {FSF} 3"),
+    ("gpl-3", "version 3 of the (?:gnu )?(?:general public licen[cs]e|gpl)"),
+    ("lgpl-2", f"lesser general public licen[cs]e {FSF} 2"),
+    ("lgpl-2.1", f"lesser general public licen[cs]e {FSF} 2 1"),
+    ("lgpl-3", f"lesser general public licen[cs]e {FSF} 3"),
+    # SPDX identifiers and short names.
+    ("agpl-3", f"agpl{V}3(?: 0)?"),
+    ("agpl", "agpl"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-4-clause", "bsd 4 clause"),
+    ("busl-1.1", f"busl{V}1 1"),
+    ("cc-by", "cc by [1-4] [05]"),
+    ("cc-by-nc", "cc by nc [1-4] [05]"),
+    ("cc-by-nc-nd", "cc by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", "cc by nc sa [1-4] [05]"),
+    ("cc-by-nd", "cc by nd [1-4] [05]"),
+    ("cc-by-sa", "cc by sa [1-4] [05]"),
+    ("cc0-1", "cc0 1 0"),
+    ("cddl-1", f"cddl(?:{V}1 [01])?"),
+    ("epl-1", f"epl{V}1 0"),
+    ("epl-2", f"epl{V}2 0"),
+    ("eupl-1.2", f"eupl(?:{V}1 2)?"),
+    ("gfdl-1.3", f"gfdl(?:{V}1 [123])?"),
+    ("gpl-1", f"gpl{V}1(?: 0)?"),
+    ("gpl-2", f"gpl{V}2(?: 0)?"),
+    ("gpl-3", f"gpl{V}3(?: 0)?"),
+    ("gpl", "gpl"),
+    ("lgpl-2", f"lgpl{V}2(?: 0)?"),
+    ("lgpl-2.1", f"lgpl{V}2 1"),
+    ("lgpl-3", f"lgpl{V}3(?: 0)?"),
+    ("lgpl", "lgpl"),
+    ("mpl-1.1", f"mpl{V}1 1"),
+    ("mpl-2", f"mpl{V}2 0"),
+    ("odbl-1", f"odbl(?:{V}1(?: 0)?)?"),
+    ("wtfpl", "wtfpl"),
 ]
+#: Confidence of such a name without a phrase around it.
+ALONE = 0.7
 
-#: Words that a match must contain, a phrase around a license name ({}), first the surest, and the confidence of a match.
+#: Words that the text must contain, a phrase around a license name ({}), first the surest, and the confidence of a match.
 GRANTS = [
     (" spdx ", "spdx license identifier {}(?: only| or later)?", 1.0),
+    (" spdx ", "(?:and|or) {}(?: only| or later)?", 0.95),
     (" under ", "(?:licen[cs]ed|released|distributed|published|available) under (?:the |an |a )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95),
     (" subject to ", "subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
     (" by ", "(?:permitted|governed|covered|granted) by (?:the )?{}(?: licen[cs]e)?", 0.9),
@@ -112,6 +186,7 @@ GRANTS = [
     (" under ", "under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.85),
     (" dedicated to ", "dedicated to (?:the )?{}", 0.8),
     (" licen", "{} licen[cs]e", 0.75),
+    (" licen", "licen[cs]e {}", 0.75),
 ]
 
 
@@ -123,11 +198,12 @@ def keyword(name: str) -> str:
 
 def signatures() -> list[tuple[str, str, str, str, float]]:
     """All rules in order of priority: keywords of name and phrase, pattern, label, confidence."""
-    return [
+    granted = [
         (keyword(name), near, " " + grant.format(f"(?:gnu |sil )?{name}"), label, sure)
         for near, grant, sure in GRANTS
-        for label, name in LICENSES
+        for label, name in LICENSES + IDENTIFIERS
     ]
+    return granted + [(keyword(name), keyword(name), f" {name}", label, ALONE) for label, name in IDENTIFIERS]
 
 
 def gate(keywords: list[str]) -> str:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hopper.llm.license_scan import GRANTS, LICENSES, PHRASES, scan_licenses, signatures
+from hopper.llm.license_scan import ALONE, GRANTS, IDENTIFIERS, LICENSES, PHRASES, scan_licenses, signatures
 from tests.conftest import data_dir
 
 
@@ -38,7 +38,14 @@ def test_signatures(spark):
     assert len(signatures()) > 300
     texts = {
         "Licensed under the Apache License, Version 2.0.": "apache-2",
-        "SPDX-License-Identifier: GPL-2.0-only": "",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "SPDX-License-Identifier: (EPL-2.0 OR Apache-2.0)": "apache-2,epl-2",
+        "LGPL-2.1": "lgpl-2.1",
+        "MPL-2.0": "mpl-2",
+        "licensed under the GPLv3": "gpl-3",
+        "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": "lgpl-2.1",
+        "License: ISC": "isc",
         "SPDX-License-Identifier: MIT": "mit",
         "Licensed under CC BY-NC-SA 4.0, see licence": "cc-by-nc,cc-by-nc-sa",
         "released under the terms of the GNU General Public License, version 3": "gpl-3",
@@ -92,11 +99,11 @@ def spellings(pattern):
 
 def test_each_signature_alone(spark):
     """Every name in all its spellings, and every phrase in all its forms, is found without other text."""
-    names = [(name, n) for _, name in LICENSES for n in spellings(name)]
-    texts = {}
-    for _, grant, sure in GRANTS:
-        forms = spellings(grant.replace("{}", "@"))
-        for k, (_, name) in enumerate(names):
+    names = [n for _, name in LICENSES + IDENTIFIERS for n in spellings(name)]
+    texts = {n: ALONE for _, name in IDENTIFIERS for n in spellings(name)}
+    for near, grant, sure in GRANTS:
+        forms = [f if near.strip() in f else f"{near}: {f}" for f in spellings(grant.replace("{}", "@"))]
+        for k, name in enumerate(names):
             texts[forms[k % len(forms)].replace("@", name)] = sure
         for form in forms:
             texts[form.replace("@", "zlib")] = sure
