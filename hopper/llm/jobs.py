@@ -57,11 +57,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, then read the records back."""
     folder = f"{new_workspace(spark, 'warc')}/archives"
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
-    records = warc.read_archives(spark, folder, payload=False).where(F.col("record_type").isin("response", "revisit"))
+    return page_records(spark, folder)
+
+
+def page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages in web archives, with length and digest of the payloads as stored.
+
+    Revisits store no payload; theirs are taken from the headers.
+    """
+    records = warc.read_archives(spark, folder).where(F.col("record_type").isin("response", "revisit"))
+    stored = F.col("record_type") == "response"
     return records.select(
         warc.page_of(F.col("record_id")).alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, warc.base32(F.sha1("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
         "target_uri",
