@@ -30,10 +30,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; characters parted by a cut go too."""
-    left = repeated_passages.remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("text").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text").cast("string"))
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = repeated_passages.remove_repeats(docs, whole_characters=True)
+    return left.withColumn("text", F.col("text").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -211,17 +211,24 @@ def compare_fragments(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["block", "packed"])
 
 
-def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
-    """The text without the given byte ranges, the bytes removed and the runs they form."""
+def cut(text: bytes, starts: np.ndarray, ends: np.ndarray, whole_characters: bool = False) -> tuple[bytes, int, int]:
+    """The text without the given byte ranges, the bytes removed and the runs they form.
+
+    With ``whole_characters`` the ranges grow to take in all bytes of a
+    UTF-8 character that they part.
+    """
     if not len(starts):
         return text, 0, 0
     edge = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
     gone = np.cumsum(edge)[: len(text)] > 0
+    if whole_characters:
+        character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+        gone = (np.bincount(character, weights=gone) > 0)[character]
     spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
 
 
-def remove_passages(pdf: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
+def remove_passages(pdf: pd.DataFrame, notes: pd.DataFrame, whole_characters: bool) -> pd.DataFrame:
     """A block's distinct texts without the passages that smaller ids have."""
     if not len(pdf):
         return pd.DataFrame({"digest": [], "first": [], "kept": [], "removed": [], "spans": []})
@@ -247,7 +254,7 @@ def remove_passages(pdf: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
             text, start = text[order], start[order]
             end = start + PASSAGE
     edges = np.searchsorted(text, np.arange(len(texts) + 1))
-    done = [cut(t, start[a:b], end[a:b]) for t, a, b in zip(texts, edges[:-1], edges[1:])]
+    done = [cut(t, start[a:b], end[a:b], whole_characters) for t, a, b in zip(texts, edges[:-1], edges[1:])]
     kept, removed, spans = zip(*done)
     return pd.DataFrame({"digest": rows["digest"], "first": ids, "kept": kept, "removed": removed, "spans": spans})
 
@@ -260,11 +267,12 @@ def _pack_texts(batches):
         yield pd.DataFrame({"block": rows["block"], "digest": rows["digest"], "id": rows["id"], "packed": packed})
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a 50-byte string that a document with a smaller id has too.
 
     All columns stay; ``text`` becomes the remaining bytes as binary (a cut
-    may part a character), and ``n_bytes``, ``n_removed`` and ``n_spans``
+    may part a character, unless ``whole_characters`` is set: then the rest of
+    such a character goes too), and ``n_bytes``, ``n_removed`` and ``n_spans``
     (maximal removed runs) are added, replacing columns of those names.
     Strings are judged on the input. NULL texts count as empty. NULL ids come
     after all others; rows with equal ids don't remove anything from each
@@ -293,7 +301,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     fragments = spark.read.parquet(f"{folder}/fragments")
     found = fragments.where("cell >= 0").groupBy("cell").applyInPandas(compare_fragments, "block int, packed binary")
     notes = fragments.where("cell = -1").unionByName(found.withColumn("cell", F.lit(0)))
-    cleaned = texts.cogroup(notes.groupBy("block")).applyInPandas(remove_passages, "digest binary, first long, kept binary, removed long, spans long")
+    cleaned = texts.cogroup(notes.groupBy("block")).applyInPandas(
+        lambda pdf, n: remove_passages(pdf, n, whole_characters), "digest binary, first long, kept binary, removed long, spans long"
+    )
 
     bytes_ = F.octet_length(whole(text)).cast("long")
     # A later copy of a whole text has nothing of its own.
