@@ -9,10 +9,13 @@ split into the intervals (0, 1], (1, 2], (2, 4], (4, 8] ..., so that texts
 share points as far as their weights overlap. Once a run's next point lies
 above all registers it is done, which for most runs is after the first.
 
-Texts that agree in a band of registers are candidates. Candidates are
-gathered into components and compared there by multiset overlap. Large
-components are compared with one central text first; only texts unlike it go
-on to be compared with all others, block by block.
+Texts that agree in a band of registers are compared by their sketches, one
+byte for each register: first with the band's smallest text, then, where they
+are unlike it, with the band's others. Texts whose sketches are far apart go no
+further, so texts that share no more than a template stay apart. The others
+form groups and are compared there by multiset overlap. Large groups are
+compared with one central text first; only texts unlike it go on to be compared
+with all others, block by block.
 """
 
 from __future__ import annotations
@@ -28,15 +31,18 @@ from pyspark.sql import functions as F
 
 from hopper.llm import components
 from hopper.llm.text import WORD, whole, words
-from hopper.session import new_workspace
+from hopper.session import new_workspace, remove_own_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE = 5
-#: Twenty-six bands of five registers miss a pair of similarity 0.8 three times in 100,000.
-BANDS, ROWS = 26, 5
-#: Texts compared with each other in one task.
-BLOCK = 256
+#: With these bands a pair of similarity 0.8 is missed about twice in 10,000 times,
+#: and one of 0.42 is a candidate once in ten.
+REGISTERS, BANDS, ROWS = 128, 48, 7
+#: Candidates whose sketches agree less are unlike. A pair of similarity 0.8 agrees less once in a hundred million times.
+LIKE = 0.6
+#: Texts, and sketches, compared with each other in one task.
+BLOCK, SKETCHES = 256, 4096
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,7 +65,7 @@ def shingles(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[starts], run[starts]
 
 
-def bag_minhash(text: np.ndarray, run: np.ndarray, texts: int, registers: int = BANDS * ROWS) -> np.ndarray:
+def bag_minhash(text: np.ndarray, run: np.ndarray, texts: int, registers: int = REGISTERS) -> np.ndarray:
     """The registers of each text; infinite for texts without words."""
     key = mix(run ^ mix(text.astype(np.uint64)))
     _, first, weight = np.unique(key, return_index=True, return_counts=True)
@@ -91,15 +97,28 @@ def bag_minhash(text: np.ndarray, run: np.ndarray, texts: int, registers: int =
     return found
 
 
+def band_registers() -> np.ndarray:
+    """The registers of each band: shuffled registers dealt out ROWS at a time, again and again."""
+    rounds = -(-BANDS // (REGISTERS // ROWS))
+    order = np.random.default_rng(7)
+    dealt = [order.permutation(REGISTERS)[: REGISTERS // ROWS * ROWS].reshape(-1, ROWS) for _ in range(rounds)]
+    return np.concatenate(dealt)[:BANDS]
+
+
 def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One hash per band; texts without words have none to share."""
-    bits = signature.view(np.uint64).reshape(len(signature), BANDS, ROWS)
+    """One hash per band."""
+    bits = signature.view(np.uint64)[:, band_registers()]
     key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bits.shape[:2])
     for row in range(ROWS):
         key = mix(key * np.uint64(31) + bits[:, :, row])
     return key.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> list[bytes]:
+    """One byte for each register; unlike registers agree once in 256 times."""
+    return [row.tobytes() for row in mix(signature.view(np.uint64)).astype(np.uint8)]
+
+
 def _bands(batches):
     for pdf in batches:
         lengths = pdf["words"].map(len).to_numpy(np.int64)
@@ -109,8 +128,10 @@ def _bands(batches):
             rows = pdf[part == p]
             size = lengths[part == p]
             hashes = np.concatenate([*rows["words"], np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
-            keys = band_keys(bag_minhash(*shingles(hashes, size), len(rows)))
-            yield pd.DataFrame({"digest": rows["digest"], "id": rows["id"], "bands": [k if n else k[:0] for k, n in zip(keys, size)]})
+            signature = bag_minhash(*shingles(hashes, size), len(rows))
+            # Texts without words have no bands to share.
+            bands = [k if n else k[:0] for k, n in zip(band_keys(signature), size)]
+            yield pd.DataFrame({"digest": rows["digest"], "id": rows["id"], "bands": bands, "sketch": sketches(signature)})
 
 
 def elements(text: str) -> np.ndarray:
@@ -163,6 +184,18 @@ def spanning(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int]]:
     return kept
 
 
+def signed_texts(documents: DataFrame, folder: str, id_column: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Each row's text digest, bands and sketch; and the distinct texts, each numbered as a node."""
+    spark = documents.sparkSession
+    digest = F.unhex(F.md5(whole(text).cast("binary")))
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), digest.alias("digest"), F.transform(words(text), lambda w: F.xxhash64(w)).alias("words"))
+    rows.mapInPandas(_bands, "digest binary, id long, bands array<long>, sketch binary").write.parquet(f"{folder}/signed")
+    signed = spark.read.parquet(f"{folder}/signed")
+    nodes = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    nodes.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/nodes")
+    return signed, spark.read.parquet(f"{folder}/nodes")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """(doc_id, class_id, digest, leader) for each row: documents of a class are linked by similar texts.
 
@@ -176,33 +209,25 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     spark = documents.sparkSession
     folder = new_workspace(spark, "near-duplicates")
     digest = F.unhex(F.md5(whole(text).cast("binary")))
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), digest.alias("digest"), F.transform(words(text), lambda w: F.xxhash64(w)).alias("words"))
-    rows.mapInPandas(_bands, "digest binary, id long, bands array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
-
-    # Equal texts become one node with a number of its own.
-    nodes = signed.groupBy("digest").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
-    nodes.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    signed, nodes = signed_texts(documents, folder, id_column, text)
 
-    bands = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = bands.join(hubs, "band").groupBy("node", "hub").agg(F.count("*").alias("shared"))
-    met.write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
-    grouped = components.connected_components(met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), f"{folder}/candidates")
+    work = f"{folder}/work"
+    met = _meetings(nodes, f"{work}/met")
+    _like_sketches(met).write.parquet(f"{work}/like")
+    grouped = components.connected_components(spark.read.parquet(f"{work}/like"), f"{work}/candidates")
     degree = met.groupBy("node").agg(F.sum("shared").alias("degree"))
     sizes = grouped.join(degree, "node").groupBy("component").agg(F.count("*").alias("size"), F.max_by("node", "degree").alias("centre"))
     grouped = grouped.join(sizes, "component").join(nodes.select("node", "digest"), "node")
     texts = documents.select(digest.alias("digest"), whole(text).alias("text")).join(grouped, "digest")
-    texts.groupBy("node").agg(*(F.first(c).alias(c) for c in ("component", "size", "centre", "text"))).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    texts.groupBy("node").agg(*(F.first(c).alias(c) for c in ("component", "size", "centre", "text"))).write.parquet(f"{work}/texts")
+    texts = spark.read.parquet(f"{work}/texts")
 
     links = _links_to_centre(texts, threshold)
-    links.write.parquet(f"{folder}/central")
-    central = spark.read.parquet(f"{folder}/central")
+    links.write.parquet(f"{work}/central")
+    central = spark.read.parquet(f"{work}/central")
     links = central.unionByName(_links_in_blocks(texts, central, threshold))
     classes = components.connected_components(links, f"{folder}/classes")
+    remove_own_folder(spark, work)
 
     placed = nodes.join(classes, "node", "left").select("digest", "first", F.coalesce("component", "node").alias("class"))
     order = F.struct(F.coalesce("first", F.lit((1 << 63) - 1)), "digest")
@@ -243,26 +268,80 @@ def _links_to_centre(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links_in_blocks(texts: DataFrame, central: DataFrame, threshold: float) -> DataFrame:
-    """Links among the texts that are not linked to a centre, and from them to all others.
-
-    A component's open texts fill blocks 0 to q-1, its linked ones the p
-    blocks after; a pair of blocks meets in a task if one of them is open.
-    """
+    """Links among the texts that are not linked to a centre, and from them to all others."""
     linked = central.select(F.col("a").alias("node"), F.lit(True).alias("linked"))
     marked = texts.join(linked, "node", "left").withColumn("open", F.col("linked").isNull() & ~((F.col("size") > BLOCK) & (F.col("node") == F.col("centre"))))
-    count = marked.groupBy("component").agg(F.count_if("open").alias("o"), F.count_if(~F.col("open")).alias("l")).where("o > 0")
-    count = count.select("component", F.ceil(F.col("o") / BLOCK).alias("q"), F.ceil(F.col("l") / BLOCK).alias("p"))
-    deal = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1)))
-    own = F.when(F.col("open"), deal(F.col("q"))).otherwise(F.col("q") + deal(F.col("p")))
-    placed = marked.join(count, "component").withColumn("own", own)
-    partner = F.explode(F.sequence(F.lit(0), F.when(F.col("open"), F.col("q") + F.col("p")).otherwise(F.col("q")) - 1))
-    pairs = placed.withColumn("partner", partner).select(
-        "component", F.least("own", "partner").alias("i"), F.greatest("own", "partner").alias("j"), "node", "text"
-    )
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         node = pdf["node"].to_numpy()
         found = spanning(*similar_pairs(pdf["text"].tolist(), threshold), len(node)) if len(node) > 1 else []
         return pd.DataFrame({"a": [node[x] for x, _ in found], "b": [node[y] for _, y in found]}, dtype="int64")
 
+    pairs = _pairs_of_blocks(marked, "component", BLOCK).select("component", "i", "j", "node", "text")
     return pairs.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def _pairs_of_blocks(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal each group's rows (node, open) into blocks and pair the blocks: columns i and j are added.
+
+    A group's open rows fill blocks 0 to q-1, its others the p blocks after;
+    a pair of blocks meets if one of them is open. Groups without open rows drop out.
+    """
+    count = rows.groupBy(group).agg(F.count_if("open").alias("o"), F.count_if(~F.col("open")).alias("l")).where("o > 0")
+    count = count.select(group, F.ceil(F.col("o") / size).alias("q"), F.ceil(F.col("l") / size).alias("p"))
+    deal = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1)))
+    own = F.when(F.col("open"), deal(F.col("q"))).otherwise(F.col("q") + deal(F.col("p")))
+    partner = F.explode(F.sequence(F.lit(0), F.when(F.col("open"), F.col("q") + F.col("p")).otherwise(F.col("q")) - 1))
+    placed = rows.join(count, group).withColumn("own", own).withColumn("partner", partner)
+    return placed.withColumn("i", F.least("own", "partner")).withColumn("j", F.greatest("own", "partner"))
+
+
+def _meetings(nodes: DataFrame, folder: str) -> DataFrame:
+    """Each node with the smallest node (hub) of every band that it shares.
+
+    ``shared`` counts the bands, ``like`` tells whether the two sketches are alike.
+    """
+    bands = nodes.select("node", F.explode("bands").alias("band"))
+    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = bands.join(hubs, "band").groupBy("node", "hub").agg(F.count("*").alias("shared"))
+    sketch = nodes.select("node", "sketch")
+    met = met.join(sketch, "node").join(sketch.select(F.col("node").alias("hub"), F.col("sketch").alias("other")), "hub")
+
+    def judge(batches):
+        for pdf in batches:
+            agree = _bytes(pdf["sketch"]) == _bytes(pdf["other"])
+            yield pdf.drop(columns="other").assign(like=agree.mean(axis=1) >= LIKE)
+
+    met.mapInPandas(judge, "hub long, node long, shared long, sketch binary, like boolean").write.parquet(folder)
+    return nodes.sparkSession.read.parquet(folder)
+
+
+def _bytes(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), REGISTERS)
+
+
+def _like_sketches(met: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all nodes which share a band and have like sketches.
+
+    A node is linked to the smallest hub that it is like, and that hub to the
+    node's other ones, which makes about one link for each node. Nodes unlike
+    a hub are compared with all others that met it.
+    """
+    like = met.where("like")
+    top = like.groupBy("node").agg(F.min("hub").alias("b"))
+    between = like.join(top, "node").select(F.col("hub").alias("a"), "b")
+    links = top.select(F.col("node").alias("a"), "b").unionByName(between).where("a <> b").distinct()
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        node, own, group = pdf["node"].to_numpy(), _bytes(pdf["sketch"]), np.arange(len(pdf))
+        found = []
+        for x in np.flatnonzero(pdf["open"]):
+            near = np.flatnonzero((own == own[x]).mean(axis=1) >= LIKE)
+            joined, first = np.unique(group[near], return_index=True)
+            if len(joined) > 1:
+                found += [(node[x], node[y]) for y in near[first] if group[y] != group[x]]
+                group[np.isin(group, joined)] = joined[0]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    pairs = _pairs_of_blocks(met.withColumn("open", ~F.col("like")), "hub", SKETCHES).select("hub", "i", "j", "node", "open", "sketch")
+    return links.unionByName(pairs.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long"))

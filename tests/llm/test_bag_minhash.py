@@ -80,6 +80,26 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
     assert got == full_classes(rows)
 
 
+def test_texts_that_share_only_a_template_stay_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bm, "SKETCHES", 64)
+    rng = np.random.default_rng(5)
+    template = " ".join(f"t{i}" for i in range(60))
+    own = [" ".join(f"u{x}" for x in rng.integers(0, 1 << 40, 38)) for _ in range(800)]
+    rows = [(i, f"{template} {o}") for i, o in enumerate(own)] + [(1000 + i, f"{template} {o} end") for i, o in enumerate(own[:50])]
+    assert 0.35 < similarity(bag(rows[0][1]), bag(rows[1][1])) < 0.5
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    _, nodes = bm.signed_texts(df, scratch + "/signed")
+    met = bm._meetings(nodes, scratch + "/met")
+    # Most share a band with some other text, but their sketches tell them apart.
+    assert met.where("node <> hub").select("node").distinct().count() > 600
+    text = {r.node: r.first % 1000 for r in nodes.collect()}
+    links = {(r.a, r.b) for r in bm._like_sketches(met).collect()}
+    assert {text[a] for a, b in links if text[a] == text[b]} == set(range(50))
+    assert len({frozenset(p) for p in links if text[p[0]] != text[p[1]]}) < 40
+    got = {r.doc_id: r.class_id for r in bm.near_duplicates(df).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+
+
 def test_odd_rows(spark):
     rows = [(5, None, 1), (4, "", 1), (3, "a b", 1), (2, "a  b", 1), (2, "c", 1), (None, "c", 1), (None, "z", 1), (7, "q " * 30_000, 1), (7, "q " * 30_000, 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, digest int")
