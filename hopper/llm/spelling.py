@@ -6,10 +6,10 @@ that one edit can reach, are reused for the prefix that a listed word shares
 with the one before it. Once every cell of a row exceeds one edit, all words
 with that prefix are skipped.
 
-Of two words one edit apart, the first halves are equal or the last halves
-are. So the vocabulary is dealt into lists of words that share one or the
-other, and each list is sorted and scanned in a task: no task sees the whole
-vocabulary.
+The vocabulary is cut into many lists: one edit lies within one of a word's
+four parts, so two words one edit apart share all before and after that part.
+Words that share so much form a list, whose differing parts are sorted and
+scanned. No task sees the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import groupby, product
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,6 +28,8 @@ from hopper.llm.text import whole
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Parts that a word is cut into to find its lists.
+PARTS = 4
 #: A word: a run of letters, those of Latin-1 included.
 RUN = "[a-zÀ-ÿ]+"
 
@@ -37,37 +40,50 @@ def lower_runs(text: str | Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(RUN), F.lit(0))
 
 
+def _band_steps() -> dict[tuple, list[tuple]]:
+    """The next row of the edit matrix for each row, by which of the word's three characters in the band match.
+
+    A row holds the edits between a listed word's first d characters and the
+    first d-1, d and d+1 of the other word; 2 stands for 2 and more.
+    """
+    def step(row: tuple, a: bool, b: bool, c: bool) -> tuple:
+        first = min(row[0] + (not a), row[1] + 1)
+        second = min(row[1] + (not b), row[2] + 1, first + 1)
+        return min(first, 2), min(second, 2), min(row[2] + (not c), second + 1, 2)
+
+    return {row: [step(row, *match) for match in product((False, True), repeat=3)] for row in product(range(3), repeat=3)}
+
+
+STEPS = _band_steps()
+
+
 def near_pairs(words: list[str]) -> Iterator[tuple[str, str]]:
     """All pairs of ``words``, sorted and distinct, that are exactly one edit apart."""
-    common = [0, *(_shared(a, b) for a, b in zip(words, words[1:])), 0]
+    common, far = [0, *(_shared(a, b) for a, b in zip(words, words[1:])), 0], (2, 2, 2)
     for at, word in enumerate(words):
-        # rows[d]: edits from the listed word's first d characters to the first d-1, d and d+1 of ``word``; 2 is too many.
-        rows = [(2, 0, 1), *[(1, 0, 1)] * (len(word) - 1), (1, 0, 2)]
+        size, padded = len(word), f"\0{word}\0\0"
+        rows = [(2, 0, 1), *[(1, 0, 1)] * size]
         other, keep = at + 1, common[at + 1]
         while other < len(words):
             listed = words[other]
             del rows[keep + 1 :]
-            while len(rows) <= len(listed) and min(rows[-1]) < 2:
-                rows.append(_next_row(rows[-1], word, len(rows), listed[len(rows) - 1]))
-            if min(rows[-1]) < 2:
-                gap = len(word) - len(listed)
-                if -1 <= gap <= 1 and rows[-1][gap + 1] == 1:
-                    yield word, listed
-                other += 1
-                keep = common[other]
-            else:
+            row = rows[-1]
+            for d in range(keep + 1, min(len(listed), size + 1) + 1):
+                c = listed[d - 1]
+                row = STEPS[row][4 * (padded[d - 1] == c) + 2 * (padded[d] == c) + (padded[d + 1] == c)]
+                rows.append(row)
+                if row == far:
+                    break
+            if row == far:
                 # No word with this prefix can be near.
                 other = bisect_right(words, listed[: len(rows) - 1] + "\U0010ffff", other + 1)
                 keep = _shared(listed, words[other]) if other < len(words) else 0
-
-
-def _next_row(row: tuple[int, int, int], word: str, d: int, c: str) -> tuple[int, int, int]:
-    """The row after ``row`` for the listed word's character ``c`` at place ``d``, counted from 1."""
-    size = len(word)
-    first = min(row[0] + (word[d - 2] != c), row[1] + 1) if 2 <= d <= size + 1 else row[1] + 1 if d == 1 else 2
-    second = min(row[1] + (word[d - 1] != c), row[2] + 1, first + 1) if d <= size else 2
-    third = min(row[2] + (word[d] != c), second + 1) if d < size else 2
-    return first, second, third
+                continue
+            gap = size - len(listed)
+            if -1 <= gap <= 1 and row[gap + 1] == 1:
+                yield word, listed
+            other += 1
+            keep = min(common[other], len(rows) - 1)
 
 
 def _shared(a: str, b: str) -> int:
@@ -80,40 +96,42 @@ def _shared(a: str, b: str) -> int:
 
 def one_edit_apart(vocabulary: DataFrame) -> DataFrame:
     """All pairs (word, near), in both directions, of distinct words that are one edit apart."""
+    length = F.length("word")
 
     def lists(size: Column) -> list[Column]:
-        """For a pair whose shorter word has ``size`` characters: the list by first half, and by last half."""
-        half = F.floor(size / 2).cast("int")
-        backward = F.reverse("word")
+        """The lists for pairs whose shorter word has ``size`` characters, one for each part that the edit can lie in."""
+        cuts = [F.floor(size * k / PARTS).cast("int") for k in range(PARTS + 1)]
         return [
-            F.struct(F.concat_ws(" ", F.lit("first"), size, F.substring("word", F.lit(1), half)).alias("list"), F.col("word").alias("spelled")),
-            F.struct(F.concat_ws(" ", F.lit("last"), size, F.substring(backward, F.lit(1), half)).alias("list"), backward.alias("spelled")),
+            F.struct(
+                F.concat_ws(" ", size, F.lit(k), F.substring("word", F.lit(1), before)).alias("head"),
+                F.substring("word", length - size + after + 1, size - after).alias("tail"),
+                F.substring("word", before + 1, length - size + after - before).alias("part"),
+            )
+            for k, (before, after) in enumerate(zip(cuts, cuts[1:]))
         ]
 
-    length = F.length("word")
     # A word can be the shorter one of a pair, or the longer one.
     dealt = vocabulary.where(length > 0).select(F.explode(F.array(*lists(length), *lists(length - 1))).alias("x")).select("x.*")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name, words = None, []
-
-        def pairs() -> Iterator[tuple[str, str]]:
-            turn = -1 if name and name.startswith("last") else 1
-            for a, b in near_pairs(sorted(set(words))):
-                yield a[::turn], b[::turn]
-                yield b[::turn], a[::turn]
-
-        for pdf in batches:
-            found = []
-            for own, rows in pdf.groupby("list", sort=False)["spelled"]:
-                if own != name:
-                    found += pairs()
-                    name, words = own, []
-                words += rows.tolist()
-            yield pd.DataFrame(found, columns=["word", "near"], dtype="str")
-        yield pd.DataFrame(list(pairs()), columns=["word", "near"], dtype="str")
-
-    return dealt.repartition("list").sortWithinPartitions("list").mapInPandas(scan, "word string, near string").distinct()
+        rows = ((r for pdf in batches for r in zip(pdf["head"], pdf["tail"], pdf["part"])))
+        found = []
+        for (head, tail), own in groupby(rows, key=lambda r: r[:2]):
+            parts = [part for _, _, part in own]
+            if len(parts) > 1:
+                start = head.rpartition(" ")[2]
+                found += [(start + a + tail, start + b + tail) for a, b in near_pairs(sorted(parts))]
+            if len(found) > 50_000:
+                yield _both_ways(found)
+                found = []
+        yield _both_ways(found)
+
+    ordered = dealt.repartition("head", "tail").sortWithinPartitions("head", "tail")
+    return ordered.mapInPandas(scan, "word string, near string").distinct()
+
+
+def _both_ways(pairs: list[tuple[str, str]]) -> pd.DataFrame:
+    return pd.DataFrame(pairs + [(b, a) for a, b in pairs], columns=["word", "near"], dtype="str")
 
 
 def spelling_groups(words: DataFrame, folder: str, column: str = "word", min_length: int = 5, min_count: int = 3, ratio: float = 2) -> DataFrame:
