@@ -97,7 +97,7 @@ def write_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, "write-overwrite")
     path = wh.path("raw.cust_accounts")
     sinks.write_overwrite(table(spark, tables_dir, "cust_accounts"), path, "raw.cust_accounts", LOAD_TIME, wh.load_log)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     late = table(spark, tables_dir, "serials").where(F.col("LAST_UPD_DT") > F.lit("2024-09-30 23:59:59").cast("timestamp_ntz"))
     sinks.write_append(late, path, "raw.serials", LOAD_TIME, wh.load_log)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def write_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def write_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "serials"), path, "raw.serials", SERIAL_KEYS, wh, SERIAL_ORDER,
         LOAD_TIME, wh.load_log, current=table(spark, tables_dir, "raw_serials"),
     )
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def merge_by_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, "snapshot")
     path = wh.path("bronze.cust_accounts")
     sinks.table_snapshot(table(spark, tables_dir, "cust_accounts"), path)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def truncate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def truncate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
     sinks.truncate_table(spark, path)
     sinks.truncate_table(spark, wh.path("raw.not_there"))
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,17 +179,17 @@ def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = wh.path("raw.serials")
     df, rows = R.full_refresh_extract(spark, source(tables_dir, "serials"), "CUST_ID", parallelism=3)
     sinks.write_overwrite(df, path, "raw.serials", LOAD_TIME, wh.load_log)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed serials appended to the Raw copy in append mode."""
     wh = warehouse(spark, "append-load")
     path = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
-    mark = marks.mark_value(spark.read.parquet(path), "LAST_UPD_DT", LOOKBACK_DAYS)
+    mark = marks.mark_value(sinks.read_target(spark, path), "LAST_UPD_DT", LOOKBACK_DAYS)
     rows = R.incremental_extract(spark, source(tables_dir, "serials"), INCREMENTAL_CONDITION, mark)
     sinks.write_append(rows, path, "raw.serials", LOAD_TIME, wh.load_log)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     mark = marks.mark_value(current, "LAST_UPD_DT", LOOKBACK_DAYS)
     rows = R.incremental_extract(spark, source(tables_dir, "serials"), INCREMENTAL_CONDITION, mark)
     sinks.write_merge(rows, path, "raw.serials", SERIAL_KEYS, wh, SERIAL_ORDER, LOAD_TIME, wh.load_log, current=current)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def batched_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def customer_domain_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = _entity(spark, tables_dir, "raw.cust_accounts")
     path = wh.path(spec.target_table)
     PL.load_entity(spark, spec, source(tables_dir, "cust_accounts"), wh, process_secrets(), LOAD_TIME, wh.load_log, path)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def protect_and_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +244,7 @@ def protect_and_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = wh.path(spec.target_table)
     PL.protect_and_write(table(spark, tables_dir, "serials"), spec, path, wh, process_secrets(), LOAD_TIME, wh.load_log)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def load_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = _entity(spark, tables_dir, "bronze.serials")
     path = wh.path(spec.target_table)
     runs.snapshot_entity(spark, table(spark, tables_dir, "raw_serials"), path)
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def raw_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:

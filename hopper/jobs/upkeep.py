@@ -28,7 +28,7 @@ def source_delete_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "serials"), path, SERIAL_KEYS, wh, wh.path("raw.serials_deleted"),
         current=table(spark, tables_dir, "raw_serials"),
     )
-    return spark.read.parquet(path)
+    return sinks.read_target(spark, path)
 
 
 def merge_into_bucketed_target(spark: SparkSession, tables_dir: str) -> DataFrame:

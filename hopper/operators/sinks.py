@@ -1,10 +1,10 @@
 """Writers for Raw and Bronze tables, each returning its load statistics.
 
-Targets are Parquet folders. Row counts come from ``Observation`` metrics
-collected by the write itself, so the data is read once per write. Writes
-that must read the target they replace (merge, status updates) stage the
-new contents first and only then overwrite, because a Parquet folder
-cannot be overwritten while it is being read.
+Every write makes a new version of its target (:mod:`hopper.operators.versions`)
+and puts it in force when it is complete: until then, and if the write fails,
+readers see the old rows. So a merge can read the target while it writes the
+result, without a staged copy. Row counts come from ``Observation`` metrics
+collected by the write itself, so the data is read once per write.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hopper.functions.columns import (
     LOAD_TIME_COLUMN,
@@ -25,9 +25,10 @@ from hopper.functions.columns import (
     normalize_strings,
 )
 from hopper.operators import merge as M
+from hopper.operators import versions as V
 from hopper.operators.compare import refuse_new_columns
 from hopper.operators.audit import APPEND, MERGE, OVERWRITE, LoadStats, append_log, write_time
-from hopper.session import is_table, reads_path
+from hopper.session import is_table, list_files
 from hopper.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -43,39 +44,45 @@ def prepare(
     return add_load_timestamp(out, load_time, LOAD_TIME_COLUMN)
 
 
-def _observed_write(df: DataFrame, path: str, mode: str, partition_by=None, **options) -> int:
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
-
 def read_target(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path``, its month code as text also where it names folders."""
-    if partitioned_by(spark, path, MONTH_CODE_COLUMN):
-        return read_partitioned(spark, path, MONTH_CODE_COLUMN)
-    return spark.read.parquet(path)
+    return V.read(spark, path)
 
 
-def store(df: DataFrame, path: str, mode: str) -> int:
+def _observed_append(df: DataFrame, path: str) -> int:
+    """Append to a plain table; returns the rows written."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return int(obs.get["rows"])
+
+
+def store(df: DataFrame, path: str, mode: str, action: str | None = None) -> int:
     """Write ``df`` in the layout that the target has already; returns the rows written.
 
     Targets in month folders stay so, also when nothing is left in them.
     """
-    spark = df.sparkSession
-    if not (is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN)):
-        return _observed_write(df, path, mode)
-    if MONTH_CODE_COLUMN not in df.columns:
-        raise ValueError(f"{path} is stored by month; the rows have no {MONTH_CODE_COLUMN}")
-    months = df.withColumn(MONTH_CODE_COLUMN, F.col(MONTH_CODE_COLUMN).cast("string")).hint("rebalance", MONTH_CODE_COLUMN)
-    rows = _observed_write(months, path, mode, [MONTH_CODE_COLUMN], partitionOverwriteMode="static")
-    if mode == "overwrite" and not rows:
-        empty = spark.createDataFrame([], df.drop(MONTH_CODE_COLUMN).schema)
-        empty.write.mode("overwrite").parquet(f"{path}/{MONTH_CODE_COLUMN}=__HIVE_DEFAULT_PARTITION__")
+    return store_all([df], path, mode, action)[0]
+
+
+def store_all(frames: list[DataFrame], path: str, mode: str, action: str | None = None) -> list[int]:
+    """Write several DataFrames one after the other as one change of the target; returns the rows of each."""
+    spark, schema = frames[0].sparkSession, frames[0].schema
+    months = is_table(spark, path) and V.by_month(spark, path)
+    if months:
+        if MONTH_CODE_COLUMN not in schema.names:
+            raise ValueError(f"{path} is stored by month; the rows have no {MONTH_CODE_COLUMN}")
+        schema = StructType([StructField(f.name, StringType()) if f.name == MONTH_CODE_COLUMN else f for f in schema])
+    parts, rows = [], []
+    try:
+        for df in frames:
+            written, metrics = V.write_files(df, path, months)
+            parts += written
+            rows.append(int(metrics["rows"]))
+        publish = (lambda now: (parts, sum(rows))) if mode == "overwrite" else (lambda now: ([*(now.parts if now else ()), *parts], (now.rows if now else 0) + sum(rows)))
+        V.publish(spark, path, action or mode, schema, publish, months)
+    except BaseException:
+        V.discard(spark, path, parts)
+        raise
     return rows
 
 
@@ -97,8 +104,7 @@ def write_overwrite(
     spark = df.sparkSession
     if month_column is None and "IA_INSERT_DT" in df.columns and MONTH_CODE_COLUMN not in df.columns:
         # A target in month folders needs the code even if the caller asks for none.
-        by_month = is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN)
-        month_column = "IA_INSERT_DT" if by_month else None
+        month_column = "IA_INSERT_DT" if is_table(spark, path) and V.by_month(spark, path) else None
     rows = store(prepare(df, load_time, month_column), path, "overwrite")
     stats = LoadStats(table_name, OVERWRITE, rows, rows, 0, write_time())
     append_log(df.sparkSession, log_path, [stats])
@@ -194,10 +200,7 @@ def write_merge(
     """Upsert ``df`` into the target on ``keys``.
 
     ``current`` is the target's present contents (read from ``path`` when
-    None). When ``current`` reads the target's own files, the merged result
-    is staged completely before the target is replaced; when it comes from
-    elsewhere (a new version written to a new place), the result is written
-    to ``path`` directly, one full write instead of two. A merge that creates its target returns None and logs nothing.
+    None). A merge that creates its target returns None and logs nothing.
     Duplicate source keys raise unless ``order_by`` picks the winner. Source
     columns the target lacks raise, except ``own_columns``, which the load
     added itself: an older target may lack them, so they are left out and logged.
@@ -207,13 +210,14 @@ def write_merge(
     (:func:`write_merge_by_partition`).
     """
     spark = df.sparkSession
-    if current is None and month_column and is_table(spark, path) and partitioned_by(spark, path, MONTH_CODE_COLUMN):
+    if current is None and month_column and is_table(spark, path) and V.by_month(spark, path):
         return write_merge_by_partition(
             df, path, table_name, keys, warehouse, MONTH_CODE_COLUMN, order_by, load_time, log_path,
             month_column, protect, own_columns,
         )
-    if current is None and is_table(spark, path):
-        current = read_target(spark, path)
+    base = V.present(spark, path) if current is None else None
+    if base is not None:
+        current = V.read(spark, path, base)
     if current is not None:
         refuse_new_columns(df.drop(*(own_columns or [])), current)
     source = prepare(df, load_time, month_column)
@@ -222,7 +226,7 @@ def write_merge(
     applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
         if current is None:
-            applied.write.mode("overwrite").parquet(path)
+            store(applied, path, "overwrite", MERGE)
             return None
         applied, keys = _align(applied, current), spelled(keys, current.columns)
         with_keys = applied.where(M.key_present(keys))
@@ -232,21 +236,10 @@ def write_merge(
         final = M.apply_to_target(current, with_keys, keys).unionByName(
             inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean"))
         )
-        obs = Observation()
-        final = final.observe(
-            obs,
-            F.count_if(F.col(M.MATCHED)).alias("updated"),
-            F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
-        ).drop(M.MATCHED)
-        if reads_path(current, path):
-            staged_path = warehouse.staging("merge-result")
-            final.write.mode("overwrite").parquet(staged_path)
-            store(spark.read.parquet(staged_path), path, "overwrite")
-            warehouse.drop_staging(staged_path)
-        else:
-            store(final, path, "overwrite")
+        counts = [F.count_if(F.col(M.MATCHED)).alias("updated"), F.count_if(F.col(M.MATCHED).isNull()).alias("inserted")]
+        found = _publish_merged(final, path, *counts, columns=current.columns, based_on=base)
         stats = LoadStats(
-            table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time()
+            table_name, MERGE, source_rows, int(found["inserted"]), int(found["updated"]), write_time()
         )
         append_log(spark, log_path, [stats])
         return stats
@@ -254,6 +247,22 @@ def write_merge(
         warehouse.drop_staging(applied_path)
 
 
+def _publish_merged(
+    merged: DataFrame, path: str, *counts, columns: list[str], based_on: V.Version | None, kept: list[str] | None = None
+) -> dict:
+    """Write merged rows as the next version, beside the ``kept`` months of the last; returns the observed counts."""
+    spark, months = merged.sparkSession, kept is not None
+    schema = StructType([merged.schema[c] for c in columns])
+    observed = Observation()
+    rows = merged.observe(observed, *counts).select(*columns)
+    parts, written = V.write_files(rows, path, months)
+    found = observed.get
+    # A merge by month writes only some of the rows; inserts are all that it adds.
+    total = based_on.rows + int(found["inserted"]) if months else int(written["rows"])
+    V.publish(spark, path, MERGE, schema, lambda _: ([*(kept or []), *parts], total), months, based_on, parts)
+    return found
+
+
 def write_merge_by_partition(
     df: DataFrame,
     path: str,
@@ -274,15 +283,14 @@ def write_merge_by_partition(
     A partition is touched when a matched row leaves or changes in it or a
     winner enters it. Only the key and partition columns of the whole target
     are scanned (a semi-join with the staged winners finds the matched rows);
-    touched partitions are then read in full by partition pruning, merged,
-    staged once, and written back with dynamic partition overwrite. A
-    touched partition left without rows is overwritten with an empty file
-    set. Untouched partitions keep their files.
+    touched partitions are then read in full by partition pruning, merged and
+    written once. The new version has these months in place of the old ones,
+    all at once, and the untouched months' own files.
     """
     spark = df.sparkSession
     source = prepare(df, load_time, month_column)
-    part_type = source.schema[partition_column].dataType.simpleString()
-    target = read_partitioned(spark, path, partition_column, part_type)
+    base = V.present(spark, path)
+    target = V.read(spark, path, base)
     refuse_new_columns(df.drop(*(own_columns or [])), target)
     keys, order_by = spelled(keys, source.columns), spelled(order_by, source.columns)
     applied_path = warehouse.staging("pmerge-source")
@@ -305,33 +313,14 @@ def write_merge_by_partition(
         updated = M.apply_to_target(current, with_keys, keys)
         inserts = with_keys.join(hits.select(*keys).distinct(), keys, "left_anti").unionByName(no_keys)
         merged = updated.unionByName(inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean")))
-        merged_path = warehouse.staging("pmerge-result")
-        obs = Observation()
-        merged.observe(
-            obs,
-            F.count_if(F.col(M.MATCHED)).alias("updated"),
-            F.count_if(F.col(M.MATCHED).isNull()).alias("inserted"),
-        ).drop(M.MATCHED).hint("rebalance", partition_column).write.mode("overwrite").partitionBy(
-            partition_column
-        ).parquet(merged_path)
-        result = read_partitioned(spark, merged_path, partition_column, part_type).select(*target.columns)
-        filled = {r[0] for r in result.select(partition_column).distinct().collect()}
-        result.hint("rebalance", partition_column).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(partition_column).parquet(path)
-        empty_schema = target.drop(partition_column).schema
-        for part in touched:
-            if part in filled:
-                continue
-            value = "__HIVE_DEFAULT_PARTITION__" if part is None else part
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{path}/{partition_column}={value}"
-            )
+        counts = [F.count_if(F.col(M.MATCHED)).alias("updated"), F.count_if(F.col(M.MATCHED).isNull()).alias("inserted")]
+        names = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if t is None else t}" for t in touched}
+        kept = [p for p in base.parts if p.rpartition("/")[2] not in names]
+        found = _publish_merged(merged, path, *counts, columns=target.columns, based_on=base, kept=kept)
         stats = LoadStats(
-            table_name, MERGE, source_rows, int(obs.get["inserted"]), int(obs.get["updated"]), write_time()
+            table_name, MERGE, source_rows, int(found["inserted"]), int(found["updated"]), write_time()
         )
         warehouse.drop_staging(hits_path)
-        warehouse.drop_staging(merged_path)
         append_log(spark, log_path, [stats])
         return stats
     finally:
@@ -385,8 +374,8 @@ def write_merge_bucketed(
 
 def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     """True when the table at ``path`` is stored in ``column=value`` folders."""
-    from hopper.session import list_files
-
+    if column == MONTH_CODE_COLUMN:
+        return V.by_month(spark, path)
     return any(name.startswith(f"{column}=") for name in list_files(spark, path))
 
 
@@ -396,18 +385,14 @@ def read_partitioned(spark: SparkSession, path: str, partition_column: str, part
     Partition values live in folder names; without a schema Spark would
     infer ``202403`` as an integer.
     """
+    if V.latest(spark, path):
+        return V.read(spark, path)
     inferred = spark.read.parquet(path).schema
     fields = [f for f in inferred.fields if f.name != partition_column]
-    schema = StructType(fields + [StructField(partition_column, _parse_type(partition_type), True)])
+    schema = StructType(fields).add(partition_column, partition_type)
     return spark.read.schema(schema).parquet(path)
 
 
-def _parse_type(name: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(name)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_column: str, mode: str = "overwrite") -> None:
     """Write ``df`` in ``column=value`` folders.
 
@@ -420,7 +405,10 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str, mode: str
 
 def table_snapshot(source: DataFrame, path: str) -> int:
     """Replace the target with an exact copy of ``source``; returns rows written."""
-    return _observed_write(source, path, "overwrite")
+    spark = source.sparkSession
+    parts, metrics = V.write_files(source, path)
+    V.publish(spark, path, "snapshot", source.schema, lambda _: (parts, int(metrics["rows"])), written=parts)
+    return int(metrics["rows"])
 
 
 def truncate_table(spark: SparkSession, path: str) -> bool:
@@ -443,14 +431,9 @@ def rewrite_table(
 ) -> DataFrame:
     """Apply ``change`` (DataFrame -> DataFrame) to a table and replace it.
 
-    The new contents are staged first, since a Parquet folder cannot be
-    overwritten while it is read.
+    ``current`` is the table's present contents where they are stored elsewhere.
     """
-    base = current if current is not None else read_target(spark, path)
-    staged = warehouse.staging("rewrite")
-    change(base).write.mode("overwrite").parquet(staged)
-    store(spark.read.parquet(staged), path, "overwrite")
-    warehouse.drop_staging(staged)
+    store(change(current if current is not None else read_target(spark, path)), path, "overwrite", "rewrite")
     return read_target(spark, path)
 
 
@@ -478,9 +461,9 @@ def remove_deleted(
     staged_path = warehouse.staging("deletions")
     keyed.select(*target.columns, "__gone").unionByName(unkeyed).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    removed = _observed_write(staged.where("__gone").drop("__gone"), removed_path, "append")
+    removed = _observed_append(staged.where("__gone").drop("__gone"), removed_path)
     if removed or current is not None:
-        store(staged.where("NOT __gone").drop("__gone"), path, "overwrite")
+        store(staged.where("NOT __gone").drop("__gone"), path, "overwrite", "deletions")
     warehouse.drop_staging(staged_path)
     return removed
 

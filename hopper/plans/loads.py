@@ -77,7 +77,7 @@ def batched_overwrite(
     ]
     if rows < threshold:
         stats = sinks.write_overwrite(df, path, table_name, load_time, log_path)
-        summary = spark.read.parquet(path).agg(*summary_cols).select(F.lit(1).alias("batchno"), "*")
+        summary = sinks.read_target(spark, path).agg(*summary_cols).select(F.lit(1).alias("batchno"), "*")
         return [stats], summary
     stage = warehouse.staging("batches")
     order = B.order_columns(order_column, keys)
@@ -88,19 +88,20 @@ def batched_overwrite(
     numbered = staged.withColumn(B.RANK, rank)
     by_month = is_table(spark, path) and sinks.partitioned_by(spark, path, sinks.MONTH_CODE_COLUMN)
     month = "IA_INSERT_DT" if by_month and "IA_INSERT_DT" in df.columns else None
-    out_stats = []
-    for batchno, start, end in B.batch_rank_bounds(total, batches):
+    parts = []
+    for _, start, end in B.batch_rank_bounds(total, batches):
         first, last = B.partitions_for(offsets, total, start, end)
         part = (
             numbered.where(F.col(B.PID).between(first, last))
             .where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end))
             .drop(B.PID, B.POS, B.RANK)
         )
-        mode = "overwrite" if batchno == 1 else "append"
-        written = sinks.store(sinks.prepare(part, load_time, month), path, mode)
-        out_stats.append(
-            LoadStats(table_name, OVERWRITE if batchno == 1 else APPEND, written, written, 0, write_time())
-        )
+        parts.append(sinks.prepare(part, load_time, month))
+    # One after the other, but in force together.
+    out_stats = [
+        LoadStats(table_name, APPEND if i else OVERWRITE, written, written, 0, write_time())
+        for i, written in enumerate(sinks.store_all(parts, path, "overwrite"))
+    ]
     append_log(spark, log_path, out_stats)
     summary = (
         numbered.withColumn("batchno", B.batch_of(F.col(B.RANK), total, batches))

@@ -78,7 +78,7 @@ def is_table(spark: SparkSession, path: str) -> bool:
         return True
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name == "_SUCCESS" or not name.startswith(("_", ".")):
+        if name in ("_SUCCESS", "_versions") or not name.startswith(("_", ".")):
             return True
     return False
 
@@ -96,3 +96,28 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears complete or not at all; False if ``path`` exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    return False

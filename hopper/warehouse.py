@@ -29,7 +29,9 @@ class Warehouse:
         return is_table(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        from hopper.operators import versions
+
+        return versions.read(self.spark, self.path(name))
 
     @property
     def load_log(self) -> str:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from hopper.jobs import control as J
+from hopper.operators import sinks
 from hopper.plans import control as C
 from tests.conftest import data_dir
 
@@ -141,7 +142,7 @@ def test_strict_run_stops_on_problems(spark, scratch):
     control = runs.ControlTables(
         seeded(spark, wh, "control.flows", tables, "flows"), seeded(spark, wh, "control.entities", tables, "entities")
     )
-    before = sorted(map(tuple, spark.read.parquet(control.entities_path).select("JobId", "status").collect()), key=repr)
+    before = sorted(map(tuple, sinks.read_target(spark, control.entities_path).select("JobId", "status").collect()), key=repr)
     problems = C.control_table_validation(J.table(spark, tables, "flows"), J.table(spark, tables, "entities"))
     bad = problems.where("problem <> 'duplicate_flow'").first()
     flows = J.table(spark, tables, "flows")
@@ -153,5 +154,5 @@ def test_strict_run_stops_on_problems(spark, scratch):
     run_time = dt.datetime(2024, 3, 5, 0, 0) + dt.timedelta(hours=int(hour)) - dt.timedelta(minutes=330)
     with pytest.raises(C.ControlTableError):
         runs.raw_hourly_run(spark, control, {}, wh, run_time, 330, validate=True)
-    after = sorted(map(tuple, spark.read.parquet(control.entities_path).select("JobId", "status").collect()), key=repr)
+    after = sorted(map(tuple, sinks.read_target(spark, control.entities_path).select("JobId", "status").collect()), key=repr)
     assert after == before

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopper.functions.protect import Secrets, decrypt_columns
 from hopper.jobs import loads as J
 from hopper.jobs.common import LOAD_TIME, SERIAL_KEYS, table
+from hopper.operators import sinks
 from hopper.plans import loads as PL
 from hopper.plans.entity import EntitySpec
 from hopper.sources import relational as R
@@ -31,7 +32,7 @@ def test_batched_overwrite_equals_single_write(spark, scratch):
     q, m = divmod(n, 10)
     assert sizes == [q + 1] * m + [q] * (10 - m)
     assert [s.action_type for s in stats] == ["Overwrite"] + ["append"] * 9
-    written = spark.read.parquet(wh.path("raw.b")).drop("Delta_Insert_Timestamp")
+    written = sinks.read_target(spark, wh.path("raw.b")).drop("Delta_Insert_Timestamp")
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, serials.collect()), key=repr)
     ordered = summary.orderBy("batchno").collect()
     for a, b in zip(ordered, ordered[1:]):
@@ -44,7 +45,7 @@ def test_backfill_holds_each_row_once(spark, scratch):
     spec = _spec(cdc_logic="overwrite", table_size="huge", split_load=True, recurrence="monthly", split_column="SHIP_DT")
     stats, plan = PL.backfill(spark, spec, source, wh.path("raw.h"), wh, None, LOAD_TIME, wh.load_log)
     src = source.read(spark)
-    got = spark.read.parquet(wh.path("raw.h"))
+    got = sinks.read_target(spark, wh.path("raw.h"))
     assert got.count() == src.count() == sum(r["rows"] for r in plan.collect())
     assert got.select("Delta_Insert_Timestamp").distinct().collect()[0][0] == LOAD_TIME
     assert len(stats) == plan.count()
@@ -83,7 +84,7 @@ def test_protect_and_write_round_trip(spark, scratch):
     spec = _spec(cdc_logic="overwrite", tokenize=True, token_classes={"SHIP_TO_EMAIL": "EMAIL"},
                  encrypt=True, encrypt_columns="SHIP_TO_PHONE", target_table="raw.serials")
     PL.protect_and_write(serials, spec, wh.path("raw.serials"), wh, secrets, LOAD_TIME, wh.load_log)
-    out = spark.read.parquet(wh.path("raw.serials"))
+    out = sinks.read_target(spark, wh.path("raw.serials"))
     assert out.count() == serials.count()
     clear = decrypt_columns(out, "SHIP_TO_PHONE", secrets).drop("SHIP_TO_EMAIL_tokenized", "Delta_Insert_Timestamp")
     assert sorted(map(tuple, clear.collect()), key=repr) == sorted(map(tuple, serials.collect()), key=repr)
@@ -187,9 +188,9 @@ def test_hourly_run_gates_in_job_order(spark, scratch):
         4: ("loaded", "Completed"), 5: ("invalid", "Failed"), 6: ("blocked", "Running"),
         7: ("failed", "Failed"), 8: ("blocked", "Running"),
     }
-    stored = {r["JobId"]: r["status"] for r in spark.read.parquet(control.entities_path).collect()}
+    stored = {r["JobId"]: r["status"] for r in sinks.read_target(spark, control.entities_path).collect()}
     assert stored == {j: s for j, (_, s) in got.items()}
-    bronze = spark.read.parquet(control.flows_path).where("targetLayer = 'Bronze'").first()
+    bronze = sinks.read_target(spark, control.flows_path).where("targetLayer = 'Bronze'").first()
     assert bronze["DataFlow_Status"] == "Ready for DLT"
     assert wh.exists("raw.a") and wh.exists("raw.b") and not wh.exists("raw.c")
 

@@ -20,7 +20,7 @@ def _merge(spark, scratch, target, source, order_by=None):
     stats = sinks.write_merge(
         spark.createDataFrame(source, SCHEMA), path, "raw.t", ["k"], wh, order_by, log_path=wh.load_log
     )
-    return spark.read.parquet(path), stats, wh
+    return sinks.read_target(spark, path), stats, wh
 
 
 def test_merge_updates_inserts_and_null_keys(spark, scratch):
@@ -68,7 +68,7 @@ def test_merging_twice_changes_nothing(spark, scratch):
     first, _, wh = _merge(spark, scratch, target, source)
     once = _rows(first)
     sinks.write_merge(spark.createDataFrame(source, SCHEMA), wh.path("raw.t"), "raw.t", ["k"], wh)
-    assert _rows(spark.read.parquet(wh.path("raw.t"))) == once
+    assert _rows(sinks.read_target(spark, wh.path("raw.t"))) == once
 
 
 def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
@@ -113,8 +113,8 @@ def test_schema_guards(spark, scratch):
     with pytest.raises(ValueError):
         sinks.write_append(wider, path, "raw.s")
     sinks.write_merge(wider, path, "raw.s", ["k"], wh, own_columns=["extra"])
-    assert _rows(spark.read.parquet(path)) == [(1, "b")]
-    assert "extra" not in spark.read.parquet(path).columns
+    assert _rows(sinks.read_target(spark, path)) == [(1, "b")]
+    assert "extra" not in sinks.read_target(spark, path).columns
 
 
 def test_write_merge_uses_partitions_of_a_partitioned_target(spark, scratch):

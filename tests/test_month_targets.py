@@ -77,7 +77,7 @@ def test_tie_break_and_entities_without_a_month_column(spark, scratch):
     spark.createDataFrame(rows, "k int, at int, qty int, v string").write.parquet(wh.path("src.t"))
     spec = replace(SPEC, change_column="at", tie_break=("qty",), partition_columns=("v",))
     PL.load_entity(spark, spec, R.TableSource(path=wh.path("src.t")), wh)
-    row = spark.read.parquet(wh.path("raw.t")).first()
+    row = sinks.read_target(spark, wh.path("raw.t")).first()
     assert row.qty == 9 and "year_month_code" not in row.asDict()
 
 
@@ -86,17 +86,17 @@ def test_run_keeps_repeated_entities_and_orders_loads_of_one_target(spark, scrat
     control = runs.ControlTables(wh.path("control.flows"), wh.path("control.entities"))
     for name, path in (("flows", control.flows_path), ("entities", control.entities_path)):
         spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").write.parquet(path)
-    count = spark.read.parquet(control.entities_path).count()
+    count = sinks.read_target(spark, control.entities_path).count()
     order = []
     monkeypatch.setattr(runs, "load_entity", lambda s, spec, *a, **k: order.append((spec.target_table, spec.job_id)))
-    names = {r[0] for r in spark.read.parquet(control.entities_path).select("SourceTableName").collect()}
+    names = {r[0] for r in sinks.read_target(spark, control.entities_path).select("SourceTableName").collect()}
     for hour in (3, 9):
         order.clear()
         runs.raw_hourly_run(spark, control, dict.fromkeys(names, object()), wh, dt.datetime(2024, 3, 5, hour), offset_minutes=0)
         for target in {t for t, _ in order}:
             jobs = [j for t, j in order if t == target]
             assert jobs == sorted(jobs)
-        assert spark.read.parquet(control.entities_path).count() == count
+        assert sinks.read_target(spark, control.entities_path).count() == count
 
 
 def test_remote_queries_parse(spark):

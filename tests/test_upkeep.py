@@ -35,7 +35,7 @@ def test_rotated_columns_open_with_the_new_key_only(spark, scratch):
     before = sorted(map(tuple, table.collect()))
     with pytest.raises(Exception):
         sinks.rewrite_table(spark, path, lambda df: reencrypt_columns(df, "name", old, new), wh)
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == before
+    assert sorted(map(tuple, sinks.read_target(spark, path).collect())) == before
 
 
 def test_text_that_was_never_encrypted_stops_a_rotation(spark):
