@@ -125,17 +125,23 @@ def write_append(
     Columns that an existing target lacks are refused, except ``own_columns``,
     which the load added itself; those are left out and logged.
     """
-    rows = prepare(df, load_time, month_column)
-    if is_table(df.sparkSession, path):
-        target = read_target(df.sparkSession, path)
-        refuse_new_columns(df.drop(*(own_columns or [])), target)
-        rows = _align(rows, target)
+    rows = fit_to_target(df, path, load_time, month_column, own_columns)
     rows = store(rows, path, "append")
     stats = LoadStats(table_name, APPEND, rows, rows, 0, write_time())
     append_log(df.sparkSession, log_path, [stats])
     return stats
 
 
+def fit_to_target(df: DataFrame, path: str, load_time: dt.datetime | None, month_column: str | None, own_columns: list[str] | None) -> DataFrame:
+    """Rows to append, with month code and load time, in the columns of an existing target."""
+    rows = prepare(df, load_time, month_column)
+    if not is_table(df.sparkSession, path):
+        return rows
+    target = read_target(df.sparkSession, path)
+    refuse_new_columns(df.drop(*(own_columns or [])), target)
+    return _align(rows, target)
+
+
 def _align(df: DataFrame, like: DataFrame) -> DataFrame:
     """``df`` in the target's column names, order and types; names match without case.
 

@@ -17,11 +17,13 @@ from hopper.functions.columns import parse_list
 from hopper.functions.protect import Secrets, encrypt_columns, tokenize_columns
 from hopper.functions.transforms import apply_transform
 from hopper.operators import batches as B
+from hopper.operators import merge as M
 from hopper.operators import sinks
+from hopper.operators import versions as V
 from hopper.operators.audit import APPEND, OVERWRITE, LoadStats, append_log, stats_frame, write_time
 from hopper.operators.marks import mark_value
 from hopper.plans.entity import EntitySpec
-from hopper.session import is_table
+from hopper.session import is_table, remove_own_folder
 from hopper.sources import relational as R
 from hopper.warehouse import Warehouse
 
@@ -47,6 +49,74 @@ def _need(secrets: Secrets | None) -> Secrets:
     return secrets
 
 
+def ordered_batches(
+    df: DataFrame, order_column: str, keys: list[str], warehouse: Warehouse, rows: int, batches: int = BATCHES
+) -> tuple[list[DataFrame], DataFrame, str]:
+    """``df`` in batches of near-equal size, in order of the change column and keys, NULLs first.
+
+    The rows are staged once. Returns the batches, all rows with their
+    ``batchno``, and the staging folder.
+    """
+    stage = warehouse.staging("batches")
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // RANGE_ROWS))
+    staged = B.stage_ranked(df, B.order_columns(order_column, keys), stage, ranges)
+    offsets, total = B.partition_offsets(staged)
+    numbered = staged.withColumn(B.RANK, B.global_rank(offsets))
+    frames = []
+    for _, start, end in B.batch_rank_bounds(total, batches):
+        # Only the staged files of these ranges are read.
+        files = F.col(B.PID).between(*B.partitions_for(offsets, total, start, end))
+        frames.append(numbered.where(files).where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end)).drop(B.PID, B.POS, B.RANK))
+    return frames, numbered.withColumn("batchno", B.batch_of(F.col(B.RANK), total, batches)), stage
+
+
+def batched_append(
+    df: DataFrame, path: str, table_name: str, order_column: str, keys: list[str], warehouse: Warehouse, rows: int,
+    load_time: dt.datetime | None = None, log_path: str | None = None, month_column: str | None = None,
+    own_columns: list[str] | None = None, batches: int = BATCHES,
+) -> list[LoadStats]:
+    """Append a large extract in ordered batches, each logged; they come into force together."""
+    frames, _, stage = ordered_batches(df, order_column, keys, warehouse, rows, batches)
+    ready = [sinks.fit_to_target(part, path, load_time, month_column, own_columns) for part in frames]
+    written = sinks.store_all(ready, path, "append")
+    stats = [LoadStats(table_name, APPEND, n, n, 0, write_time()) for n in written]
+    append_log(df.sparkSession, log_path, stats)
+    warehouse.drop_staging(stage)
+    return stats
+
+
+def batched_merge(
+    df: DataFrame, path: str, table_name: str, keys: list[str], warehouse: Warehouse, rows: int, order_column: str,
+    log_path: str | None, batches: int = BATCHES, current: DataFrame | None = None, **options,
+) -> list[LoadStats]:
+    """Merge a large extract into an existing target in batches of ascending change date, each logged.
+
+    Later changes of a key come in later batches and win, as in one merge.
+    If a batch fails, the target goes back to what it held before the first.
+    """
+    spark = df.sparkSession
+    ties = [c for c in options.get("order_by") or [] if c != order_column]
+    frames, numbered, stage = ordered_batches(df, order_column, [*keys, *ties], warehouse, rows, batches)
+    # Rows without a key are compared with each other only, so they go together.
+    keyed = M.key_present(sinks.spelled(keys, df.columns))
+    unkeyed = numbered.where(~keyed).select(df.columns)
+    before, stats = V.present(spark, path), []
+    try:
+        for number, part in enumerate(frames):
+            part = part.where(keyed)
+            part = part if number else part.unionByName(unkeyed)
+            stats.append(sinks.write_merge(part, path, table_name, keys, warehouse, current=None if number else current, **options))
+    except BaseException:
+        if stats and before is not None:
+            V.restore(spark, path, before.at)
+        elif stats:
+            remove_own_folder(spark, f"{path}/_versions")  # the table did not exist before
+        raise
+    append_log(spark, log_path, stats)
+    warehouse.drop_staging(stage)
+    return stats
+
+
 def batched_overwrite(
     df: DataFrame,
     path: str,
@@ -62,9 +132,8 @@ def batched_overwrite(
 ) -> tuple[list[LoadStats], DataFrame]:
     """Overwrite a target in ``batches`` ordered batches once it reaches ``threshold`` rows.
 
-    Rows are numbered once (staged, range-partitioned on the change column
-    and keys, NULLs first); batch 1 overwrites the target and the rest
-    append, each batch logged. Below the threshold there is one write.
+    Batch 1 is logged as the overwrite and the rest as appends; they come into
+    force together. Below the threshold there is one write.
     Returns the statistics and a summary ``(batchno, rows, min_change,
     max_change)`` computed on the executors.
     """
@@ -79,35 +148,17 @@ def batched_overwrite(
         stats = sinks.write_overwrite(df, path, table_name, load_time, log_path)
         summary = sinks.read_target(spark, path).agg(*summary_cols).select(F.lit(1).alias("batchno"), "*")
         return [stats], summary
-    stage = warehouse.staging("batches")
-    order = B.order_columns(order_column, keys)
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // RANGE_ROWS))
-    staged = B.stage_ranked(df, order, stage, ranges)
-    offsets, total = B.partition_offsets(staged)
-    rank = B.global_rank(offsets)
-    numbered = staged.withColumn(B.RANK, rank)
+    frames, numbered, stage = ordered_batches(df, order_column, keys, warehouse, rows, batches)
     by_month = is_table(spark, path) and sinks.partitioned_by(spark, path, sinks.MONTH_CODE_COLUMN)
     month = "IA_INSERT_DT" if by_month and "IA_INSERT_DT" in df.columns else None
-    parts = []
-    for _, start, end in B.batch_rank_bounds(total, batches):
-        first, last = B.partitions_for(offsets, total, start, end)
-        part = (
-            numbered.where(F.col(B.PID).between(first, last))
-            .where((F.col(B.RANK) >= start) & (F.col(B.RANK) < end))
-            .drop(B.PID, B.POS, B.RANK)
-        )
-        parts.append(sinks.prepare(part, load_time, month))
+    parts = [sinks.prepare(part, load_time, month) for part in frames]
     # One after the other, but in force together.
     out_stats = [
         LoadStats(table_name, APPEND if i else OVERWRITE, written, written, 0, write_time())
         for i, written in enumerate(sinks.store_all(parts, path, "overwrite"))
     ]
     append_log(spark, log_path, out_stats)
-    summary = (
-        numbered.withColumn("batchno", B.batch_of(F.col(B.RANK), total, batches))
-        .groupBy("batchno")
-        .agg(*summary_cols)
-    )
+    summary = numbered.groupBy("batchno").agg(*summary_cols)
     summary_path = warehouse.staging("batch-summary")
     summary.write.parquet(summary_path)
     warehouse.drop_staging(stage)
@@ -129,11 +180,15 @@ def protect_and_write(
 ) -> list[LoadStats]:
     """Protect one extract and write it in the entity's ``cdcLogic`` mode.
 
-    Overwrites of ``threshold`` rows or more are written in ordered
-    batches. A missing listed column raises before anything is written.
+    Extracts of ``threshold`` rows or more are written in ordered batches,
+    by the change column or else the first key column. A missing listed column
+    raises before anything is written.
     """
     spec.validate(df.columns)
-    name = spec.target_table
+    name, spark = spec.target_table, df.sparkSession
+    rows = df.count() if rows is None else rows
+    order_column = spec.change_column or next(iter(spec.primary_key), None) or df.columns[0]
+    large = rows >= threshold
     if spec.cdc_logic == "merge":
         order = [c for c in (spec.change_column, *spec.tie_break) if c] or None
         shaped = apply_transform(df, spec.transform)
@@ -142,6 +197,14 @@ def protect_and_write(
         def guard(rows: DataFrame) -> DataFrame:
             return protect(rows, columns_only, secrets)
 
+        options = dict(
+            order_by=order, load_time=load_time, month_column=spec.month_of(shaped.columns), protect=guard, own_columns=_added(shaped, df)
+        )
+        # A merge that creates its target is a single write.
+        if large and (current is not None or is_table(spark, path)):
+            return batched_merge(
+                shaped, path, name, list(spec.primary_key), warehouse, rows, order_column, log_path, batches, current, **options
+            )
         result = sinks.write_merge(
             shaped, path, name, list(spec.primary_key), warehouse, order, load_time, log_path,
             spec.month_of(shaped.columns), current, guard, _added(shaped, df),
@@ -149,10 +212,7 @@ def protect_and_write(
         return [] if result is None else [result]
     out = protect(df, spec, secrets)
     if spec.cdc_logic == "overwrite":
-        if rows is None:
-            rows = out.count()
-        order_column = spec.change_column or next(iter(spec.primary_key), None)
-        if rows >= threshold and order_column:
+        if large:
             stats, _ = batched_overwrite(
                 out, path, name, order_column, list(spec.primary_key), warehouse,
                 rows, load_time, log_path, threshold, batches,
@@ -160,6 +220,10 @@ def protect_and_write(
             return stats
         return [sinks.write_overwrite(out, path, name, load_time, log_path)]
     month = spec.month_of(out.columns)
+    if large:
+        return batched_append(
+            out, path, name, order_column, list(spec.primary_key), warehouse, rows, load_time, log_path, month, _added(out, df), batches
+        )
     return [sinks.write_append(out, path, name, load_time, log_path, month, _added(out, df))]
 
 
@@ -170,13 +234,14 @@ def _added(shaped: DataFrame, read: DataFrame) -> list[str]:
 
 
 def extract(spark: SparkSession, spec: EntitySpec, source, target: DataFrame | None):
-    """Read an entity's rows by load type; returns ``(rows, source count or None)``."""
+    """Read an entity's rows by load type; returns the rows and how many they are at the source."""
     given = next(iter(spec.partition_columns), None)
     if spec.full_refresh:
         split = given or next(iter(spec.primary_key), None)
         return R.full_refresh_extract(spark, source, split, parallelism=3, balanced=given is not None)
     mark = mark_value(target, spec.change_column, spec.lookback_days) if target is not None else None
-    return R.incremental_extract(spark, source, spec.cdc_condition, mark, spec.change_column, given, 3 if given else 1), None
+    rows = R.incremental_extract(spark, source, spec.cdc_condition, mark, spec.change_column, given, 3 if given else 1)
+    return rows, source.count(spark, R.change_filter(source, spec.cdc_condition, mark, spec.change_column))
 
 
 def load_entity(

@@ -100,9 +100,9 @@ class JdbcSource:
             return "'" + value.replace("'", "''") + "'"
         return str(value)
 
-    def count_query(self) -> str:
+    def count_query(self, where: str | None = None) -> str:
         """Remote row count, as an aliased subquery."""
-        return f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation(alias='cnt_q')}) cnt_rel"
+        return f"(SELECT COUNT(*) AS ROW_COUNT FROM {self.relation(where, 'cnt_q')}) cnt_rel"
 
     def bounds_query(self, column: str) -> str:
         """Remote minimum and maximum of ``column``, as an aliased subquery."""
@@ -115,8 +115,8 @@ class JdbcSource:
             f"AS BUCKET FROM {self.relation(where, 'q_src')} WHERE {column} IS NOT NULL) q_b GROUP BY BUCKET) q_rel"
         )
 
-    def count(self, spark: SparkSession) -> int:
-        return int(self.reader(spark).option("dbtable", self.count_query()).load().first()[0])
+    def count(self, spark: SparkSession, where: str | None = None) -> int:
+        return int(self.reader(spark).option("dbtable", self.count_query(where)).load().first()[0])
 
     def tally_query(self, conditions: list[str]) -> str:
         """Remote counts of the rows that meet each condition, as an aliased subquery."""
@@ -179,8 +179,8 @@ class TableSource:
             return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
         return str(value)
 
-    def count(self, spark: SparkSession) -> int:
-        return self.read(spark).count()
+    def count(self, spark: SparkSession, where: str | None = None) -> int:
+        return self.read(spark, where).count()
 
     def tally(self, spark: SparkSession, conditions: list[str]) -> list[int]:
         """How many rows meet each condition, from one pass."""
@@ -292,6 +292,17 @@ def fill_condition(template: str, source, mark) -> str:
     return template.replace("{}", source.literal(mark))
 
 
+def change_filter(source, template: str | None, mark, column: str | None = None) -> str | None:
+    """The source's own condition for rows changed since the mark; None for all rows when the mark is None."""
+    if mark is None:
+        return None
+    if not template:
+        if not column:
+            raise ValueError("an incremental extract needs a condition template or a change column")
+        template = f"{column} >= {{}}"
+    return fill_condition(template, source, mark)
+
+
 def incremental_extract(
     spark: SparkSession,
     source,
@@ -308,14 +319,7 @@ def incremental_extract(
     Parquet. With ``split_column`` and ``parts > 1`` a large increment is
     read in ranges of near-equal size, cut at quantiles of the changed rows.
     """
-    if mark is None:
-        where = None
-    else:
-        if not template:
-            if not column:
-                raise ValueError("an incremental extract needs a condition template or a change column")
-            template = f"{column} >= {{}}"
-        where = fill_condition(template, source, mark)
+    where = change_filter(source, template, mark, column)
     if split_column and parts > 1:
         cuts = source.quantiles(spark, split_column, parts, where)
         return source.read_predicates(spark, range_predicates(source, split_column, cuts), where)

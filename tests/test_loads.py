@@ -226,3 +226,35 @@ def test_jdbc_remote_queries_are_aliased_aggregates():
     assert src._props()["fetchsize"] == "10000"
     sub = R.JdbcSource("jdbc:x", "(SELECT A, B FROM T WHERE C = 1)")
     assert sub.relation() == "(SELECT A, B FROM T WHERE C = 1) src_rel"
+
+
+@pytest.mark.parametrize("mode", ["merge", "append", "overwrite"])
+def test_large_loads_in_batches_equal_single_ones(spark, scratch, mode):
+    serials = table(spark, data_dir("odd"), "serials")
+    spec = EntitySpec(
+        job_id=1, data_flow_fk="", source_table="s", target_table="raw.s", cdc_logic=mode, primary_key=tuple(SERIAL_KEYS),
+        change_column="LAST_UPD_DT", tie_break=("QTY", "STATUS_CD", "CUST_ID", "SHIP_DT", "IA_INSERT_DT", "UNIT_PRICE", "SHIP_TO_EMAIL", "SHIP_TO_PHONE", "REMARKS"),
+    )
+    found, logs = [], []
+    for name, threshold in (("one", 10**9), ("ten", 10)):
+        wh = Warehouse(spark, f"{scratch}/{name}")
+        sinks.store(table(spark, data_dir("odd"), "raw_serials"), wh.path("raw.s"), "overwrite")
+        logs.append(PL.protect_and_write(serials, spec, wh.path("raw.s"), wh, None, LOAD_TIME, wh.load_log, threshold=threshold))
+        found.append(sorted(map(tuple, wh.read("raw.s").select(*serials.columns).collect()), key=repr))
+    assert found[0] == found[1] and len(logs[0]) == 1 and len(logs[1]) == 10
+    assert sum(s.source_records_count for s in logs[1]) == serials.count()
+
+
+def test_a_merge_that_fails_in_a_later_batch_is_undone(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    sinks.store(sinks.prepare(spark.range(5).toDF("k"), None, None), wh.path("raw.t"), "overwrite")
+    spec = EntitySpec(job_id=1, data_flow_fk="", source_table="s", target_table="raw.t", cdc_logic="merge", primary_key=("k",))
+    seen = []
+
+    def fail_late(rows):
+        seen.append(1)
+        return rows.where(F.raise_error(F.lit("lost")).isNull()) if len(seen) > 3 else rows
+
+    with pytest.raises(Exception, match="lost"):
+        PL.batched_merge(spark.range(100).toDF("k"), wh.path("raw.t"), "raw.t", ["k"], wh, 100, "k", wh.load_log, protect=fail_late, month_column=None)
+    assert len(seen) == 4 and wh.read("raw.t").count() == 5 and not wh.exists("audit.load_log")
