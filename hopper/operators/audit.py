@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopper.functions.columns import ntz_literal
+from hopper.operators import versions as V
 
 LOAD_LOG_SCHEMA = (
     "table_name string, data_time timestamp_ntz, action_type string, "
@@ -60,19 +60,52 @@ def stats_frame(spark: SparkSession, stats: list[LoadStats]) -> DataFrame:
     return spark.createDataFrame([s.as_tuple() for s in stats], LOAD_LOG_SCHEMA)
 
 
-_LOG_LOCK = threading.Lock()
+def append_log(spark: SparkSession, log_path: str | None, stats: list[LoadStats]) -> None:
+    """Append statistics rows to the load log at ``log_path`` (if given); loads may do so at the same time."""
+    if log_path and stats:
+        rows = stats_frame(spark, stats).coalesce(1)
+        parts, _ = V.write_files(rows, log_path)
+        add = lambda now: ([*(now.parts if now else ()), *parts], (now.rows if now else 0) + len(stats))
+        V.publish(spark, log_path, "append", rows.schema, add, written=parts)
 
 
-def append_log(spark: SparkSession, log_path: str | None, stats: list[LoadStats]) -> None:
-    """Append statistics rows to the load log at ``log_path`` (if given).
+def logged_again(version: V.Version, table_name: str) -> list[LoadStats]:
+    """The log rows of the write that made ``version``."""
+    if version.action == "create":
+        return []
+    first = {"append": APPEND, "overwrite": OVERWRITE}.get(version.action, MERGE)
+    return [
+        LoadStats(table_name, APPEND if i and first == OVERWRITE else first, *counts, version.at) for i, counts in enumerate(version.counts)
+    ]
+
 
-    Appends from concurrent loads in one process are serialized: two
-    writers appending to one Parquet folder at once would share the
-    committer's temporary folder.
+#: Rows in a file of the compacted log.
+LOG_FILE_ROWS = 5_000_000
+
+
+def compact_log(spark: SparkSession, log_path: str) -> tuple[int, int]:
+    """Merge the log's many small files into a few; returns the number of files before and after.
+
+    Rows stay as they are. Loads may append meanwhile: their rows are kept
+    beside the merged ones. A compaction that is stopped changes nothing.
     """
-    if log_path and stats:
-        with _LOG_LOCK:
-            stats_frame(spark, stats).coalesce(1).write.mode("append").parquet(log_path)
+    base = V.present(spark, log_path)
+    if base is None:
+        return 0, 0
+    rows = V.read(spark, log_path, base)
+    before, few = len(rows.inputFiles()), -(-base.rows // LOG_FILE_ROWS) or 1
+    if before <= few:
+        return before, before
+    parts, _ = V.write_files(rows.coalesce(few), log_path)
+    merged = set(base.parts)
+
+    def swap(now: V.Version) -> tuple[list[str], int]:
+        if not merged <= set(now.parts):
+            raise V.TableChanged(f"{log_path} was compacted by another run")
+        return [*parts, *(p for p in now.parts if p not in merged)], now.rows
+
+    V.publish(spark, log_path, "compact", rows.schema, swap, written=parts)
+    return before, len(V.read(spark, log_path).inputFiles())
 
 
 def latest_load_metrics(log: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def store_all(frames: list[DataFrame], path: str, mode: str, action: str | None
             parts += written
             rows.append(int(metrics["rows"]))
         publish = (lambda now: (parts, sum(rows))) if mode == "overwrite" else (lambda now: ([*(now.parts if now else ()), *parts], (now.rows if now else 0) + sum(rows)))
-        V.publish(spark, path, action or mode, schema, publish, months)
+        V.publish(spark, path, action or mode, schema, publish, months, counts=[(n, n, 0) for n in rows])
     except BaseException:
         V.discard(spark, path, parts)
         raise
@@ -232,7 +232,7 @@ def write_merge(
     applied, source_rows = _stage_applied(source, keys, order_by, applied_path, protect)
     try:
         if current is None:
-            store(applied, path, "overwrite", MERGE)
+            store(applied, path, "overwrite", "create")
             return None
         applied, keys = _align(applied, current), spelled(keys, current.columns)
         with_keys = applied.where(M.key_present(keys))
@@ -243,7 +243,7 @@ def write_merge(
             inserts.withColumn(M.MATCHED, F.lit(None).cast("boolean"))
         )
         counts = [F.count_if(F.col(M.MATCHED)).alias("updated"), F.count_if(F.col(M.MATCHED).isNull()).alias("inserted")]
-        found = _publish_merged(final, path, *counts, columns=current.columns, based_on=base)
+        found = _publish_merged(final, path, *counts, columns=current.columns, based_on=base, source_rows=source_rows)
         stats = LoadStats(
             table_name, MERGE, source_rows, int(found["inserted"]), int(found["updated"]), write_time()
         )
@@ -254,7 +254,7 @@ def write_merge(
 
 
 def _publish_merged(
-    merged: DataFrame, path: str, *counts, columns: list[str], based_on: V.Version | None, kept: list[str] | None = None
+    merged: DataFrame, path: str, *counts, columns: list[str], based_on: V.Version | None, source_rows: int, kept: list[str] | None = None
 ) -> dict:
     """Write merged rows as the next version, beside the ``kept`` months of the last; returns the observed counts."""
     spark, months = merged.sparkSession, kept is not None
@@ -265,7 +265,8 @@ def _publish_merged(
     found = observed.get
     # A merge by month writes only some of the rows; inserts are all that it adds.
     total = based_on.rows + int(found["inserted"]) if months else int(written["rows"])
-    V.publish(spark, path, MERGE, schema, lambda _: ([*(kept or []), *parts], total), months, based_on, parts)
+    counts_logged = [(source_rows, int(found["inserted"]), int(found["updated"]))]
+    V.publish(spark, path, MERGE, schema, lambda _: ([*(kept or []), *parts], total), months, based_on, parts, counts_logged)
     return found
 
 
@@ -322,7 +323,7 @@ def write_merge_by_partition(
         counts = [F.count_if(F.col(M.MATCHED)).alias("updated"), F.count_if(F.col(M.MATCHED).isNull()).alias("inserted")]
         names = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if t is None else t}" for t in touched}
         kept = [p for p in base.parts if p.rpartition("/")[2] not in names]
-        found = _publish_merged(merged, path, *counts, columns=target.columns, based_on=base, kept=kept)
+        found = _publish_merged(merged, path, *counts, columns=target.columns, based_on=base, source_rows=source_rows, kept=kept)
         stats = LoadStats(
             table_name, MERGE, source_rows, int(found["inserted"]), int(found["updated"]), write_time()
         )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopper.functions.columns import parse_list
+from hopper.functions.columns import MONTH_CODE_COLUMN, parse_list
 from hopper.functions.protect import Secrets, encrypt_columns, tokenize_columns
 from hopper.functions.transforms import apply_transform
 from hopper.operators import batches as B
@@ -100,9 +101,11 @@ def batched_merge(
     # Rows without a key are compared with each other only, so they go together.
     keyed = M.key_present(sinks.spelled(keys, df.columns))
     unkeyed = numbered.where(~keyed).select(df.columns)
-    before, stats = V.present(spark, path), []
+    before, stats, name = V.present(spark, path), [], V.writer.get()
     try:
         for number, part in enumerate(frames):
+            # Only the last batch signs for the load.
+            V.writer.set(name if number == len(frames) - 1 else None)
             part = part.where(keyed)
             part = part if number else part.unionByName(unkeyed)
             stats.append(sinks.write_merge(part, path, table_name, keys, warehouse, current=None if number else current, **options))
@@ -112,6 +115,8 @@ def batched_merge(
         elif stats:
             remove_own_folder(spark, f"{path}/_versions")  # the table did not exist before
         raise
+    finally:
+        V.writer.set(name)
     append_log(spark, log_path, stats)
     warehouse.drop_staging(stage)
     return stats
@@ -317,3 +322,27 @@ def backfill(
     )
     warehouse.drop_staging(stage)
     return stats, plan
+
+
+def onboard(
+    spark: SparkSession,
+    specs: list[EntitySpec],
+    sources: dict,
+    warehouse: Warehouse,
+    secrets: Secrets | None = None,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Load new sources for the first time, by their entity rows alone, and report what has arrived.
+
+    One row per target and month code: the rows, and the distinct values of
+    the source's first column. Targets without a month column have one row
+    with a NULL month code.
+    """
+    reports = []
+    for spec in specs:
+        load_entity(spark, spec, sources[spec.source_table], warehouse, secrets, load_time, warehouse.load_log)
+        loaded = warehouse.read(spec.target_table)
+        month = F.col(MONTH_CODE_COLUMN) if MONTH_CODE_COLUMN in loaded.columns else F.lit(None).cast("string")
+        counts = loaded.groupBy(month.alias(MONTH_CODE_COLUMN)).agg(F.count("*").alias("rows"), F.count_distinct(F.col(loaded.columns[0])).alias("keys"))
+        reports.append(counts.select(F.lit(spec.target_table).alias("targetTablename"), MONTH_CODE_COLUMN, "rows", "keys"))
+    return reduce(DataFrame.union, reports)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType
 
+from hopper.operators import versions
 from hopper.operators.marks import RECURRENCE_MONTHS, slice_number
 
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*$")
@@ -161,13 +162,13 @@ class JdbcSource:
 
 @dataclass(frozen=True)
 class TableSource:
-    """A Parquet folder (``path``) or catalog table (``table``) as a source."""
+    """A table's folder (``path``) or catalog table (``table``) as a source."""
 
     path: str | None = None
     table: str | None = None
 
     def read(self, spark: SparkSession, where: str | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path) if self.path else spark.read.table(self.table)
+        df = versions.read(spark, self.path) if self.path else spark.read.table(self.table)
         return df if where is None else df.where(F.expr(where))
 
     def literal(self, value) -> str:

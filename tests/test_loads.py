@@ -88,7 +88,7 @@ def test_protect_and_write_round_trip(spark, scratch):
     assert out.count() == serials.count()
     clear = decrypt_columns(out, "SHIP_TO_PHONE", secrets).drop("SHIP_TO_EMAIL_tokenized", "Delta_Insert_Timestamp")
     assert sorted(map(tuple, clear.collect()), key=repr) == sorted(map(tuple, serials.collect()), key=repr)
-    log = spark.read.parquet(wh.load_log).collect()
+    log = sinks.read_target(spark, wh.load_log).collect()
     assert [(r["action_type"], r["source_records_count"]) for r in log] == [("Overwrite", serials.count())]
 
 

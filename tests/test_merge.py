@@ -29,7 +29,7 @@ def test_merge_updates_inserts_and_null_keys(spark, scratch):
     )
     assert _rows(out) == [(1, "a"), (2, "B"), (3, "C"), (None, "m"), (None, "n")]
     assert (stats.update_record_count, stats.insert_record_count) == (1, 2)
-    log = spark.read.parquet(wh.load_log).first()
+    log = sinks.read_target(spark, wh.load_log).first()
     assert log["action_type"] == "Merge" and log["overall_health"] == pytest.approx(1.0)
 
 

@@ -71,4 +71,4 @@ def test_bucketed_merge_keeps_buckets_and_logs(spark, scratch):
     assert got == sorted([("x", "1", 9), ("x", "1", 9), ("y", None, 2), ("y", None, 5), ("z", "1", 3), ("n", "1", 6)], key=repr)
     described = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED bucketed_t").collect()}
     assert described["Num Buckets"] == "3" and described["Bucket Columns"] == "[`a`, `b`]"
-    assert spark.read.parquet(wh.load_log).count() == 1
+    assert sinks.read_target(spark, wh.load_log).count() == 1
