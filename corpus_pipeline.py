@@ -18,7 +18,8 @@ from hopper.session import new_workspace
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted to the labels of ``tables_dir``, rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = jobs.fitted_model(jobs.quality_features(docs, ["doc_id"]), labels)
+    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    model = jobs.fitted_model(jobs.quality_features(labelled, ["doc_id"]), labels)
     scored = quality_model.score(quality_model.with_features(docs), model, "_score")
     return scored.where("_score >= 0.5").select(docs.columns)
 
