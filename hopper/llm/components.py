@@ -15,7 +15,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     the lineage.
     """
     spark = edges.sparkSession
-    edges.where("a <> b").select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().write.parquet(f"{folder}/edges")
+    # Both directions come from one row: edges may differ when they are worked out again, and labels travel only along edges that have both.
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    edges.select(F.explode(F.array(there, back)).alias("edge")).select("edge.*").distinct().write.parquet(f"{folder}/edges")
     both = spark.read.parquet(f"{folder}/edges")
     both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("label")).write.parquet(f"{folder}/labels0")
     step, changed = 0, True
