@@ -15,7 +15,8 @@ def test_edges_that_change_between_evaluations(spark, scratch):
             rng.shuffle(nodes)
             joined = [0]
             for node in nodes:
-                yield pd.DataFrame({"a": [node], "b": [rng.choice(joined)]})
+                a, b = rng.sample([node, rng.choice(joined)], 2)
+                yield pd.DataFrame({"a": [a], "b": [b]})
                 joined.append(node)
 
     edges = spark.range(1, numPartitions=1).mapInPandas(tree, "a long, b long")
