@@ -183,7 +183,8 @@ GRANTS = [
     (" subject to ", "subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
     (" by ", "(?:permitted|governed|covered|granted) by (?:the )?{}(?: licen[cs]e)?", 0.9),
     (" under ", "(?:permitted|governed|covered|granted) under (?:the )?{}(?: licen[cs]e)?", 0.9),
-    (" under ", "under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.85),
+    (" terms of ", "under (?:the )?terms of (?:the )?{}(?: licen[cs]e)?", 0.85),
+    (" licen", "under (?:the )?{} licen[cs]e", 0.85),
     (" dedicated to ", "dedicated to (?:the )?{}", 0.8),
     (" licen", "{} licen[cs]e", 0.75),
     (" licen", "licen[cs]e {}", 0.75),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hopper.llm.text import WORD, let, whole, words
 
 SYMBOLS = "[#*$%&|<>]"
-#: The end of a sentence, at the line's end or before white space.
-SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(\s|$)"
+#: The end of a sentence (marks of Latin, Chinese, Indic, Arabic, Armenian and Ethiopic scripts), at the line's end or before white space.
+SENTENCE_END = r"[.!?…。！？।॥؟۔։።][\"'”’»)\]]*(\s|$)"
 #: Marks that divide the entries of a navigation bar.
 DIVIDERS = r"(^|\s)[|>»›•·/]+(?=\s|$)"
 #: Any character of a divider or symbol.

@@ -121,3 +121,14 @@ def test_odd_rows(spark):
     check(out)
     assert out[2].n_base == 6_000 and len(out[2].detections) == 6_000
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_products_and_institutions_are_no_licenses(spark):
+    texts = [
+        "The site runs under Apache 2.4 on Linux.",
+        "The tool was tested under FreeBSD and Solaris.",
+        "Queries run faster under PostgreSQL.",
+        "She studied physics under MIT professor Jane Doe.",
+    ]
+    found = scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).select("text", "labels").collect()
+    assert [(r.text, r.labels) for r in found if r.labels] == []

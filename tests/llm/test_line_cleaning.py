@@ -52,3 +52,8 @@ def test_lines_and_odd_rows(spark):
     assert out[0].clean_text == f"{prose}\n\nIt came back on Monday." and out[0].kept
     assert [r.kept for r in out[2:]] == [False] * 5
     assert clean_documents(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["यह एक अच्छा और पूरा वाक्य है जो यहाँ ठीक से समाप्त होता है।", "هل هذه جملة عربية جيدة وكاملة تنتهي هنا بعلامة استفهام صحيحة؟", "یہ ایک اچھا اور مکمل جملہ ہے جو یہاں ختم ہوتا ہے۔"])
+def test_sentences_of_other_scripts_stay(spark, text):
+    assert clean_documents(spark.createDataFrame([(text,)], "text string")).first().kept
