@@ -442,3 +442,25 @@ def balanced_range_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BALANCED_RANGE_EXTRACT_SQL = "SELECT * FROM serials"
+
+
+def even_parallel_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every serials row once, read in 16 near-equal ranges of customer and serial number."""
+    return R.even_extract(spark, source(tables_dir, "serials"), ["CUST_ID", "SERIAL_NO"], 16)
+
+
+#: The ranges start at the rows that begin each sixteenth; equal keys stay together.
+EVEN_PARALLEL_EXTRACT_SQL = """
+WITH placed AS (
+  SELECT CUST_ID, SERIAL_NO, row_number() OVER (ORDER BY CUST_ID NULLS FIRST, SERIAL_NO NULLS FIRST) - 1 AS place, count(*) OVER () AS n
+  FROM serials
+), keys AS (
+  SELECT CUST_ID, SERIAL_NO, min(place) AS a, max(place) AS b, any_value(n) AS n FROM placed GROUP BY ALL
+), cuts AS (
+  SELECT *, EXISTS (SELECT 1 FROM range(1, 16) r(k) WHERE k * n // 16 > 0 AND k * n // 16 BETWEEN a AND b) AS cut FROM keys
+), numbered AS (
+  SELECT CUST_ID, SERIAL_NO, CAST(sum(CAST(cut AS INTEGER)) OVER (ORDER BY a) AS INTEGER) AS range_no FROM cuts
+)
+SELECT s.*, range_no FROM serials s
+JOIN numbered k ON s.CUST_ID IS NOT DISTINCT FROM k.CUST_ID AND s.SERIAL_NO IS NOT DISTINCT FROM k.SERIAL_NO
+"""

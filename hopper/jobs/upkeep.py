@@ -1,4 +1,4 @@
-"""Upkeep and use of Raw tables: source deletions, bucketed merges, shipment figures."""
+"""Upkeep and use of Raw tables: source deletions, bucketed merges, shipment figures, device history, exposed contacts."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from hopper.functions.columns import month_code_of
 from hopper.jobs.common import SERIAL_KEYS, SERIAL_ORDER, table, warehouse
 from hopper.jobs.loads import MERGE_SERIALS_SQL
-from hopper.operators import merge, sinks
+from hopper.operators import history, merge, sinks
+from hopper.plans.exposure import unprotected_contacts
 
 #: What makes one Raw row of a device newer than another, first to last.
 VERSION_ORDER = ["LAST_UPD_DT", "Delta_Insert_Timestamp", "QTY", "UNIT_PRICE", "SHIP_DT", "CUST_ID"]
 
+#: What makes a version of a device.
+DEVICE_VALUES = ["CUST_ID", "QTY", "UNIT_PRICE", "STATUS_CD"]
+
 #: Buckets of the example's Raw table; at scale, as many as give files of some hundred MB.
 BUCKETS = 16
 
@@ -76,6 +80,24 @@ def monthly_shipment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(gold)
 
 
+def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known version of each shipped device, in a Silver table; the source's word counts before the Raw copy's."""
+    path = warehouse(spark, "device-history").path("silver.device_history")
+    columns = [*SERIAL_KEYS, "LAST_UPD_DT", *DEVICE_VALUES]
+    rows = table(spark, tables_dir, "serials").select(*columns, F.lit(1).alias("from_source")).unionByName(
+        table(spark, tables_dir, "raw_serials").select(*columns, F.lit(0).alias("from_source"))
+    )
+    prefer = ["from_source", "QTY", "UNIT_PRICE", "STATUS_CD", "CUST_ID"]
+    sinks.table_snapshot(history.version_history(rows, SERIAL_KEYS, "LAST_UPD_DT", DEVICE_VALUES, prefer), path)
+    return sinks.read_target(spark, path)
+
+
+def unprotected_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses and phone numbers of customers and serials that loads leave unencrypted."""
+    sources = {"SCOWN.CUST_ACCOUNTS": table(spark, tables_dir, "cust_accounts"), "SCOWN.SERIALS": table(spark, tables_dir, "serials")}
+    return unprotected_contacts(table(spark, tables_dir, "entities"), sources)
+
+
 SOURCE_DELETE_SYNC_SQL = """
 SELECT * FROM raw_serials t
 WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL
@@ -97,3 +119,44 @@ SELECT strftime(s.SHIP_DT, '%Y%m') AS ship_month, c.COUNTRY_CD, count(*) AS devi
 FROM silver s LEFT JOIN cust_accounts c ON s.CUST_ID = c.CUST_ID
 GROUP BY ALL
 """
+
+DEVICE_HISTORY_SQL = """
+WITH known AS (
+  SELECT SERIAL_NO, PRODUCT_NO, LAST_UPD_DT, CUST_ID, QTY, UNIT_PRICE, STATUS_CD, 1 AS src FROM serials
+  UNION ALL SELECT SERIAL_NO, PRODUCT_NO, LAST_UPD_DT, CUST_ID, QTY, UNIT_PRICE, STATUS_CD, 0 FROM raw_serials
+), one AS (
+  SELECT * FROM known WHERE SERIAL_NO IS NOT NULL AND PRODUCT_NO IS NOT NULL AND LAST_UPD_DT IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY SERIAL_NO, PRODUCT_NO, LAST_UPD_DT ORDER BY src DESC, QTY DESC NULLS LAST,
+    UNIT_PRICE DESC NULLS LAST, STATUS_CD DESC NULLS LAST, CUST_ID DESC NULLS LAST) = 1
+), starts AS (
+  SELECT * FROM one WINDOW k AS (PARTITION BY SERIAL_NO, PRODUCT_NO ORDER BY LAST_UPD_DT)
+  QUALIFY row_number() OVER k = 1 OR lag(CUST_ID) OVER k IS DISTINCT FROM CUST_ID OR lag(QTY) OVER k IS DISTINCT FROM QTY
+    OR lag(UNIT_PRICE) OVER k IS DISTINCT FROM UNIT_PRICE OR lag(STATUS_CD) OVER k IS DISTINCT FROM STATUS_CD
+)
+SELECT SERIAL_NO, PRODUCT_NO, CUST_ID, QTY, UNIT_PRICE, STATUS_CD, LAST_UPD_DT AS valid_from,
+       lead(LAST_UPD_DT) OVER k AS valid_to, lead(LAST_UPD_DT) OVER k IS NULL AS is_current
+FROM starts WINDOW k AS (PARTITION BY SERIAL_NO, PRODUCT_NO ORDER BY LAST_UPD_DT)
+"""
+
+UNPROTECTED_DATA_REPORT_SQL = r"""
+WITH v AS (
+  SELECT 'SCOWN.CUST_ACCOUNTS' AS src, * FROM (
+    UNPIVOT (SELECT CUST_NAME, CUST_HIER5_NAME, COUNTRY_CD, SEGMENT, PHONE_NO, ACTIVE_FLAG FROM cust_accounts)
+    ON * INTO NAME column_name VALUE val)
+  UNION ALL
+  SELECT 'SCOWN.SERIALS', * FROM (
+    UNPIVOT (SELECT SERIAL_NO, PRODUCT_NO, STATUS_CD, SHIP_TO_EMAIL, SHIP_TO_PHONE, REMARKS FROM serials)
+    ON * INTO NAME column_name VALUE val)
+), f AS (
+  SELECT src, column_name, count(*) FILTER (regexp_matches(val, '[^\s@]@[^\s@]')) AS email_values,
+         count(*) FILTER (regexp_full_match(val, '[0-9 +\-.()x]*') AND length(regexp_replace(val, '[^0-9]', '', 'g')) >= 7) AS phone_values
+  FROM v GROUP BY ALL
+)
+SELECT e.JobId, e.targetTablename, f.column_name,
+       coalesce(e.DetokenizationToeknizationFlag = 'Y' AND list_contains(map_keys(e.Tokenizationdetails), f.column_name), false) AS tokenized,
+       f.email_values, f.phone_values
+FROM entities e JOIN f ON e.SourceTableName = f.src
+WHERE (f.email_values > 0 OR f.phone_values > 0)
+  AND NOT coalesce(e.native_encryption_flag = 'Y'
+    AND list_contains(list_transform(string_split(e.native_encryption_columns, ','), lambda c: trim(c)), f.column_name), false)
+"""

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 PID, POS, RANK = "_range_pid", "_range_pos", "_rank"
 
+#: Rows that one task sorts at a time.
+ROWS_PER_RANGE = 1_000_000
+
 
 def order_columns(change_column: str, keys: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in [change_column, *keys]]
@@ -37,6 +40,11 @@ def stage_ranked(df: DataFrame, order: list[Column], path: str, partitions: int)
     return df.sparkSession.read.parquet(path)
 
 
+def range_count(df: DataFrame) -> int:
+    """Range partitions for sorting ``df``: one per million rows, at least as many as a shuffle has."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_RANGE))
+
+
 def partition_offsets(staged: DataFrame) -> tuple[list[int], int]:
     """Row offset of each range partition and the total row count.
 
@@ -79,9 +87,8 @@ def assign_batches(
 
     The data is staged once (``staging_path``); the result reads from it.
     """
-    spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = range_count(df)
     staged = stage_ranked(df, order, staging_path, partitions)
     offsets, rows = partition_offsets(staged)
     rank = global_rank(offsets)

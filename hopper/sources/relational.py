@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType
 
-from hopper.operators import versions
+from hopper.operators import batches, versions
 from hopper.operators.marks import RECURRENCE_MONTHS, slice_number
+from hopper.session import new_workspace, remove_own_folder
 
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][\w$#]*(\.[A-Za-z_][\w$#]*)*$")
 
@@ -139,6 +140,27 @@ class JdbcSource:
         cuts = sorted(r[0] for r in self.reader(spark).option("dbtable", rel).load().collect())
         return cuts[1:]
 
+    def key_cut_query(self, columns: list[str], positions: list[int], where: str | None = None) -> str:
+        """The keys at 0-based ``positions`` in key order (NULL first), as an aliased subquery."""
+        order = ", ".join(f"CASE WHEN {c} IS NULL THEN 0 ELSE 1 END, {c}" for c in columns)
+        names, at = ", ".join(columns), ", ".join(str(p + 1) for p in positions)
+        return (
+            f"(SELECT {names} FROM (SELECT {names}, ROW_NUMBER() OVER (ORDER BY {order}) AS KEY_POS "
+            f"FROM {self.relation(where, 'k_src')}) k_b WHERE KEY_POS IN ({at})) k_rel"
+        )
+
+    def keys_at(self, spark: SparkSession, columns: list[str], parts: int, where: str | None = None) -> list[tuple]:
+        """The keys that begin the second to the last of ``parts`` equal shares of the rows."""
+        positions = share_starts(self.count(spark, where), parts)
+        if not positions:
+            return []
+        return [tuple(r) for r in self.reader(spark).option("dbtable", self.key_cut_query(columns, positions, where)).load().collect()]
+
+    def read_numbered(self, spark: SparkSession, predicates: list[str], column: str, where: str | None = None) -> DataFrame:
+        """One connection per predicate; ``column`` holds the predicate's number."""
+        within = lambda p: p if where is None else f"({where}) AND ({p})"
+        return reduce(DataFrame.unionAll, [self.read(spark, within(p)).withColumn(column, F.lit(i)) for i, p in enumerate(predicates)])
+
     def column_is_numeric(self, spark: SparkSession, column: str) -> bool:
         schema = self.reader(spark).option("dbtable", self.relation()).load().schema
         return column in schema.names and isinstance(schema[column].dataType, NumericType)
@@ -201,6 +223,20 @@ class TableSource:
         ).first()
         return list(row[0] or [])
 
+    def keys_at(self, spark: SparkSession, columns: list[str], parts: int, where: str | None = None) -> list[tuple]:
+        """As for a remote source; the keys alone are sorted, in ranges, and one row per cut is collected."""
+        keys, folder = self.read(spark, where).select(*columns), new_workspace(spark, "key-cuts")
+        staged = batches.stage_ranked(keys, [F.col(c).asc_nulls_first() for c in columns], folder, batches.range_count(keys))
+        offsets, rows = batches.partition_offsets(staged)
+        positions = share_starts(rows, parts)
+        found = staged.where(batches.global_rank(offsets).isin(positions)).select(*columns).collect() if positions else []
+        remove_own_folder(spark, folder)
+        return [tuple(r) for r in found]
+
+    def read_numbered(self, spark: SparkSession, predicates: list[str], column: str, where: str | None = None) -> DataFrame:
+        """One pass over the files; ``column`` holds the number of the predicate that a row meets."""
+        return self.read(spark, where).withColumn(column, F.coalesce(*(F.when(F.expr(p), i) for i, p in enumerate(predicates))))
+
     def column_is_numeric(self, spark: SparkSession, column: str) -> bool:
         schema = self.read(spark).schema
         return column in schema.names and isinstance(schema[column].dataType, NumericType)
@@ -288,6 +324,59 @@ def balanced_extract(spark: SparkSession, source, column: str, parts: int = 10)
     return source.read_predicates(spark, range_predicates(source, column, cuts))
 
 
+def share_starts(rows: int, parts: int) -> list[int]:
+    """0-based positions at which the second to the last of ``parts`` near-equal shares begin."""
+    return sorted({k * rows // parts for k in range(1, parts)} - {0})
+
+
+def _from_key(source, columns: list[str], key: tuple) -> str:
+    """True for rows whose columns are at or after ``key``, compared left to right, NULL first."""
+    (column, *more), (value, *rest) = columns, key
+    if value is None:
+        return f"({column} IS NOT NULL OR {_from_key(source, more, rest)})" if more else "1 = 1"
+    value = source.literal(value)
+    # The first comparison alone lets the source use an index or file statistics.
+    return f"({column} >= {value} AND ({column} > {value} OR {_from_key(source, more, rest)}))" if more else f"{column} >= {value}"
+
+
+def _before_key(source, columns: list[str], key: tuple) -> str:
+    """The opposite of :func:`_from_key`, also for NULLs."""
+    (column, *more), (value, *rest) = columns, key
+    if value is None:
+        return f"({column} IS NULL AND {_before_key(source, more, rest)})" if more else "1 = 0"
+    value = source.literal(value)
+    if not more:
+        return f"({column} < {value} OR {column} IS NULL)"
+    return f"(({column} <= {value} OR {column} IS NULL) AND ({column} < {value} OR {column} IS NULL OR {_before_key(source, more, rest)}))"
+
+
+def key_range_predicates(source, columns: list[str], keys: list[tuple]) -> list[str]:
+    """Predicates for the ranges that begin at each of the keys, and for what comes before them.
+
+    Together they hold every row once. ``keys`` may come in any order and repeat.
+    """
+    order = lambda key: [(v is not None, v) if v is not None else (False,) for v in key]
+    keys = sorted(set(keys), key=order)
+    if not keys:
+        return ["1 = 1"]
+    between = [f"{_from_key(source, columns, a)} AND {_before_key(source, columns, b)}" for a, b in zip(keys, keys[1:])]
+    return [_before_key(source, columns, keys[0]), *between, _from_key(source, columns, keys[-1])]
+
+
+def even_extract(spark: SparkSession, source, columns: list[str], parts: int = 16, where: str | None = None) -> DataFrame:
+    """Every row once with ``range_no``, read in ``parts`` ranges of near-equal size over several columns.
+
+    Ranges are cut in the order of ``columns`` (NULL first), so rows that
+    share one value of the first column are divided by the next one: a
+    customer with a tenth of all rows spans several ranges. Only rows equal
+    in all columns stay together; ranges that they fill alone leave fewer
+    than ``parts``. Text is compared as the source compares it. With
+    ``where`` only rows meeting it are read. An empty source gives no rows.
+    """
+    keys = source.keys_at(spark, columns, parts, where)
+    return source.read_numbered(spark, key_range_predicates(source, columns, keys), "range_no", where)
+
+
 def fill_condition(template: str, source, mark) -> str:
     """Put the mark into every ``{}`` of a change-condition template."""
     return template.replace("{}", source.literal(mark))
