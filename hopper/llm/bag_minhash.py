@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopper.llm import components
-from hopper.llm.text import WORD, whole, words
+from hopper.llm.text import WORD, whole, words, works_with
 from hopper.session import new_workspace, remove_own_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -237,6 +237,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     return result.select(F.col("id").alias(id_column), "class_id", "digest", (F.col("chosen") & F.col("id").eqNullSafe(F.col("first"))).alias("leader"))
 
 
+@works_with("_id", "_chosen", "_digest")
 def keep_one(documents: DataFrame, id_column: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One document of each class of near-duplicates, columns unchanged: the leader."""
     found = near_duplicates(documents, id_column, text, threshold).where("leader")

@@ -46,8 +46,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a weighted mix of all sources takes from each document."""
-    sizes = source_mix.plan_mix(_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_SHARE).sizes
+    """Words that a weighted mix of all sources takes from each document; longer documents are likelier."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", F.log1p(F.length("text")).alias("weight"))
+    sizes = source_mix.plan_mix(documents, MIX_WEIGHTS, MIX_SHARE, weight="weight").sizes
     return sizes.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopper.llm.text import let, whole
+from hopper.llm.text import let, whole, works_with
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -308,6 +308,7 @@ def _phrase_places(words: Column) -> Column:
     return F.array(*(one(p, la) for p, la in PHRASES.items()))
 
 
+@works_with("_scan")
 def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add license phrases, detections, labels and a score to each row.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopper.llm.text import WORD, let, whole, words
+from hopper.llm.text import WORD, let, whole, words, works_with
 
 SYMBOLS = "[#*$%&|<>]"
 #: The end of a sentence (marks of Latin, Chinese, Indic, Arabic, Armenian and Ethiopic scripts), at the line's end or before white space.
@@ -93,6 +93,7 @@ def text_statistics(text: str) -> Column:
     return F.struct(let(words(text), of_words).alias("w"), symbols.cast("long").alias("n_symbols"), dup_lines.cast("long").alias("n_dup_lines"))
 
 
+@works_with("_stats", "_lines", "_removed")
 def clean_documents(documents: DataFrame, text: str = "text", most_lost: float = 0.5) -> DataFrame:
     """Add base statistics, ``clean_text``, ``lost`` and the verdict ``kept``.
 

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopper.llm.text import let, whole, words
+from hopper.llm.text import let, whole, words, works_with
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -160,8 +160,13 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 120, pair_rounds: int = 40,
     return model
 
 
+@works_with("_words")
 def with_features(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add the columns FEATURES, replacing those of the same names."""
+    """Add the columns FEATURES, replacing those of the same names.
+
+    A NULL text has the features of an empty one, all zero. Rows are judged
+    one by one, so repeated rows get equal features.
+    """
     columns = text_features(text)
     first = documents.drop(*(set(FEATURES) - {text})).withColumn("_words", columns.pop("_words"))
     return first.withColumns(columns).drop("_words")
@@ -179,7 +184,7 @@ def training_rows(features: DataFrame, labels: DataFrame, label: str, most_rows:
 
 
 def score(features: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
-    """Add the probability of label 1, from the model's lookup tables."""
+    """Add the probability of label 1, from the model's lookup tables; an empty table gives an empty one."""
 
     @F.pandas_udf("double")
     def probability(x: pd.DataFrame) -> pd.Series:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopper.llm.bag_minhash import mix
-from hopper.llm.text import whole
+from hopper.llm.text import whole, works_with
 from hopper.session import new_workspace
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -267,6 +267,7 @@ def _pack_texts(batches):
         yield pd.DataFrame({"block": rows["block"], "digest": rows["digest"], "id": rows["id"], "packed": packed})
 
 
+@works_with("_digest", "_size", "_short", "_known", "_first", "_kept", "_removed", "_spans")
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a 50-byte string that a document with a smaller id has too.
 

@@ -1,8 +1,9 @@
 """Mixing sources to target weights with Pareto order sampling.
 
 Each source gets a target number of words. A document's expected number of
-copies is its source's target over the source's words; the whole part is
-certain, the rest is its inclusion probability p. Documents are ranked by
+copies is its source's target over the source's words, more or less by the
+document's own weight; the whole part is certain, the rest is its inclusion
+probability p. Documents are ranked by
 random odds u/(1-u) over inclusion odds p/(1-p), u a hash of the document,
 and taken in that order until the source's remaining words are used up.
 A document too long for what is left is passed over, and the ranking is gone
@@ -15,12 +16,13 @@ range in which a source's words run out is looked at document by document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopper.llm.text import whole, words
+from hopper.llm.text import words, works_with
 from hopper.session import new_workspace
 
 #: How often the ranking is gone through; each time the gap to the target shrinks.
@@ -67,6 +69,24 @@ def draw(id_column: str, text: str, seed: int) -> Column:
     return (F.shiftrightunsigned(key, 12).cast("double") + 0.5) / float(1 << 52)
 
 
+def _weight(weight: str | None) -> Column:
+    """The document's weight; NULL, NaN and negative ones count as 0, and without a column all are 1."""
+    if weight is None:
+        return F.lit(1.0)
+    return F.greatest(F.nanvl(F.coalesce(F.col(weight).cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(0.0))
+
+
+def expected_copies(weight: Column, rule: Callable[[str], Column]) -> Column:
+    """How many copies of a document the mix takes on average.
+
+    ``rule`` gives the source's columns: ``ratio`` (target over words), the
+    mean weight of its words, and ``spread``, which brings weights as near to
+    the mean as it takes for no document to exceed ``most`` copies. The words
+    expected of a source add up to its target, whatever the weights.
+    """
+    return F.least(rule("ratio") * (1 + rule("spread") * (weight / rule("mean") - 1)), rule("most"))
+
+
 def _rank(u: Column, p: Column) -> Column:
     """Pareto rank q = (u/(1-u)) / (p/(1-p)), mapped to q/(1+q) so that it lies in [0, 1]."""
     a, b = u * (1 - p), (1 - u) * p
@@ -109,14 +129,17 @@ def plan_mix(
     text: str = "text",
     source: str = "source",
     seed: int = 20240229,
+    weight: str | None = None,
 ) -> Mix:
     """Decide how many copies of each document a mix of all sources takes.
 
     ``sizes``: id, source, size (words; NULL text: 0), source_size, target and
     ``copies`` for each document, repeated rows included. ``rules``: per
-    source, the certain copies and the ranks taken once more, for
-    :func:`apply_mix`. Documents with equal id and text share one fate. A NULL
-    source is a source of its own. An empty table gives empty results.
+    source, what gives the certain copies and the ranks taken once more, for
+    :func:`apply_mix`. The column ``weight`` makes documents of one source
+    likelier than others, in proportion unless that would take more than
+    ``most`` copies. Documents with equal id, text and weight share one fate.
+    A NULL source is a source of its own. An empty table gives empty results.
     """
     spark = documents.sparkSession
     folder = new_workspace(spark, "mix")
@@ -125,21 +148,35 @@ def plan_mix(
         F.col(source).alias("source"),
         F.size(words(text)).cast("long").alias("size"),
         draw(id_column, text, seed).alias("u"),
+        _weight(weight).alias("weight"),
     )
     sized.write.parquet(f"{folder}/sized")
     sized = spark.read.parquet(f"{folder}/sized")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.count("*").alias("documents"),
+        F.sum(F.col("size") * F.col("weight")).alias("_weighed"),
+        F.max("weight").alias("_peak"),
+    )
     ratio = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
-    rules = source_targets(sources, weights, share, most).withColumn("certain", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio))
+    # Without any weight on its words, a source's documents are all alike.
+    mean = F.when(F.col("_weighed") > 0, F.col("_weighed") / F.col("source_size"))
+    room = (most / F.col("ratio") - 1) / (F.col("_peak") / F.col("mean") - 1)
+    spread = F.when(F.col("mean").isNotNull() & (F.col("_peak") > F.col("mean")) & (F.col("ratio") > 0), F.least(F.lit(1.0), room)).otherwise(0.0)
+    rules = source_targets(sources, weights, share, most).withColumn("ratio", ratio).withColumn("mean", mean).withColumn("spread", spread)
+    rules = rules.select("source", "source_size", "documents", "target", "ratio", "spread", F.coalesce("mean", F.lit(1.0)).alias("mean"), F.lit(float(most)).alias("most"))
     rules.write.parquet(f"{folder}/targets")
     rules = spark.read.parquet(f"{folder}/targets")
 
     # About as many ranges as documents in a range, so that neither grows with the whole table.
     largest = rules.agg(F.max("documents")).first()[0] or 0
     ranges = max(16, int(largest**0.5))
-    cuts = rules.select("source", (F.col("target") - F.col("certain") * F.col("source_size")).alias("left")).withColumn(
+    certain = _with_rank(sized, rules).groupBy("source", "target").agg(F.sum(F.col("certain") * F.col("size")).alias("certain"))
+    cuts = certain.select("source", (F.col("target") - F.col("certain")).alias("left")).withColumn(
         "rules", F.array().cast("array<struct<upto:double,fits:double>>")
     )
+    cuts.write.parquet(f"{folder}/open")
+    cuts = spark.read.parquet(f"{folder}/open")
     for step in range(PASSES):
         now = cuts.withColumnRenamed("source", "_s")
         pool = _with_rank(sized, rules).join(now, F.col("source").eqNullSafe(F.col("_s")))
@@ -162,6 +199,8 @@ def plan_mix(
 def _with_rank(sized: DataFrame, rules: DataFrame) -> DataFrame:
     per_source = rules.withColumnRenamed("source", "_r")
     joined = sized.join(per_source, F.col("source").eqNullSafe(F.col("_r"))).drop("_r")
+    joined = joined.withColumn("_expected", expected_copies(F.col("weight"), F.col)).withColumn("certain", F.floor("_expected"))
+    joined = joined.withColumn("chance", F.col("_expected") - F.col("certain")).drop("_expected")
     return joined.withColumn("rank", _rank(F.col("u"), F.col("chance")))
 
 
@@ -170,14 +209,25 @@ def _copies() -> Column:
     return (F.col("certain") + extra.cast("long")).cast("long")
 
 
-def apply_mix(documents: DataFrame, mix: Mix, id_column: str = "doc_id", text: str = "text", source: str = "source", seed: int = 20240229) -> DataFrame:
+@works_with("_mix", "_expected", "_copy")
+def apply_mix(
+    documents: DataFrame,
+    mix: Mix,
+    id_column: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    seed: int = 20240229,
+    weight: str | None = None,
+) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, columns unchanged.
 
-    Only the per-source rules are joined, so no text is shuffled.
+    Names, seed and weight are those given to :func:`plan_mix`. Only the
+    per-source rules are joined, so no text is shuffled.
     """
-    rules = mix.rules.select(F.struct(F.col("source"), "certain", "chance", "rules").alias("_mix"))
+    rules = mix.rules.select(F.struct("source", "ratio", "spread", "mean", "most", "rules").alias("_mix"))
     rows = documents.join(rules, F.col(source).eqNullSafe(F.col("_mix.source")))
-    rank = _rank(draw(id_column, text, seed), F.col("_mix.chance"))
-    extra = (F.col("_mix.chance") > 0) & _taken(F.size(words(text)).cast("long"), rank, F.col("_mix.rules"))
-    copies = (F.col("_mix.certain") + extra.cast("long")).cast("int")
+    rows = rows.withColumn("_expected", expected_copies(_weight(weight), lambda c: F.col(f"_mix.{c}")))
+    chance = F.col("_expected") - F.floor("_expected")
+    extra = (chance > 0) & _taken(F.size(words(text)).cast("long"), _rank(draw(id_column, text, seed), chance), F.col("_mix.rules"))
+    copies = (F.floor("_expected") + extra.cast("long")).cast("int")
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*(F.col(f"`{c}`") for c in documents.columns))

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopper.llm.text import whole
+from hopper.llm.text import whole, works_with
 from hopper.session import is_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,6 +56,7 @@ def normalised(text: str | Column, tokenizer_file: str) -> Column:
     return F.replace(whole(text), F.lit("▁"), F.lit(" ")) if tokenizer_file.endswith(".model") else whole(text)
 
 
+@works_with("_n", "_digest", "_known")
 def count_tokens(texts: DataFrame, tokenizer_file: str, cache: str, text: str = "text", limit: int = 4096) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` to each row.
 

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopper.llm.source_mix import apply_mix, plan_mix
 from tests.conftest import data_dir
@@ -50,6 +51,19 @@ def test_mix_of_all_sources(spark, scale):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_heavier_documents_are_taken_more_often(spark):
+    # Source "a" gets three fifths of its words, "b" as many as two copies of each document.
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', 20) AS text", "IF(id < 5000, 'a', 'b') AS source", "1 + id % 3 AS weight")
+    mix = plan_mix(docs, [3, 2], 5000 / 6000, weight="weight")
+    taken = mix.sizes.groupBy("source", (F.col("id") % 3).alias("w")).agg(F.avg("copies").alias("mean"))
+    mean = {(r.source, r.w): r["mean"] for r in taken.collect()}
+    assert [mean["a", w] for w in range(3)] == pytest.approx([0.3, 0.6, 0.9], abs=0.04)
+    assert [mean["b", w] for w in range(3)] == [2, 2, 2]
+    assert mix.sizes.where("source = 'a'").agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 60_000
+    applied = apply_mix(docs, mix, weight="weight").groupBy("doc_id").count()
+    assert {tuple(r) for r in applied.collect()} == {(r.id, r.copies) for r in mix.sizes.collect() if r.copies}
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, 1), (1, "a b c", "x", 1), (1, "a b c", "x", 1), (2, "", "x", 2), (3, "w " * 20_000, "y", 3)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
