@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopper.llm import bag_minhash, jobs, quality_model, repeated_passages, sentencepiece_codec, source_mix
+from hopper.llm.text import put_aside
 from hopper.session import new_workspace
 
 
@@ -20,8 +21,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
     model = jobs.fitted_model(jobs.quality_features(labelled, ["doc_id"]), labels)
-    scored = quality_model.score(quality_model.with_features(docs), model, "_score")
-    return scored.where("_score >= 0.5").select(docs.columns)
+    # Within a struct, the documents' own columns can't meet those of the features.
+    features = quality_model.with_features(docs.select("text", F.struct("*").alias("document")))
+    return quality_model.score(features, model).where("score >= 0.5").select("document.*")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +33,10 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; characters parted by a cut go too."""
-    left = repeated_passages.remove_repeats(docs, whole_characters=True)
-    return left.withColumn("text", F.col("text").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    free, back = put_aside(docs, ["n_bytes", "n_removed", "n_spans"])
+    left = repeated_passages.remove_repeats(free, whole_characters=True)
+    left = left.withColumn("text", F.col("text").cast("string")).withColumn("n_chars", F.length("text").cast("long"))
+    return left.select(free.columns).withColumnsRenamed(back)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
