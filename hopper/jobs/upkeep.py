@@ -1,4 +1,4 @@
-"""Upkeep and use of Raw tables: source deletions, bucketed merges, shipment figures, device history, exposed contacts."""
+"""Upkeep and use of Raw tables: source deletions, bucketed merges, shipment figures, device history, exposed contacts, erasure."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopper.functions.columns import month_code_of
-from hopper.jobs.common import SERIAL_KEYS, SERIAL_ORDER, table, warehouse
+from hopper.jobs.common import SERIAL_KEYS, SERIAL_ORDER, seeded, table, warehouse
 from hopper.jobs.loads import MERGE_SERIALS_SQL
-from hopper.operators import history, merge, sinks
+from hopper.operators import erasure, history, merge, sinks
 from hopper.plans.exposure import unprotected_contacts
 
 #: What makes one Raw row of a device newer than another, first to last.
@@ -98,6 +98,20 @@ def unprotected_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unprotected_contacts(table(spark, tables_dir, "entities"), sources)
 
 
+def erase_customer_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Raw serials after the contact data of all inactive customers were erased, there and in the customer table."""
+    wh = warehouse(spark, "erasure")
+    serials = seeded(spark, wh, "raw.serials", tables_dir, "raw_serials")
+    customers = seeded(spark, wh, "raw.cust_accounts", tables_dir, "cust_accounts")
+    requests = table(spark, tables_dir, "cust_accounts").where("ACTIVE_FLAG = 'N'")
+    contacts = {
+        "raw.serials": (serials, ["SHIP_TO_EMAIL", "SHIP_TO_PHONE", "REMARKS"]),
+        "raw.cust_accounts": (customers, ["CUST_NAME", "CUST_HIER5_NAME", "PHONE_NO"]),
+    }
+    erasure.erase_all(spark, requests, "CUST_ID", contacts, wh.path("audit.erasures"))
+    return sinks.read_target(spark, serials)
+
+
 SOURCE_DELETE_SYNC_SQL = """
 SELECT * FROM raw_serials t
 WHERE SERIAL_NO IS NULL OR PRODUCT_NO IS NULL
@@ -120,6 +134,15 @@ FROM silver s LEFT JOIN cust_accounts c ON s.CUST_ID = c.CUST_ID
 GROUP BY ALL
 """
 
+ERASE_CUSTOMER_DATA_SQL = """
+WITH asked AS (SELECT DISTINCT CUST_ID AS id FROM cust_accounts WHERE ACTIVE_FLAG = 'N')
+SELECT r.* REPLACE (
+  CASE WHEN id IS NULL THEN SHIP_TO_EMAIL END AS SHIP_TO_EMAIL,
+  CASE WHEN id IS NULL THEN SHIP_TO_PHONE END AS SHIP_TO_PHONE,
+  CASE WHEN id IS NULL THEN REMARKS END AS REMARKS)
+FROM raw_serials r LEFT JOIN asked ON r.CUST_ID = id
+"""
+
 DEVICE_HISTORY_SQL = """
 WITH known AS (
   SELECT SERIAL_NO, PRODUCT_NO, LAST_UPD_DT, CUST_ID, QTY, UNIT_PRICE, STATUS_CD, 1 AS src FROM serials
