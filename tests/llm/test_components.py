@@ -28,3 +28,13 @@ def test_single_nodes_and_no_edges(spark, scratch):
     edges = spark.createDataFrame([(5, 5), (2, 3), (3, 2)], "a long, b long")
     assert sorted(map(tuple, connected_components(edges, scratch + "/a").collect())) == [(2, 2), (3, 2), (5, 5)]
     assert connected_components(edges.limit(0), scratch + "/b").count() == 0
+
+
+def test_shapes_give_the_smallest_node_and_settled_edges_are_not_read_again(spark, scratch):
+    path = [(n, n + 1) for n in range(100, 140)]
+    star = [(299, n) for n in range(200, 299)]
+    dense = [(a, b) for a in range(300, 340) for b in range(a, 340)]
+    edges = spark.createDataFrame([*path, *star, *dense], "a long, b long")
+    found = connected_components(edges, scratch + "/d").collect()
+    assert {(r.node, r.component) for r in found} == {(n, n // 100 * 100) for n in [*range(100, 141), *range(200, 300), *range(300, 340)]}
+    assert spark.read.parquet(scratch + "/d/edges1").where("a >= 300").count() == 0
