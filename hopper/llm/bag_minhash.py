@@ -41,6 +41,8 @@ SHINGLE = 5
 REGISTERS, BANDS, ROWS = 128, 48, 7
 #: Candidates whose sketches agree less are unlike. A pair of similarity 0.8 agrees less once in a hundred million times.
 LIKE = 0.6
+#: Words, in whole texts, that are hashed at once.
+WORDS = 200_000
 #: Texts, and sketches, compared with each other in one task.
 BLOCK, SKETCHES = 256, 4096
 
@@ -122,8 +124,8 @@ def sketches(signature: np.ndarray) -> list[bytes]:
 def _bands(batches):
     for pdf in batches:
         lengths = pdf["words"].map(len).to_numpy(np.int64)
-        # Long texts are worked on a few at a time.
-        part = np.cumsum(lengths) // 2_000_000
+        # Some texts at a time: each word takes about a hundred bytes on the way.
+        part = np.cumsum(lengths) // WORDS
         for p in np.unique(part):
             rows = pdf[part == p]
             size = lengths[part == p]

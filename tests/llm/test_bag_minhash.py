@@ -1,10 +1,12 @@
 """Signatures estimate weighted similarity; classes equal those of a full comparison."""
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hopper.llm import bag_minhash as bm
@@ -43,6 +45,16 @@ def full_classes(rows):
     return {i: first[root(t or "")] for i, t in rows}
 
 
+def test_signing_many_texts_takes_little_memory():
+    words = [np.random.default_rng(i).integers(0, 1 << 62, 500) for i in range(4000)]
+    texts = pd.DataFrame({"digest": b"", "id": range(4000), "words": words})
+    tracemalloc.start()
+    signed = sum(len(part) for part in bm._bands([texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == 4000 and peak < 100e6
+
+
 def test_registers_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(2)
     for _ in range(5):
