@@ -157,3 +157,24 @@ def test_reads_path_sees_its_own_target(spark, scratch):
     df = spark.read.parquet(path)
     assert reads_path(df, path) and reads_path(df, "file:" + path) and reads_path(df, "file://" + path)
     assert not reads_path(df, f"{scratch}/other") and not reads_path(df, path + "x")
+
+
+def test_winners_are_moved_once_for_updates_and_inserts(spark, scratch):
+    schema, keys = "k string, part string, v int", ["k", "part"]
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    spark.createDataFrame([("a", "1", 1), ("a", "1", 2), ("b", None, 3), ("c", "1", 4)], schema).write.parquet(old)
+    spark.createDataFrame([("a", "1", 10), ("d", "1", 20)], schema).write.parquet(new)
+    target, winners = spark.read.parquet(old), spark.read.parquet(new).where(M.key_present(keys))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        inserts = M.not_in_target(winners, target.select(*keys).distinct(), keys, target.columns)
+        merged = M.apply_to_target(target, winners, keys).drop(M.MATCHED).unionByName(inserts)
+        assert "ReusedExchange" in merged._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, merged.collect()), key=repr)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows == [("a", "1", 10), ("a", "1", 10), ("b", None, 3), ("c", "1", 4), ("d", "1", 20)]
