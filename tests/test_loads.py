@@ -7,6 +7,7 @@ from hopper.functions.protect import Secrets, decrypt_columns
 from hopper.jobs import loads as J
 from hopper.jobs.common import LOAD_TIME, SERIAL_KEYS, table
 from hopper.operators import sinks
+from hopper.operators import versions as V
 from hopper.plans import loads as PL
 from hopper.plans.entity import EntitySpec
 from hopper.sources import relational as R
@@ -258,3 +259,18 @@ def test_a_merge_that_fails_in_a_later_batch_is_undone(spark, scratch):
     with pytest.raises(Exception, match="lost"):
         PL.batched_merge(spark.range(100).toDF("k"), wh.path("raw.t"), "raw.t", ["k"], wh, 100, "k", wh.load_log, protect=fail_late, month_column=None)
     assert len(seen) == 4 and wh.read("raw.t").count() == 5 and not wh.exists("audit.load_log")
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_batches_follow_the_plain_values_of_an_encrypted_first_column(spark, scratch, mode):
+    wh, secrets = Warehouse(spark, scratch), Secrets.generate()
+    spec = EntitySpec(
+        job_id=1, data_flow_fk="", source_table="s", target_table="raw.s", cdc_logic=mode,
+        tokenize=True, token_classes={"k": "ID"}, encrypt=True, encrypt_columns="k",
+    )
+    rows = spark.range(100, 200).selectExpr("cast(id AS string) AS k")
+    PL.protect_and_write(rows, spec, wh.path("raw.s"), wh, secrets, LOAD_TIME, wh.load_log, threshold=10)
+    batches = [spark.read.parquet(f"{wh.path('raw.s')}/{part}") for part in V.latest(spark, wh.path("raw.s")).parts]
+    found = [sorted(r.k for r in decrypt_columns(b, "k", secrets).select("k").collect()) for b in batches]
+    assert found == [[str(n) for n in range(start, start + 10)] for start in range(100, 200, 10)]
+    assert wh.read("raw.s").where("k_tokenized IS NULL").count() == 0
