@@ -1,7 +1,9 @@
 """A target changes in one step: failed writes leave it alone, and earlier contents come back."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,17 @@ def test_plain_folders_can_be_written_to(spark, scratch):
     assert sinks.read_target(spark, path).count() == 6
     V.restore(spark, path, V.history(spark, path)[0].at)
     assert sinks.read_target(spark, path).count() == 4
+
+
+@pytest.mark.parametrize("kind", ["overwrite", "append", "snapshot", "merge", "month merge"])
+def test_tables_are_stored_with_zstd(spark, scratch, kind):
+    wh = Warehouse(spark, scratch)
+    path = wh.path("raw.t")
+    start = sinks.prepare(spark.createDataFrame(OLD, SCHEMA), None, "IA_INSERT_DT")
+    if kind == "month merge":
+        sinks.write_partitioned(start, path, "year_month_code")
+    else:
+        sinks.table_snapshot(start, path)
+    write(kind, spark.createDataFrame(NEW, SCHEMA), path, wh)
+    groups = [f.row_group(n) for f in map(pq.read_metadata, Path(path).rglob("*.parquet")) for n in range(f.num_row_groups)]
+    assert {g.column(c).compression for g in groups for c in range(g.num_columns)} == {"ZSTD"}
